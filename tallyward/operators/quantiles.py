@@ -33,12 +33,23 @@ def value_counts(df: DataFrame, keys: list[str], value: str | Column) -> DataFra
     return base.groupBy(*keys, _V).agg(F.count(F.lit(1)).alias(_C))
 
 
-def _ranked(vc: DataFrame, keys: list[str], splits: int) -> DataFrame:
+def _positions(n: Column, p: Column) -> Column:
+    return p * (n - F.lit(1)).cast("double")
+
+
+def quantiles_from_counts(vc: DataFrame, keys: list[str], probs: list[float],
+                          splits: int = 32) -> DataFrame:
+    """``keys, n, quantiles``: exact interpolated quantiles, one array element per prob."""
+    probs_col = F.array(*[F.lit(float(p)) for p in probs])
     cut_probs = [i / splits for i in range(1, splits)]
+    # Per group: size, value cut points for spreading the group over tasks, and the
+    # 0-based ranks whose values the requested quantiles need.
     groups = vc.groupBy(*keys).agg(
         F.sum(_C).alias("_qn"),
         F.percentile_approx(_V, cut_probs, 1000).alias("_qcuts"),
-    )
+    ).withColumn("_qt", F.array_distinct(F.flatten(F.transform(
+        probs_col, lambda p: F.array(F.floor(_positions(F.col("_qn"), p)),
+                                     F.ceil(_positions(F.col("_qn"), p)))))))
     bucketed = vc.join(groups, keys).withColumn(
         "_qb", F.size(F.filter("_qcuts", lambda cut: cut < F.col(_V)))
     ).drop("_qcuts")
@@ -48,35 +59,22 @@ def _ranked(vc: DataFrame, keys: list[str], splits: int) -> DataFrame:
     ).drop("_qbc")
     running = (Window.partitionBy(*keys, "_qb").orderBy(_V)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (bucketed.join(offsets, keys + ["_qb"])
-            .withColumn("_qend", F.col("_qoff") + F.sum(_C).over(running))
-            .withColumn("_qstart", F.col("_qend") - F.col(_C)))
-
-
-def _positions(n: Column, p: float) -> Column:
-    return F.lit(p) * (n - F.lit(1)).cast("double")
-
-
-def quantiles_from_counts(vc: DataFrame, keys: list[str], probs: list[float],
-                          splits: int = 32) -> DataFrame:
-    """``keys, n, quantiles``: exact interpolated quantiles, one array element per prob."""
-    ranked = _ranked(vc, keys, splits)
-    n = F.col("_qn")
-    targets = F.array_distinct(F.flatten(F.array(*[
-        F.array(F.floor(_positions(n, p)), F.ceil(_positions(n, p))) for p in probs
-    ])))
+    ranked = (bucketed.join(offsets, keys + ["_qb"])
+              .withColumn("_qend", F.col("_qoff") + F.sum(_C).over(running))
+              .withColumn("_qstart", F.col("_qend") - F.col(_C)))
     hits = (ranked
-            .withColumn("_qr", F.explode(F.filter(
-                targets, lambda r: (r >= F.col("_qstart")) & (r < F.col("_qend")))))
+            .select(*keys, "_qn", _V, F.explode(F.filter(
+                "_qt", lambda r: (r >= F.col("_qstart")) & (r < F.col("_qend")))).alias("_qr"))
             .groupBy(*keys, "_qn")
             .agg(F.map_from_entries(F.collect_list(F.struct("_qr", _V))).alias("_qm")))
-    qs = []
-    for p in probs:
-        pos = _positions(n, p)
+
+    def interpolate(p: Column) -> Column:
+        pos = _positions(F.col("_qn"), p)
         lo_v = F.element_at("_qm", F.floor(pos))
         hi_v = F.element_at("_qm", F.ceil(pos))
-        qs.append(lo_v + (hi_v - lo_v) * (pos - F.floor(pos)))
-    return hits.select(*keys, n.alias("n"), F.array(*qs).alias("quantiles"))
+        return lo_v + (hi_v - lo_v) * (pos - F.floor(pos))
+
+    return hits.select(*keys, F.col("_qn").alias("n"), F.transform(probs_col, interpolate).alias("quantiles"))
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, probs: list[float],

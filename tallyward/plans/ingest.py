@@ -259,7 +259,7 @@ def typed_patients_frame(lines: DataFrame) -> DataFrame:
 
     date_text = raw(6)
     dod = F.when(date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                 F.try_to_date(date_text, F.lit("yyyy-MM-dd")))
+                 F.try_to_date(date_text, "yyyy-MM-dd"))
     return split.select(
         "file", "line_no", number(1, "long").alias("subject_id"), raw(2).alias("gender"),
         number(3, "int").alias("anchor_age"), number(4, "int").alias("anchor_year"),

@@ -70,7 +70,7 @@ def cohort_analysis(spark: SparkSession, folder: str, out_dir: str | None = None
 
 def lab_profile_job(spark: SparkSession, labs_df: DataFrame, items: DataFrame, out_dir: str) -> DataFrame:
     """Labelled numeric results once, then top tests, letter values, pooled potassium outliers."""
-    numeric = _store(spark, labs.labs_with_labels_frame(labs_df, items)
+    numeric = _store(spark, labs_df.select("labevent_id", "subject_id", "itemid", "valuenum")
                      .where(F.col("valuenum").isNotNull() & ~F.isnan("valuenum")),
                      posixpath.join(out_dir, "numeric_labs"))
     sections = {

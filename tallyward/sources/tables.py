@@ -26,6 +26,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, schema,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """An append-only file stream over one table of ``folder``.
+
+    A table stored as a directory streams its part files as they arrive.  A table stored
+    as a single local file is streamed from its folder with a file-name filter, because
+    the file source needs a directory to watch.
+    """
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    local = re.sub(r"^file:", "", path)
+    if not re.match(_SCHEME, path) or path.startswith("file:"):
+        if os.path.isfile(local):
+            return reader.option("pathGlobFilter", posixpath.basename(local)).parquet(
+                posixpath.dirname(local))
+    return reader.parquet(path)
+
+
 def discover_tables(spark: SparkSession, folder: str, names: list[str] | None = None,
                     suffix: str = ".parquet") -> tuple[dict[str, DataFrame], dict[str, str]]:
     """Find every table in ``folder`` and open it.

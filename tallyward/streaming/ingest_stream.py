@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyward.plans.ingest import FEEDS, accepted, rejected, validate_all, validate_feed
 from tallyward.session import work_dir
-from tallyward.sources.tables import table_path
+from tallyward.sources.tables import read_table, stream_table
 
 OUTCOME_SCHEMA = "source string, file string, line_no bigint, error string"
 
@@ -46,18 +46,15 @@ def _batch_writer(out_dir: str):
     return write
 
 
-def run_ingest_stream(spark: SparkSession, source_path: str, out_dir: str,
+def run_ingest_stream(spark: SparkSession, folder: str, out_dir: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start (or resume) the validating stream over the line table at ``source_path``.
+    """Start (or resume) the validating stream over the line table of ``folder``.
 
     With ``available_now`` the query processes everything present and stops; otherwise it
     keeps running and the caller owns the returned query handle.
     """
-    schema = spark.read.parquet(source_path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source_path)
+    schema = read_table(spark, folder, "csv_lines").schema
+    stream = stream_table(spark, folder, "csv_lines", schema, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(_batch_writer(out_dir))
               .option("checkpointLocation", posixpath.join(out_dir, "_checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -78,7 +75,6 @@ def outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def streaming_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Validate the line table of ``folder`` as a stream until caught up; return all outcomes."""
-    source = table_path(folder, "csv_lines")
     out_dir = out_dir or work_dir(spark, "streaming_ingest", folder)
-    run_ingest_stream(spark, source, out_dir)
+    run_ingest_stream(spark, folder, out_dir)
     return outcomes(spark, out_dir)

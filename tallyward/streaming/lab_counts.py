@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.session import work_dir
-from tallyward.sources.tables import table_path
+from tallyward.sources.tables import read_table, stream_table
 
 RESULT_SCHEMA = "itemid bigint, window_start timestamp_ntz, results bigint, abnormal bigint"
 
@@ -39,13 +39,10 @@ def _batch_writer(out_dir: str):
     return write
 
 
-def run_hourly_stream(spark: SparkSession, source_path: str, out_dir: str,
+def run_hourly_stream(spark: SparkSession, folder: str, out_dir: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True):
-    schema = spark.read.parquet(source_path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    counts = hourly_counts(reader.parquet(source_path))
+    schema = read_table(spark, folder, "labevents").schema
+    counts = hourly_counts(stream_table(spark, folder, "labevents", schema, max_files_per_trigger))
     writer = (counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir))
               .option("checkpointLocation", posixpath.join(out_dir, "_checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -69,7 +66,6 @@ def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def lab_hourly_counts_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Run the counting stream over ``folder``'s lab results until caught up; return the counts."""
-    source = table_path(folder, "labevents")
     out_dir = out_dir or work_dir(spark, "lab_hourly_counts", folder)
-    run_hourly_stream(spark, source, out_dir)
+    run_hourly_stream(spark, folder, out_dir)
     return current_counts(spark, out_dir)
