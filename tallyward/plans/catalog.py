@@ -123,3 +123,75 @@ KEY_LINKAGE_SQL = "\nUNION ALL\n".join(
                               WHERE {" AND ".join(f"{c_} IS NOT NULL" for c_ in k)}) z) AS parent_keys
 FROM {c} x"""
     for p, c, k in LINKS)
+
+HOSPITAL_SCHEMAS = {
+    "patients": [("subject_id", "bigint"), ("gender", "string"), ("anchor_age", "int"),
+                 ("anchor_year", "int"), ("anchor_year_group", "string"), ("dod", "date")],
+    "admissions": [("hadm_id", "bigint"), ("subject_id", "bigint"), ("admittime", "timestamp_ntz"),
+                   ("dischtime", "timestamp_ntz"), ("deathtime", "timestamp_ntz"),
+                   ("admission_type", "string"), ("admission_location", "string"),
+                   ("discharge_location", "string"), ("insurance", "string"),
+                   ("hospital_expire_flag", "int")],
+    "diagnoses_icd": [("subject_id", "bigint"), ("hadm_id", "bigint"), ("seq_num", "int"),
+                      ("icd_code", "string"), ("icd_version", "string")],
+    "d_icd_diagnoses": [("icd_code", "string"), ("icd_version", "string"), ("long_title", "string")],
+    "labevents": [("labevent_id", "bigint"), ("subject_id", "bigint"), ("hadm_id", "bigint"),
+                  ("specimen_id", "bigint"), ("itemid", "bigint"), ("order_provider_id", "string"),
+                  ("charttime", "timestamp_ntz"), ("storetime", "timestamp_ntz"), ("value", "string"),
+                  ("valuenum", "double"), ("valueuom", "string"), ("ref_range_lower", "double"),
+                  ("ref_range_upper", "double"), ("flag", "string"), ("priority", "string"),
+                  ("comments", "string")],
+    "d_labitems": [("itemid", "bigint"), ("label", "string"), ("fluid", "string"), ("category", "string")],
+    "csv_lines": [("file", "string"), ("line_no", "bigint"), ("line", "string")],
+}
+"""Declared columns of the hospital tables, which the reference SQL below spells out."""
+
+_WIDTH_SQL = {"bigint": 8, "int": 4, "date": 4, "double": 8, "timestamp_ntz": 8, "boolean": 1}
+
+
+def _present_sql(col: str, dtype: str) -> str:
+    return f"{col} IS NOT NULL AND NOT isnan({col})" if dtype == "double" else f"{col} IS NOT NULL"
+
+
+def _column_rows_sql(table: str) -> str:
+    parts = []
+    for i, (col, dtype) in enumerate(HOSPITAL_SCHEMAS[table]):
+        size = f"strlen({col})" if dtype == "string" else str(_WIDTH_SQL[dtype])
+        parts.append(
+            f"SELECT '{table}' AS table_name, {i + 1} AS position, '{col}' AS column_name, "
+            f"'{dtype}' AS data_type, count(*) FILTER (WHERE {_present_sql(col, dtype)}) AS non_null, "
+            f"count(*) AS rows, CAST(coalesce(sum({size}) FILTER (WHERE {_present_sql(col, dtype)}), 0) "
+            f"AS BIGINT) AS bytes FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+_COLUMN_ROWS_SQL = "\nUNION ALL\n".join(_column_rows_sql(t) for t in HOSPITAL_TABLES)
+
+COLUMN_INFO_SQL = f"""
+SELECT table_name, CAST(position AS INTEGER) AS position, column_name, data_type, non_null, rows
+FROM ({_COLUMN_ROWS_SQL}) c
+"""
+
+TABLE_CATALOG_SQL = f"""
+WITH t AS (SELECT table_name, max(rows) AS rows, CAST(count(*) AS INTEGER) AS columns,
+                  CAST(sum(rows - non_null) AS BIGINT) AS missing_cells, CAST(sum(bytes) AS BIGINT) AS logical_bytes
+           FROM ({_COLUMN_ROWS_SQL}) c GROUP BY table_name)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, table_name ASC) AS INTEGER) AS rank, table_name, rows, columns,
+       missing_cells,
+       CASE WHEN rows > 0 THEN CAST(missing_cells AS DOUBLE) / CAST(rows * columns AS DOUBLE) * 100 ELSE 0.0 END
+         AS missing_pct,
+       logical_bytes
+FROM t
+"""
+
+MISSING_BY_COLUMN_SQL = f"""
+SELECT table_name, column_name, rows - non_null AS missing,
+       CAST(rows - non_null AS DOUBLE) / CAST(rows AS DOUBLE) * 100 AS missing_pct
+FROM ({_COLUMN_ROWS_SQL}) c WHERE rows - non_null > 0
+"""
+
+TOP_MISSING_COLUMNS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY missing_pct DESC, table_name ASC, column_name ASC) AS INTEGER) AS rank,
+       table_name, column_name, missing, missing_pct
+FROM ({MISSING_BY_COLUMN_SQL}) m ORDER BY rank LIMIT 20
+"""
