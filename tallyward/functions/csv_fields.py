@@ -43,6 +43,19 @@ def split_csv(line: Column) -> Column:
     return F.when(line == "", F.array().cast("array<string>")).otherwise(F.transform(raw, decode))
 
 
+def split_csv_sql(line: str) -> str:
+    """:func:`split_csv` as SQL expression text over the expression ``line``."""
+    decode = (f"CASE WHEN startswith(x, ',\"') THEN concat(replace(regexp_extract(x, r'{_QUOTED}', 1), "
+              f"'\"\"', '\"'), regexp_extract(x, r'{_QUOTED}', 2)) ELSE substring(x, 2) END")
+    return (f"CASE WHEN {line} = '' THEN CAST(array() AS ARRAY<STRING>) ELSE "
+            f"transform(regexp_extract_all(concat(',', {line}), r'{FIELD_PATTERN}', 0), x -> {decode}) END")
+
+
+def field_sql(fields: str, position: int) -> str:
+    """1-based field of a split line as SQL text, ``''`` when the line is shorter."""
+    return f"coalesce(try_element_at({fields}, {position}), '')"
+
+
 def field(fields: Column, position: int) -> Column:
     """1-based field of a split line, ``''`` when the line is shorter."""
     return F.coalesce(F.try_element_at(fields, F.lit(position)), F.lit(""))

@@ -167,3 +167,42 @@ def pad_left(c: Column, width: int) -> Column:
 def pad_right(c: Column, width: int) -> Column:
     """Left-align text in ``width`` characters; longer text is kept whole (unlike ``rpad``)."""
     return F.format_string(f"%-{width}s", c)
+
+
+# ---------------------------------------------------------------------------------------
+# The same helpers as SQL expression text.  A plan built from one SQL expression costs one
+# call into the JVM instead of one per function, which matters for wide rule sets rebuilt
+# for every micro-batch.  Patterns are raw string literals (r'...'), so backslashes reach
+# the regex engine unchanged.
+
+
+def strip_sql(e: str) -> str:
+    ws = whitespace_class()
+    return f"regexp_replace({e}, r'^{ws}+|{ws}+$', '')"
+
+
+def is_digits_sql(e: str) -> str:
+    return f"coalesce({e} RLIKE r'^{digit_class()}+$', false)"
+
+
+def ascii_digits_sql(e: str) -> str:
+    src, dst = _decimal_translation()
+    return f"translate({e}, '{src}', '{dst}')"
+
+
+def is_int_literal_sql(e: str) -> str:
+    d = decimal_class()
+    return f"coalesce({strip_sql(e)} RLIKE r'^[+-]?{d}+(?:_{d}+)*$', false)"
+
+
+def int_literal_digits_sql(e: str) -> str:
+    body = f"regexp_replace(regexp_replace({ascii_digits_sql(strip_sql(e))}, r'[_+\\-]', ''), r'^0+(?=.)', '')"
+    return (f"CASE WHEN startswith({strip_sql(e)}, '-') AND {body} <> '0' "
+            f"THEN concat('-', {body}) ELSE {body} END")
+
+
+def int_literal_in_range_sql(e: str, lo: int, hi: int) -> str:
+    width = max(len(str(abs(lo))), len(str(abs(hi)))) + 1
+    text = int_literal_digits_sql(e)
+    value = f"CASE WHEN length({text}) <= {width} THEN try_cast({text} AS BIGINT) END"
+    return f"coalesce({value} BETWEEN {lo} AND {hi}, false)"

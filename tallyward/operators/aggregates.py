@@ -38,12 +38,18 @@ def rounded_mean(c: Column) -> Column:
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:
-    """``rows, distinct_rows, duplicates`` comparing whole rows, NULL equal to NULL."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return per_row.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-    ).withColumn("duplicates", F.col("rows") - F.col("distinct_rows"))
+    """``rows, distinct_rows, duplicates`` comparing whole rows, NULL equal to NULL.
+
+    Rows are grouped by every column (map-side combined, so many copies of one row cost
+    one partial row per task), then the groups are counted.
+    """
+    cols = ", ".join("`" + c.replace("`", "``") + "`" for c in df.columns)
+    sql = f"""
+    SELECT CAST(coalesce(sum(_copies), 0) AS BIGINT) AS rows, count(1) AS distinct_rows,
+           CAST(coalesce(sum(_copies), 0) AS BIGINT) - count(1) AS duplicates
+    FROM (SELECT count(1) AS _copies FROM {{df}} GROUP BY {cols}) g
+    """
+    return df.sparkSession.sql(sql, df=df)
 
 
 def month_counts(df: DataFrame, date_col: str, name: str = "n") -> DataFrame:

@@ -66,28 +66,39 @@ def keep_top(df: DataFrame, top: DataFrame, col: str) -> DataFrame:
     return df.join(F.broadcast(top.select(col)), col, "left_semi")
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def key_linkage(parent: DataFrame, child: DataFrame, keys: list[str]) -> DataFrame:
     """Matched, orphan and null-key child rows of one parent-child key link.
 
     The child is first reduced to one row per key with its row count, and the parent to
-    its distinct non-missing keys, so the join moves one row per key, not per fact.
+    its distinct non-missing keys, so the join moves one row per key, not per fact.  One
+    SQL statement, so the plan is analysed once.
     """
-    any_null = None
-    for k in keys:
-        c = F.col(k).isNull()
-        any_null = c if any_null is None else any_null | c
-    child_keys = child.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    parent_keys = (parent.select(*keys).where(~any_null).distinct()
-                   .withColumn("_matched", F.lit(True)))
-    linked = child_keys.join(parent_keys, keys, "left")
-    counts = linked.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("child_rows"),
-        F.coalesce(F.sum(F.when(any_null, F.col("_rows"))), F.lit(0)).cast("long").alias("null_key_rows"),
-        F.coalesce(F.sum(F.when(~any_null & F.col("_matched").isNotNull(), F.col("_rows"))),
-                   F.lit(0)).cast("long").alias("matched_rows"),
-    ).withColumn("orphan_rows", F.col("child_rows") - F.col("null_key_rows") - F.col("matched_rows"))
-    n_parent = parent_keys.agg(F.count(F.lit(1)).alias("parent_keys"))
-    return combine_rows(counts, n_parent)
+    k = ", ".join(_q(c) for c in keys)
+    any_null = " OR ".join(f"c.{_q(c)} IS NULL" for c in keys)
+    no_null = " AND ".join(f"{_q(c)} IS NOT NULL" for c in keys)
+    on = " AND ".join(f"c.{_q(c)} = p.{_q(c)}" for c in keys)
+    sql = f"""
+    WITH c AS (SELECT {k}, count(1) AS _rows FROM {{child}} GROUP BY {k}),
+    p AS (SELECT DISTINCT {k} FROM {{parent}} WHERE {no_null}),
+    linked AS (
+      SELECT c._rows, ({any_null}) AS _null_key, p.{_q(keys[0])} IS NOT NULL AS _matched
+      FROM c LEFT JOIN p ON {on}),
+    counts AS (
+      SELECT CAST(coalesce(sum(_rows), 0) AS BIGINT) AS child_rows,
+             CAST(coalesce(sum(CASE WHEN _null_key THEN _rows END), 0) AS BIGINT) AS null_key_rows,
+             CAST(coalesce(sum(CASE WHEN NOT _null_key AND _matched THEN _rows END), 0) AS BIGINT)
+               AS matched_rows
+      FROM linked)
+    SELECT child_rows, null_key_rows, matched_rows,
+           child_rows - null_key_rows - matched_rows AS orphan_rows,
+           (SELECT count(1) FROM p) AS parent_keys
+    FROM counts
+    """
+    return child.sparkSession.sql(sql, child=child, parent=parent)
 
 
 def combine_rows(first: DataFrame, *others: DataFrame) -> DataFrame:

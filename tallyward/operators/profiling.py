@@ -19,27 +19,29 @@ FIXED_WIDTH_BYTES = {
 """Bytes per non-missing value of fixed-width types; strings use their UTF-8 length."""
 
 
-def present(df: DataFrame, name: str) -> Column:
-    """True where the column holds a value: not NULL, and not NaN for floating types."""
-    c = F.col(name)
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _present_sql(df: DataFrame, name: str) -> str:
     dtype = df.schema[name].dataType
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return c.isNotNull() & ~F.isnan(c)
-    return c.isNotNull()
+        return f"({_q(name)} IS NOT NULL AND NOT isnan({_q(name)}))"
+    return f"({_q(name)} IS NOT NULL)"
+
+
+def present(df: DataFrame, name: str) -> Column:
+    """True where the column holds a value: not NULL, and not NaN for floating types."""
+    return F.expr(_present_sql(df, name))
 
 
-def logical_bytes(df: DataFrame, name: str) -> Column:
-    """Logical size of one column's non-missing values."""
+def _size_sql(df: DataFrame, name: str) -> str:
     dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, (T.StringType,)):
-        size = F.octet_length(c)
-    elif isinstance(dtype, T.BinaryType):
-        size = F.length(c)
-    else:
-        width = next((w for t, w in FIXED_WIDTH_BYTES.items() if isinstance(dtype, t)), 8)
-        size = F.lit(width)
-    return F.coalesce(F.sum(F.when(present(df, name), size)), F.lit(0)).cast("long")
+    if isinstance(dtype, T.StringType):
+        return f"octet_length({_q(name)})"
+    if isinstance(dtype, T.BinaryType):
+        return f"length({_q(name)})"
+    return str(next((w for t, w in FIXED_WIDTH_BYTES.items() if isinstance(dtype, t)), 8))
 
 
 def type_name(dtype: T.DataType) -> str:
@@ -48,23 +50,24 @@ def type_name(dtype: T.DataType) -> str:
 
 
 def column_stats(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: table_name, position, column_name, data_type, non_null, bytes, rows."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    """One row per column: table_name, position, column_name, data_type, non_null, bytes, rows.
+
+    The whole profile is one global aggregate written as SQL expressions (a single plan
+    node with two aggregates per column), reshaped into rows with ``inline``.
+    """
+    aggs = ["count(1) AS _rows"]
     for i, name in enumerate(df.columns):
-        aggs.append(F.count_if(present(df, name)).alias(f"_nn{i}"))
-        aggs.append(logical_bytes(df, name).alias(f"_b{i}"))
-    one = df.agg(*aggs)
-    entries = F.array(*[
-        F.struct(
-            F.lit(i + 1).alias("position"),
-            F.lit(name).alias("column_name"),
-            F.lit(type_name(df.schema[name].dataType)).alias("data_type"),
-            F.col(f"_nn{i}").cast("long").alias("non_null"),
-            F.col(f"_b{i}").alias("bytes"),
-        ) for i, name in enumerate(df.columns)
-    ])
-    return one.select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("rows"),
-                      F.inline(entries))
+        ok = _present_sql(df, name)
+        aggs.append(f"count_if({ok}) AS _nn{i}")
+        aggs.append(f"CAST(coalesce(sum(CASE WHEN {ok} THEN {_size_sql(df, name)} END), 0) AS BIGINT) AS _b{i}")
+    one = df.selectExpr(*aggs)
+    entries = ", ".join(
+        f"named_struct('position', {i + 1}, 'column_name', '{name.replace(chr(39), chr(92) + chr(39))}', "
+        f"'data_type', '{type_name(df.schema[name].dataType)}', 'non_null', CAST(_nn{i} AS BIGINT), "
+        f"'bytes', _b{i})"
+        for i, name in enumerate(df.columns))
+    label = table_name.replace("'", "\\'")
+    return one.selectExpr(f"'{label}' AS table_name", "_rows AS rows", f"inline(array({entries}))")
 
 
 def column_info(df: DataFrame, table_name: str) -> DataFrame:

@@ -20,7 +20,7 @@ values: ``lo + (hi - lo) * frac``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _V, _C = "_qv", "_qc"
@@ -33,48 +33,56 @@ def value_counts(df: DataFrame, keys: list[str], value: str | Column) -> DataFra
     return base.groupBy(*keys, _V).agg(F.count(F.lit(1)).alias(_C))
 
 
-def _positions(n: Column, p: Column) -> Column:
-    return p * (n - F.lit(1)).cast("double")
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def quantiles_from_counts(vc: DataFrame, keys: list[str], probs: list[float],
                           splits: int = 32) -> DataFrame:
-    """``keys, n, quantiles``: exact interpolated quantiles, one array element per prob."""
-    probs_col = F.array(*[F.lit(float(p)) for p in probs])
-    cut_probs = [i / splits for i in range(1, splits)]
-    # Per group: size, value cut points for spreading the group over tasks, and the
-    # 0-based ranks whose values the requested quantiles need.
-    groups = vc.groupBy(*keys).agg(
-        F.sum(_C).alias("_qn"),
-        F.percentile_approx(_V, cut_probs, 1000).alias("_qcuts"),
-    ).withColumn("_qt", F.array_distinct(F.flatten(F.transform(
-        probs_col, lambda p: F.array(F.floor(_positions(F.col("_qn"), p)),
-                                     F.ceil(_positions(F.col("_qn"), p)))))))
-    bucketed = vc.join(groups, keys).withColumn(
-        "_qb", F.size(F.filter("_qcuts", lambda cut: cut < F.col(_V)))
-    ).drop("_qcuts")
-    totals = bucketed.groupBy(*keys, "_qb").agg(F.sum(_C).alias("_qbc"))
-    offsets = totals.withColumn(
-        "_qoff", F.sum("_qbc").over(Window.partitionBy(*keys).orderBy("_qb")) - F.col("_qbc")
-    ).drop("_qbc")
-    running = (Window.partitionBy(*keys, "_qb").orderBy(_V)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (bucketed.join(offsets, keys + ["_qb"])
-              .withColumn("_qend", F.col("_qoff") + F.sum(_C).over(running))
-              .withColumn("_qstart", F.col("_qend") - F.col(_C)))
-    hits = (ranked
-            .select(*keys, "_qn", _V, F.explode(F.filter(
-                "_qt", lambda r: (r >= F.col("_qstart")) & (r < F.col("_qend")))).alias("_qr"))
-            .groupBy(*keys, "_qn")
-            .agg(F.map_from_entries(F.collect_list(F.struct("_qr", _V))).alias("_qm")))
-
-    def interpolate(p: Column) -> Column:
-        pos = _positions(F.col("_qn"), p)
-        lo_v = F.element_at("_qm", F.floor(pos))
-        hi_v = F.element_at("_qm", F.ceil(pos))
-        return lo_v + (hi_v - lo_v) * (pos - F.floor(pos))
-
-    return hits.select(*keys, F.col("_qn").alias("n"), F.transform(probs_col, interpolate).alias("quantiles"))
+    """``keys, n, quantiles``: exact interpolated quantiles, one array element per prob.
+
+    ``vc`` holds ``keys, _qv, _qc`` (value counts, see :func:`value_counts`).  The steps
+    are one SQL statement, so the plan is built and analysed once.
+    """
+    if not keys:
+        raise ValueError("exact quantiles need at least one grouping column")
+    k = ", ".join(_q(c) for c in keys)
+
+    def on(a: str, b: str) -> str:
+        return " AND ".join(f"{a}.{_q(c)} <=> {b}.{_q(c)}" for c in keys)
+
+    probs_sql = "array(" + ", ".join(repr(float(p)) for p in probs) + ")"
+    cuts_sql = "array(" + ", ".join(repr(i / splits) for i in range(1, splits)) + ")"
+    pos = "(p * CAST(g._qn - 1 AS DOUBLE))"
+    sql = f"""
+    WITH g AS (
+      -- per group: size, value cut points that spread it over tasks, needed 0-based ranks
+      SELECT {k}, sum(_qc) AS _qn, percentile_approx(_qv, {cuts_sql}, 1000) AS _qcuts
+      FROM {{vc}} GROUP BY {k}),
+    b AS (
+      SELECT v.*, g._qn, size(filter(g._qcuts, c -> c < v._qv)) AS _qb,
+             array_distinct(flatten(transform({probs_sql}, p -> array(floor({pos}), ceil({pos}))))) AS _qt
+      FROM {{vc}} v JOIN g ON {on('v', 'g')}),
+    t AS (SELECT {k}, _qb, sum(_qc) AS _qbc FROM b GROUP BY {k}, _qb),
+    o AS (SELECT {k}, _qb, sum(_qbc) OVER (PARTITION BY {k} ORDER BY _qb) - _qbc AS _qoff FROM t),
+    r AS (
+      -- running count within (group, value range): each distinct value's rank span
+      SELECT b.*, o._qoff + sum(b._qc) OVER (
+               PARTITION BY {", ".join(f"b.{_q(c)}" for c in keys)}, b._qb ORDER BY b._qv
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _qend
+      FROM b JOIN o ON {on('b', 'o')} AND b._qb = o._qb),
+    h AS (
+      SELECT {k}, _qn, map_from_entries(collect_list(struct(_qr, _qv))) AS _qm
+      FROM (SELECT r.*, explode(filter(_qt, x -> x >= _qend - _qc AND x < _qend)) AS _qr FROM r) hit
+      GROUP BY {k}, _qn)
+    SELECT {k}, _qn AS n,
+           transform({probs_sql}, p -> element_at(_qm, floor(p * CAST(_qn - 1 AS DOUBLE)))
+             + (element_at(_qm, ceil(p * CAST(_qn - 1 AS DOUBLE)))
+                - element_at(_qm, floor(p * CAST(_qn - 1 AS DOUBLE))))
+             * (p * CAST(_qn - 1 AS DOUBLE) - floor(p * CAST(_qn - 1 AS DOUBLE)))) AS quantiles
+    FROM h
+    """
+    return vc.sparkSession.sql(sql, vc=vc)
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, probs: list[float],

@@ -29,6 +29,23 @@ def first_failure(rules: list[Rule]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+@dataclass(frozen=True)
+class SqlRule:
+    """A rule as SQL text: a condition that must hold and the message when it does not.
+
+    Wide rule sets written as SQL text become one expression, built with a single call
+    into the JVM; they behave exactly like :class:`Rule`.
+    """
+    ok: str
+    message: str
+
+
+def first_failure_sql(rules: list[SqlRule]) -> str:
+    """``CASE`` naming the first rule that does not hold; a NULL condition counts as failed."""
+    whens = " ".join(f"WHEN NOT coalesce({r.ok}, false) THEN {r.message}" for r in rules)
+    return f"CASE {whens} END" if rules else "CAST(NULL AS STRING)"
+
+
 def validate(df: DataFrame, rules: list[Rule], error_col: str = "error") -> DataFrame:
     """Add ``error_col``: NULL for rows passing every rule, else the first failure's message."""
     return df.withColumn(error_col, first_failure(rules))

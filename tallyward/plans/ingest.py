@@ -34,11 +34,11 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.csv_fields import field, split_csv
+from tallyward.functions.csv_fields import field_sql, split_csv_sql
 from tallyward.functions.text import (
-    int_literal_digits, int_literal_in_range, is_digits, is_int_literal, normalize_text, strip_ws,
+    int_literal_digits_sql, int_literal_in_range_sql, is_digits_sql, is_int_literal_sql, strip_sql, strip_ws,
 )
-from tallyward.operators.validation import Rule, first_failure, validate
+from tallyward.operators.validation import SqlRule, first_failure_sql
 from tallyward.session import work_dir
 from tallyward.sources.feeds import DIAGNOSES, FEEDS, LOOKUP, PATIENTS, Feed, data_lines, tag_feeds
 from tallyward.sources.sinks import dead_letter_record, write_dead_letters
@@ -48,64 +48,63 @@ VERSIONS = ["9", "10"]
 """The accepted ICD revision labels."""
 
 
-def _expected(n_fields: int):
-    return F.concat(F.lit(f"Expected {n_fields} columns, got "), F.col("n_fields").cast("string"))
+def _expected(n_fields: int) -> str:
+    return f"concat('Expected {n_fields} columns, got ', CAST(n_fields AS STRING))"
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    fields = split_csv(F.col("line"))
-    return lines.withColumn("fields", fields).withColumn("n_fields", F.size("fields"))
+    return lines.withColumn("fields", F.expr(split_csv_sql("line"))).withColumn(
+        "n_fields", F.size("fields"))
 
 
-def _f(i: int):
-    return field(F.col("fields"), i)
+def _f(i: int) -> str:
+    return field_sql("fields", i)
 
 
-def patient_rules() -> list[Rule]:
-    gender = normalize_text(_f(2), upper=True)
+def patient_rules() -> list[SqlRule]:
+    gender = f"upper({strip_sql(_f(2))})"
     return [
-        Rule(F.col("n_fields") >= 6, _expected(6)),
-        Rule(is_digits(_f(1)), F.lit("Invalid subject_id")),
-        Rule(gender.isin("M", "F"), F.concat(F.lit("Invalid gender: "), gender)),
-        Rule(is_int_literal(_f(3)),
-             F.concat(F.lit("invalid literal for int() with base 10: '"), _f(3), F.lit("'"))),
-        Rule(int_literal_in_range(_f(3), 0, 120),
-             F.concat(F.lit("Invalid age: "), int_literal_digits(_f(3)))),
+        SqlRule("n_fields >= 6", _expected(6)),
+        SqlRule(is_digits_sql(_f(1)), "'Invalid subject_id'"),
+        SqlRule(f"{gender} IN ('M', 'F')", f"concat('Invalid gender: ', {gender})"),
+        SqlRule(is_int_literal_sql(_f(3)),
+                f"concat('invalid literal for int() with base 10: ', chr(39), {_f(3)}, chr(39))"),
+        SqlRule(int_literal_in_range_sql(_f(3), 0, 120),
+                f"concat('Invalid age: ', {int_literal_digits_sql(_f(3))})"),
     ]
 
 
-def diagnosis_rules() -> list[Rule]:
+def diagnosis_rules() -> list[SqlRule]:
     return [
-        Rule(F.col("n_fields") >= 5, _expected(5)),
-        Rule(is_digits(_f(1)), F.lit("Invalid subject_id")),
-        Rule(_f(4) != "", F.lit("Missing icd_code")),
-        Rule(_f(5).isin(*VERSIONS), F.concat(F.lit("Invalid icd_version: "), _f(5))),
+        SqlRule("n_fields >= 5", _expected(5)),
+        SqlRule(is_digits_sql(_f(1)), "'Invalid subject_id'"),
+        SqlRule(f"{_f(4)} <> ''", "'Missing icd_code'"),
+        SqlRule(f"{_f(5)} IN ('9', '10')", f"concat('Invalid icd_version: ', {_f(5)})"),
     ]
 
 
-def lookup_rules() -> list[Rule]:
+def lookup_rules() -> list[SqlRule]:
     return [
-        Rule(F.col("n_fields") >= 3, _expected(3)),
-        Rule(_f(1) != "", F.lit("Missing icd_code")),
-        Rule(_f(2).isin(*VERSIONS), F.concat(F.lit("Invalid icd_version: "), _f(2))),
-        Rule(_f(3) != "", F.lit("Missing long_title")),
+        SqlRule("n_fields >= 3", _expected(3)),
+        SqlRule(f"{_f(1)} <> ''", "'Missing icd_code'"),
+        SqlRule(f"{_f(2)} IN ('9', '10')", f"concat('Invalid icd_version: ', {_f(2)})"),
+        SqlRule(f"{_f(3)} <> ''", "'Missing long_title'"),
     ]
 
 
 RULES = {PATIENTS.name: patient_rules, DIAGNOSES.name: diagnosis_rules, LOOKUP.name: lookup_rules}
 
 
-def _records(feed: Feed) -> list:
+def _records(feed: Feed) -> list[str]:
     if feed is PATIENTS:
-        dod = strip_ws(_f(6))
-        return [_f(1).alias("subject_id"), normalize_text(_f(2), upper=True).alias("gender"),
-                int_literal_digits(_f(3)).try_cast("int").alias("age"),
-                F.when(dod != "", dod).alias("dod")]
+        dod = strip_sql(_f(6))
+        return [f"{_f(1)} AS subject_id", f"upper({strip_sql(_f(2))}) AS gender",
+                f"try_cast({int_literal_digits_sql(_f(3))} AS INT) AS age",
+                f"CASE WHEN {dod} <> '' THEN {dod} END AS dod"]
     if feed is DIAGNOSES:
-        return [_f(1).alias("subject_id"), strip_ws(_f(4)).alias("icd_code"),
-                _f(5).alias("icd_version")]
-    return [strip_ws(_f(1)).alias("icd_code"), _f(2).alias("icd_version"),
-            strip_ws(_f(3)).alias("long_title")]
+        return [f"{_f(1)} AS subject_id", f"{strip_sql(_f(4))} AS icd_code", f"{_f(5)} AS icd_version"]
+    return [f"{strip_sql(_f(1))} AS icd_code", f"{_f(2)} AS icd_version",
+            f"{strip_sql(_f(3))} AS long_title"]
 
 
 OUTPUT_COLUMNS = {
@@ -121,8 +120,8 @@ def validate_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     Record fields are only meaningful on accepted lines.
     """
     split = _split(data_lines(lines, feed))
-    checked = validate(split, RULES[feed.name]())
-    return checked.select("file", "line_no", "line", "n_fields", "error", *_records(feed))
+    return split.selectExpr("file", "line_no", "line", "n_fields",
+                            f"{first_failure_sql(RULES[feed.name]())} AS error", *_records(feed))
 
 
 def accepted(validated: DataFrame, feed: Feed) -> DataFrame:
@@ -143,12 +142,9 @@ def validate_all(lines: DataFrame) -> DataFrame:
     line, so the line table is scanned once.
     """
     split = _split(tag_feeds(lines))
-    error = None
-    for feed in FEEDS:
-        cond = F.col("source") == feed.name
-        e = first_failure(RULES[feed.name]())
-        error = F.when(cond, e) if error is None else error.when(cond, e)
-    return split.select("source", "file", "line_no", "line", error.alias("error"))
+    whens = " ".join(f"WHEN source = '{feed.name}' THEN {first_failure_sql(RULES[feed.name]())}"
+                     for feed in FEEDS)
+    return split.selectExpr("source", "file", "line_no", "line", f"CASE {whens} END AS error")
 
 
 # ---------------------------------------------------------------------------------------
