@@ -157,31 +157,50 @@ def letter_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def sigma_stats(df: DataFrame, keys: list[str], value: str, k: float = 3.0) -> DataFrame:
-    """Per group: n, mean, sample std, the ``mean +- k*std`` fences and the outlier count.
+    """Per group: n, mean, sample std, min, max, the ``mean +- k*std`` fences and outliers.
 
     Values strictly beyond the fences are outliers; with a single value (no std) there
-    are none.  Groups without values give no row.
+    are none.  Groups without values give no row.  Outliers are counted over distinct
+    values joined to their group's fences (one row per group on the small side).
     """
     v = F.col(value).cast("double")
     base = df.select(*keys, F.when(~F.isnan(v), v).alias("_sv")).where(F.col("_sv").isNotNull())
     stats = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("_sv").alias("mean"), F.stddev_samp("_sv").alias("std"))
-    fences = stats.withColumn("lower", F.col("mean") - F.lit(k) * F.col("std")) \
-        .withColumn("upper", F.col("mean") + F.lit(k) * F.col("std"))
+        F.count(F.lit(1)).alias("n"), F.avg("_sv").alias("mean"), F.stddev_samp("_sv").alias("std"),
+        F.min("_sv").alias("min"), F.max("_sv").alias("max"))
+    fences = stats.select("*", (F.col("mean") - F.lit(k) * F.col("std")).alias("lower"),
+                          (F.col("mean") + F.lit(k) * F.col("std")).alias("upper"))
     vc = base.groupBy(*keys, "_sv").agg(F.count(F.lit(1)).alias("_c"))
     x = F.col("_sv")
     counted = vc.join(fences.select(*keys, "lower", "upper"), keys).groupBy(*keys).agg(
         F.coalesce(F.sum(F.when((x < F.col("lower")) | (x > F.col("upper")), F.col("_c"))),
                    F.lit(0)).cast("long").alias("outliers"))
     return fences.join(counted, keys, "left").select(
-        *keys, "n", "mean", "std", "lower", "upper",
+        *keys, "n", "mean", "std", "min", "max", "lower", "upper",
         F.coalesce(F.col("outliers"), F.lit(0)).cast("long").alias("outliers"))
 
 
 def pooled_sigma_outliers(df: DataFrame, value: str, k: float = 3.0) -> DataFrame:
-    """One row of :func:`sigma_stats` over the whole input (no row when it is empty)."""
-    keyed = df.withColumn("_pool", F.lit(0))
-    return sigma_stats(keyed, ["_pool"], value, k).drop("_pool")
+    """``n, mean, std, lower, upper, outliers`` over the whole input; no row when it is empty.
+
+    The pooled statistics are one aggregate row, fetched as scalars; the outlier count is a
+    second pass with the fences as literals, so nothing is joined on a constant key.
+    """
+    v = F.col(value).cast("double")
+    clean = df.select(F.when(~F.isnan(v), v).alias("_sv")).where(F.col("_sv").isNotNull())
+    s = _scalars(clean.agg(F.count(F.lit(1)).alias("n"), F.avg("_sv").alias("mean"),
+                           F.stddev_samp("_sv").alias("std")))
+    schema = "n long, mean double, std double, lower double, upper double, outliers long"
+    if not s["n"]:
+        return df.sparkSession.createDataFrame([], schema)
+    std = s["std"]
+    if std is None or math.isnan(std):
+        return df.sparkSession.createDataFrame([(s["n"], s["mean"], None, None, None, 0)], schema)
+    lower, upper = s["mean"] - k * std, s["mean"] + k * std
+    x = F.col("_sv")
+    return clean.agg(F.count_if((x < F.lit(lower)) | (x > F.lit(upper))).alias("outliers")).select(
+        F.lit(s["n"]).cast("long").alias("n"), F.lit(s["mean"]).alias("mean"), F.lit(std).alias("std"),
+        F.lit(lower).alias("lower"), F.lit(upper).alias("upper"), F.col("outliers").cast("long"))
 
 
 def correlation_groups(df: DataFrame, x: str, y: str, groups: dict[str, Column]) -> DataFrame:

@@ -79,11 +79,10 @@ def lab_item_stats_frame(labs: DataFrame) -> DataFrame:
     """Per test: n, mean, std, min, exact quartiles, max and three-sigma outliers."""
     numeric = _numeric(labs).select("itemid", "valuenum")
     sig = sigma_stats(numeric, ["itemid"], "valuenum")
-    extremes = numeric.groupBy("itemid").agg(F.min("valuenum").alias("min"), F.max("valuenum").alias("max"))
     qs = exact_quantiles(numeric, ["itemid"], "valuenum", [0.25, 0.5, 0.75]).select(
         "itemid", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"),
         F.col("quantiles")[2].alias("q3"))
-    return sig.join(extremes, "itemid").join(qs, "itemid").select(
+    return sig.join(qs, "itemid").select(
         "itemid", "n", "mean", "std", "min", "q1", "median", "q3", "max", "outliers")
 
 
