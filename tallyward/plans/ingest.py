@@ -164,8 +164,10 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, feed: Feed, out_dir: str)
     staged = posixpath.join(out_dir, "validated", feed.name)
     validated.write.mode("overwrite").partitionBy("accepted").parquet(staged)
     stored = spark.read.schema(validated.schema).parquet(staged)
-    write_dead_letters(rejected(stored, feed), posixpath.join(out_dir, "dead_letters", feed.name))
-    return accepted(stored, feed)
+    # Filtering on the partition column prunes whole folders instead of reading them.
+    write_dead_letters(rejected(stored.where(~F.col("accepted")), feed),
+                       posixpath.join(out_dir, "dead_letters", feed.name))
+    return accepted(stored.where(F.col("accepted")), feed)
 
 
 def _run(spark: SparkSession, folder: str, feed: Feed, out_dir: str | None) -> DataFrame:

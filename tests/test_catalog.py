@@ -60,3 +60,19 @@ def test_key_linkage_counts(spark):
     r = key_linkage(parent, child, ["k"]).first()
     assert (r["child_rows"], r["null_key_rows"], r["matched_rows"], r["orphan_rows"], r["parent_keys"]) == \
         (5, 1, 3, 1, 2)
+
+
+def test_scan_csv_types_and_missing_tokens(spark, scratch):
+    from tallyward.sources.typed_csv import scan_csv
+    path = os.path.join(scratch, "drg.csv")
+    # Made-up rows for the test, with quoted commas, leading zeros and missing tokens.
+    with open(path, "w") as fh:
+        fh.write('subject_id,drg_code,description,drg_severity\n')
+        fh.write('1,054,"Sepsis, severe",3\n')
+        fh.write('2,NA,"He said ""ok""",N/A\n')
+        fh.write('x,007,None,abc\n')
+    df = scan_csv(spark, path, "subject_id bigint, drg_code string, description string, "
+                               "drg_severity int, extra string")
+    rows = sorted(map(tuple, df.collect()), key=str)
+    assert rows == sorted([(1, "054", "Sepsis, severe", 3, None), (2, None, 'He said "ok"', None, None),
+                           (None, "007", None, None, None)], key=str)
