@@ -155,3 +155,20 @@ def test_csv_fields_and_typed_scan(spark, data_dir):
         expect_sid = int(sid) if sid.lstrip("+-").isascii() and sid.lstrip("+-").isdigit() \
             and sid not in ingest.MISSING_TOKENS else None
         assert r.subject_id == expect_sid
+
+
+def test_column_rules_route_every_row_once(spark):
+    from tallyward.operators.validation import Rule, split_outcomes, validate
+    df = spark.createDataFrame([(1, "a"), (None, "b"), (3, None), (-1, "c")], "n int, s string")
+    rules = [Rule(F.col("n").isNotNull(), F.lit("missing n")),
+             Rule(F.col("n") >= 0, F.concat(F.lit("negative: "), F.col("n").cast("string"))),
+             Rule(F.col("s").isNotNull(), F.lit("missing s"))]
+    good, bad = split_outcomes(validate(df, rules))
+    assert good.count() + bad.count() == df.count()
+    assert sorted(r["error"] for r in bad.collect()) == ["missing n", "missing s", "negative: -1"]
+
+
+def test_command_line_lists_queries(capsys):
+    from tallyward.__main__ import main
+    assert main(["--list"]) == 0
+    assert "top_diagnoses" in capsys.readouterr().out
