@@ -187,3 +187,45 @@ SELECT s.itemid, s.n, s.mean, s.std, s.min, s.q1, s.median, s.q3, s.max,
 FROM s JOIN v ON v.itemid = s.itemid
 GROUP BY s.itemid, s.n, s.mean, s.std, s.min, s.q1, s.median, s.q3, s.max
 """
+
+
+def lab_turnaround_frame(labs: DataFrame) -> DataFrame:
+    """Per test: how long results take from draw (``charttime``) to storage (``storetime``).
+
+    ``results`` counts rows, ``timed`` those with both times.  Turnaround is in minutes
+    (microsecond precision); median and 90th percentile are exact, over timed results.
+    ``stored_before_drawn`` counts negative turnarounds, ``stored_after_1_day`` those above
+    24 hours, ``missing_storetime`` rows without a store time.  Re-delivered rows count each
+    time, as they occupy the feed each time.
+    """
+    minutes = (F.expr("timestampdiff(MICROSECOND, charttime, storetime)").cast("double")
+               / F.lit(60.0 * 1e6))
+    timed = labs.select("itemid", minutes.alias("minutes"), F.col("storetime").isNull().alias("_nostore"))
+    stats = timed.groupBy("itemid").agg(
+        F.count(F.lit(1)).alias("results"), F.count("minutes").alias("timed"),
+        F.avg("minutes").alias("mean_minutes"),
+        F.count_if(F.col("minutes") < 0).alias("stored_before_drawn"),
+        F.count_if(F.col("minutes") > 24 * 60).alias("stored_after_1_day"),
+        F.count_if("_nostore").alias("missing_storetime"))
+    qs = exact_quantiles(timed, ["itemid"], "minutes", [0.5, 0.9]).select(
+        "itemid", F.col("quantiles")[0].alias("median_minutes"), F.col("quantiles")[1].alias("p90_minutes"))
+    return stats.join(qs, "itemid", "left").select(
+        "itemid", "results", "timed", "mean_minutes", "median_minutes", "p90_minutes",
+        "stored_before_drawn", "stored_after_1_day", "missing_storetime")
+
+
+def lab_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    return lab_turnaround_frame(_labs(spark, folder))
+
+
+LAB_TURNAROUND_SQL = """
+WITH t AS (SELECT itemid, storetime IS NULL AS nostore,
+                  CAST(epoch_us(storetime) - epoch_us(charttime) AS DOUBLE) / (60.0 * 1e6) AS minutes
+           FROM labevents)
+SELECT itemid, count(*) AS results, count(minutes) AS timed, avg(minutes) AS mean_minutes,
+       quantile_cont(minutes, 0.5) AS median_minutes, quantile_cont(minutes, 0.9) AS p90_minutes,
+       count(*) FILTER (WHERE minutes < 0) AS stored_before_drawn,
+       count(*) FILTER (WHERE minutes > 1440) AS stored_after_1_day,
+       count(*) FILTER (WHERE nostore) AS missing_storetime
+FROM t GROUP BY itemid
+"""
