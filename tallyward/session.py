@@ -10,11 +10,16 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
-"""Adaptive execution re-plans joins from measured sizes and splits skewed partitions."""
+"""Adaptive execution re-plans joins from measured sizes, sizes shuffle partitions from
+measured bytes and splits skewed partitions; streaming state lives in RocksDB on local disk
+with incremental checkpoints, so de-duplication state is not bounded by executor memory."""
 
 
 def build_session(master: str | None = None, app_name: str = "tallyward",
