@@ -147,6 +147,51 @@ def validate_all(lines: DataFrame) -> DataFrame:
     return split.selectExpr("source", "file", "line_no", "line", f"CASE {whens} END AS error")
 
 
+RECORD_COLUMNS = ["subject_id", "gender", "age", "dod", "icd_code", "icd_version", "long_title"]
+"""Union of the three feeds' record columns; each feed fills its own and leaves the rest NULL."""
+
+
+def validate_all_records(lines: DataFrame) -> DataFrame:
+    """All three feeds validated in one pass, with an ``accepted`` flag and record columns.
+
+    ``source, file, line_no, line, error, accepted`` plus :data:`RECORD_COLUMNS`, filled
+    per feed.  One scan of the line table serves every feed.
+    """
+    split = _split(tag_feeds(lines))
+    whens = " ".join(f"WHEN source = '{feed.name}' THEN {first_failure_sql(RULES[feed.name]())}"
+                     for feed in FEEDS)
+    per_feed = {feed.name: {c.rsplit(" AS ", 1)[1]: c.rsplit(" AS ", 1)[0] for c in _records(feed)}
+                for feed in FEEDS}
+    records = []
+    for col in RECORD_COLUMNS:
+        cases = " ".join(f"WHEN source = '{name}' THEN {exprs[col]}"
+                         for name, exprs in per_feed.items() if col in exprs)
+        records.append(f"CASE {cases} END AS {col}")
+    checked = split.selectExpr("source", "file", "line_no", "line", f"CASE {whens} END AS error", *records)
+    return checked.withColumn("accepted", F.col("error").isNull())
+
+
+def ingest_all(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Validate the three feeds in one pass; write dead letters; return accepted records by feed.
+
+    The validated lines are written once under ``out_dir/validated``, partitioned by feed
+    and outcome, and read back with partition pruning: each feed's dead letters go to
+    ``out_dir/dead_letters/<feed>`` (replaced on rerun, empty when none) and each feed's
+    accepted records are returned with that feed's columns.
+    """
+    validated = validate_all_records(lines)
+    staged = posixpath.join(out_dir, "validated")
+    validated.write.mode("overwrite").partitionBy("source", "accepted").parquet(staged)
+    stored = spark.read.schema(validated.schema).parquet(staged)
+    out = {}
+    for feed in FEEDS:
+        mine = stored.where(F.col("source") == feed.name)
+        write_dead_letters(rejected(mine.where(~F.col("accepted")), feed),
+                           posixpath.join(out_dir, "dead_letters", feed.name))
+        out[feed.name] = accepted(mine.where(F.col("accepted")), feed)
+    return out
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs: validate, write the dead letters of a feed, return its accepted records.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.text import pad_right, percent, round1, rounded_ratio
 from tallyward.operators.joins import combine_rows
 from tallyward.plans.diagnoses import titled_top_pairs, top_lines
-from tallyward.plans.ingest import accepted, ingest_feed, validate_feed
+from tallyward.plans.ingest import accepted, ingest_all, validate_feed
 from tallyward.session import work_dir
 from tallyward.sources.feeds import DIAGNOSES, LOOKUP, PATIENTS
 from tallyward.sources.sinks import write_report
@@ -113,14 +113,13 @@ def report_lines(metrics: DataFrame, top: DataFrame) -> DataFrame:
 def profiling_report_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Run the whole job into ``out_dir`` and return the report lines.
 
-    Writes ``validated/<feed>`` (accepted and rejected lines, partitioned by outcome),
+    Writes ``validated`` (every data line once, partitioned by feed and outcome),
     ``dead_letters/<feed>`` (one text output per feed, empty when none) and ``report``
     (one ordered text file).  Every output is replaced on rerun.
     """
-    patients = ingest_feed(spark, lines, PATIENTS, out_dir)
-    dx = ingest_feed(spark, lines, DIAGNOSES, out_dir)
-    lookup = ingest_feed(spark, lines, LOOKUP, out_dir).select(
-        "icd_code", "icd_version", F.col("long_title").alias("title"))
+    feeds = ingest_all(spark, lines, out_dir)
+    patients, dx = feeds[PATIENTS.name], feeds[DIAGNOSES.name]
+    lookup = feeds[LOOKUP.name].select("icd_code", "icd_version", F.col("long_title").alias("title"))
     top = top_lines(titled_top_pairs(dx.select("icd_code", "icd_version"), lookup, 10))
     out = report_lines(metrics_frame(patients, dx), top)
     write_report(out, posixpath.join(out_dir, "report"))

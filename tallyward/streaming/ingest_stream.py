@@ -1,7 +1,7 @@
 """Continuous validation of landing lines with Structured Streaming.
 
 The line table is read as an append-only file stream.  Every micro-batch is validated
-with the same rules as the batch job and written to four outputs:
+once, with the same rules as the batch job, and written to these outputs:
 
 * ``accepted/<feed>`` - accepted records of each feed;
 * ``dead_letters`` - ``source, file, line_no, error, record`` of rejected lines;
@@ -20,7 +20,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.plans.ingest import FEEDS, accepted, rejected, validate_all, validate_feed
+from tallyward.plans.ingest import FEEDS, accepted, rejected, validate_all_records
 from tallyward.session import work_dir
 from tallyward.sources.tables import read_table, stream_table
 
@@ -29,25 +29,24 @@ OUTCOME_SCHEMA = "source string, file string, line_no bigint, error string"
 
 def _batch_writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        part = f"batch_id={batch_id}"
+        validated = validate_all_records(batch).persist()
         try:
-            part = f"batch_id={batch_id}"
-            validate_all(batch).select("source", "file", "line_no", "error").write.mode(
-                "overwrite").parquet(posixpath.join(out_dir, "outcomes", part))
+            validated.select("source", "file", "line_no", "error").write.mode("overwrite").parquet(
+                posixpath.join(out_dir, "outcomes", part))
             for feed in FEEDS:
-                checked = validate_feed(batch, feed).persist()
-                accepted(checked, feed).write.mode("overwrite").parquet(
+                mine = validated.where(F.col("source") == feed.name)
+                accepted(mine.where(F.col("accepted")), feed).write.mode("overwrite").parquet(
                     posixpath.join(out_dir, "accepted", feed.name, part))
-                rejected(checked, feed).write.mode("overwrite").parquet(
+                rejected(mine.where(~F.col("accepted")), feed).write.mode("overwrite").parquet(
                     posixpath.join(out_dir, "dead_letters", feed.name, part))
-                checked.unpersist()
         finally:
-            batch.unpersist()
+            validated.unpersist()
     return write
 
 
 def run_ingest_stream(spark: SparkSession, folder: str, out_dir: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
+                      max_files_per_trigger: int | None = 1000, available_now: bool = True):
     """Start (or resume) the validating stream over the line table of ``folder``.
 
     With ``available_now`` the query processes everything present and stops; otherwise it

@@ -40,7 +40,7 @@ def _batch_writer(out_dir: str):
 
 
 def run_hourly_stream(spark: SparkSession, folder: str, out_dir: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
+                      max_files_per_trigger: int | None = 1000, available_now: bool = True):
     schema = read_table(spark, folder, "labevents").schema
     counts = hourly_counts(stream_table(spark, folder, "labevents", schema, max_files_per_trigger))
     writer = (counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir))

@@ -172,3 +172,15 @@ def test_command_line_lists_queries(capsys):
     from tallyward.__main__ import main
     assert main(["--list"]) == 0
     assert "top_diagnoses" in capsys.readouterr().out
+
+
+def test_single_pass_ingest_equals_per_feed_ingest(spark, data_dir, scratch):
+    lines = spark.read.parquet(os.path.join(data_dir, "odd", "csv_lines.parquet"))
+    together = ingest.ingest_all(spark, lines, scratch)
+    for feed in (PATIENTS, DIAGNOSES, LOOKUP):
+        alone = ingest.accepted(ingest.validate_feed(lines, feed), feed)
+        assert together[feed.name].columns == alone.columns
+        assert together[feed.name].exceptAll(alone).count() == 0
+        assert alone.exceptAll(together[feed.name]).count() == 0
+        dead = spark.read.text(os.path.join(scratch, "dead_letters", feed.name)).count()
+        assert dead == ingest.validate_feed(lines, feed).where("error IS NOT NULL").count()
