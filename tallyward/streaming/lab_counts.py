@@ -69,3 +69,11 @@ def lab_hourly_counts_stream(spark: SparkSession, folder: str, out_dir: str | No
     out_dir = out_dir or work_dir(spark, "lab_hourly_counts", folder)
     run_hourly_stream(spark, folder, out_dir)
     return current_counts(spark, out_dir)
+
+
+LAB_HOURLY_COUNTS_SQL = """
+SELECT itemid, date_trunc('hour', charttime) AS window_start, count(DISTINCT labevent_id) AS results,
+       count(DISTINCT labevent_id) FILTER (WHERE flag = 'abnormal') AS abnormal
+FROM labevents GROUP BY 1, 2
+"""
+"""The stream's final table stated as one batch query: distinct results per test and hour."""

@@ -45,7 +45,6 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, scratch):
 
 def test_hourly_counts_count_redeliveries_once_and_late_results(spark, scratch):
     land, out = os.path.join(scratch, "land"), os.path.join(scratch, "out")
-    schema = "labevent_id bigint, itemid bigint, charttime timestamp_ntz, flag string"
     rows1 = [(1, 7, "2150-01-01 10:05:00", None), (2, 7, "2150-01-01 10:59:00", "abnormal"),
              (3, 8, "2150-01-01 11:00:00", None)]
     rows2 = [(1, 7, "2150-01-01 10:05:00", None), (4, 7, "2150-01-01 10:30:00", "abnormal"),
@@ -65,4 +64,11 @@ def test_hourly_counts_count_redeliveries_once_and_late_results(spark, scratch):
     assert got == {(7, "2150-01-01 10:00:00"): (3, 2), (8, "2150-01-01 11:00:00"): (1, 0),
                    (7, "2149-12-31 23:00:00"): (1, 0)}
     assert dict(current_counts(spark, out).dtypes)["window_start"] == "timestamp_ntz"
-    del schema
+
+
+def test_hourly_counts_equal_batch_sql_on_sample(spark, data_dir, scratch):
+    from oracle import assert_same_rows, duck
+    from tallyward.streaming.lab_counts import LAB_HOURLY_COUNTS_SQL, lab_hourly_counts_stream
+    folder = os.path.join(data_dir, "odd")
+    out = lab_hourly_counts_stream(spark, folder, os.path.join(scratch, "lh"))
+    assert_same_rows(out, duck(folder), LAB_HOURLY_COUNTS_SQL)
