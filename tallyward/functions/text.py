@@ -190,19 +190,25 @@ def ascii_digits_sql(e: str) -> str:
     return f"translate({e}, '{src}', '{dst}')"
 
 
-def is_int_literal_sql(e: str) -> str:
+def is_int_literal_sql(e: str, stripped: bool = False) -> str:
+    """``stripped``: ``e`` has already had surrounding white space removed."""
     d = decimal_class()
-    return f"coalesce({strip_sql(e)} RLIKE r'^[+-]?{d}+(?:_{d}+)*$', false)"
+    s = e if stripped else strip_sql(e)
+    return f"coalesce({s} RLIKE r'^[+-]?{d}+(?:_{d}+)*$', false)"
 
 
-def int_literal_digits_sql(e: str) -> str:
-    body = f"regexp_replace(regexp_replace({ascii_digits_sql(strip_sql(e))}, r'[_+\\-]', ''), r'^0+(?=.)', '')"
-    return (f"CASE WHEN startswith({strip_sql(e)}, '-') AND {body} <> '0' "
-            f"THEN concat('-', {body}) ELSE {body} END")
+def int_literal_digits_sql(e: str, stripped: bool = False) -> str:
+    s = e if stripped else strip_sql(e)
+    body = f"regexp_replace(regexp_replace({ascii_digits_sql(s)}, r'[_+\\-]', ''), r'^0+(?=.)', '')"
+    return f"CASE WHEN startswith({s}, '-') AND {body} <> '0' THEN concat('-', {body}) ELSE {body} END"
 
 
-def int_literal_in_range_sql(e: str, lo: int, hi: int) -> str:
+def digits_in_range_sql(digits: str, lo: int, hi: int) -> str:
+    """Whether canonical integer text (see :func:`int_literal_digits_sql`) lies in ``[lo, hi]``."""
     width = max(len(str(abs(lo))), len(str(abs(hi)))) + 1
-    text = int_literal_digits_sql(e)
-    value = f"CASE WHEN length({text}) <= {width} THEN try_cast({text} AS BIGINT) END"
+    value = f"CASE WHEN length({digits}) <= {width} THEN try_cast({digits} AS BIGINT) END"
     return f"coalesce({value} BETWEEN {lo} AND {hi}, false)"
+
+
+def int_literal_in_range_sql(e: str, lo: int, hi: int) -> str:
+    return digits_in_range_sql(int_literal_digits_sql(e), lo, hi)

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.csv_fields import field_sql, split_csv_sql
 from tallyward.functions.text import (
-    int_literal_digits_sql, int_literal_in_range_sql, is_digits_sql, is_int_literal_sql, strip_sql, strip_ws,
+    digits_in_range_sql, int_literal_digits_sql, is_digits_sql, is_int_literal_sql, strip_sql, strip_ws,
 )
 from tallyward.operators.validation import SqlRule, first_failure_sql
 from tallyward.session import work_dir
@@ -61,34 +61,50 @@ def _f(i: int) -> str:
     return field_sql("fields", i)
 
 
+# Per-feed working columns, computed once per line before the rules run: raw fields, their
+# stripped forms and the canonical age digits.  Rules and records refer to these names, so
+# no field is split, stripped or parsed twice for one line.
+PREP = {
+    PATIENTS.name: [
+        ("_p_id", _f(1)), ("_p_gender", f"upper({strip_sql(_f(2))})"), ("_p_age_raw", _f(3)),
+        ("_p_age", strip_sql(_f(3))), ("_p_dod", strip_sql(_f(6))),
+    ],
+    DIAGNOSES.name: [("_d_id", _f(1)), ("_d_code", _f(4)), ("_d_version", _f(5))],
+    LOOKUP.name: [("_l_code", _f(1)), ("_l_version", _f(2)), ("_l_title", _f(3))],
+}
+DERIVED = {
+    PATIENTS.name: [("_p_age_ok", is_int_literal_sql("_p_age", stripped=True)),
+                    ("_p_age_digits", int_literal_digits_sql("_p_age", stripped=True))],
+    DIAGNOSES.name: [],
+    LOOKUP.name: [],
+}
+
+
 def patient_rules() -> list[SqlRule]:
-    gender = f"upper({strip_sql(_f(2))})"
     return [
         SqlRule("n_fields >= 6", _expected(6)),
-        SqlRule(is_digits_sql(_f(1)), "'Invalid subject_id'"),
-        SqlRule(f"{gender} IN ('M', 'F')", f"concat('Invalid gender: ', {gender})"),
-        SqlRule(is_int_literal_sql(_f(3)),
-                f"concat('invalid literal for int() with base 10: ', chr(39), {_f(3)}, chr(39))"),
-        SqlRule(int_literal_in_range_sql(_f(3), 0, 120),
-                f"concat('Invalid age: ', {int_literal_digits_sql(_f(3))})"),
+        SqlRule(is_digits_sql("_p_id"), "'Invalid subject_id'"),
+        SqlRule("_p_gender IN ('M', 'F')", "concat('Invalid gender: ', _p_gender)"),
+        SqlRule("_p_age_ok", "concat('invalid literal for int() with base 10: ', chr(39), _p_age_raw, chr(39))"),
+        SqlRule(digits_in_range_sql("_p_age_digits", 0, 120), "concat('Invalid age: ', _p_age_digits)"),
     ]
 
 
 def diagnosis_rules() -> list[SqlRule]:
     return [
         SqlRule("n_fields >= 5", _expected(5)),
-        SqlRule(is_digits_sql(_f(1)), "'Invalid subject_id'"),
-        SqlRule(f"{_f(4)} <> ''", "'Missing icd_code'"),
-        SqlRule(f"{_f(5)} IN ('9', '10')", f"concat('Invalid icd_version: ', {_f(5)})"),
+        SqlRule(is_digits_sql("_d_id"), "'Invalid subject_id'"),
+        SqlRule("_d_code <> ''", "'Missing icd_code'"),
+        SqlRule("_d_version IN ('9', '10')", "concat('Invalid icd_version: ', _d_version)"),
     ]
 
 
 def lookup_rules() -> list[SqlRule]:
     return [
         SqlRule("n_fields >= 3", _expected(3)),
-        SqlRule(f"{_f(1)} <> ''", "'Missing icd_code'"),
-        SqlRule(f"{_f(2)} IN ('9', '10')", f"concat('Invalid icd_version: ', {_f(2)})"),
-        SqlRule(f"{_f(3)} <> ''", "'Missing long_title'"),
+        SqlRule("_l_code <> ''", "'Missing icd_code'"),
+        SqlRule("_l_version IN ('9', '10')", "concat('Invalid icd_version: ', _l_version)"),
+        SqlRule("_l_title <> ''", "'Missing long_title'"),
     ]
 
 
@@ -97,14 +113,24 @@ RULES = {PATIENTS.name: patient_rules, DIAGNOSES.name: diagnosis_rules, LOOKUP.n
 
 def _records(feed: Feed) -> list[str]:
     if feed is PATIENTS:
-        dod = strip_sql(_f(6))
-        return [f"{_f(1)} AS subject_id", f"upper({strip_sql(_f(2))}) AS gender",
-                f"try_cast({int_literal_digits_sql(_f(3))} AS INT) AS age",
-                f"CASE WHEN {dod} <> '' THEN {dod} END AS dod"]
+        return ["_p_id AS subject_id", "_p_gender AS gender", "try_cast(_p_age_digits AS INT) AS age",
+                "CASE WHEN _p_dod <> '' THEN _p_dod END AS dod"]
     if feed is DIAGNOSES:
-        return [f"{_f(1)} AS subject_id", f"{strip_sql(_f(4))} AS icd_code", f"{_f(5)} AS icd_version"]
-    return [f"{strip_sql(_f(1))} AS icd_code", f"{_f(2)} AS icd_version",
-            f"{strip_sql(_f(3))} AS long_title"]
+        return ["_d_id AS subject_id", f"{strip_sql('_d_code')} AS icd_code", "_d_version AS icd_version"]
+    return [f"{strip_sql('_l_code')} AS icd_code", "_l_version AS icd_version",
+            f"{strip_sql('_l_title')} AS long_title"]
+
+
+def _prepared(split: DataFrame, feeds, tagged: bool) -> DataFrame:
+    """Add every feed's working columns; with ``tagged``, only on that feed's lines."""
+    def cols(table: dict) -> list[str]:
+        out = []
+        for feed in feeds:
+            for name, expr in table[feed.name]:
+                out.append(f"CASE WHEN source = '{feed.name}' THEN {expr} END AS {name}" if tagged
+                           else f"{expr} AS {name}")
+        return out
+    return split.selectExpr("*", *cols(PREP)).selectExpr("*", *cols(DERIVED))
 
 
 OUTPUT_COLUMNS = {
@@ -119,7 +145,7 @@ def validate_feed(lines: DataFrame, feed: Feed) -> DataFrame:
 
     Record fields are only meaningful on accepted lines.
     """
-    split = _split(data_lines(lines, feed))
+    split = _prepared(_split(data_lines(lines, feed)), [feed], tagged=False)
     return split.selectExpr("file", "line_no", "line", "n_fields",
                             f"{first_failure_sql(RULES[feed.name]())} AS error", *_records(feed))
 
@@ -141,7 +167,7 @@ def validate_all(lines: DataFrame) -> DataFrame:
     Lines are tagged with their feed first and every feed's rules are one ``CASE`` per
     line, so the line table is scanned once.
     """
-    split = _split(tag_feeds(lines))
+    split = _prepared(_split(tag_feeds(lines)), FEEDS, tagged=True)
     whens = " ".join(f"WHEN source = '{feed.name}' THEN {first_failure_sql(RULES[feed.name]())}"
                      for feed in FEEDS)
     return split.selectExpr("source", "file", "line_no", "line", f"CASE {whens} END AS error")
@@ -157,7 +183,7 @@ def validate_all_records(lines: DataFrame) -> DataFrame:
     ``source, file, line_no, line, error, accepted`` plus :data:`RECORD_COLUMNS`, filled
     per feed.  One scan of the line table serves every feed.
     """
-    split = _split(tag_feeds(lines))
+    split = _prepared(_split(tag_feeds(lines)), FEEDS, tagged=True)
     whens = " ".join(f"WHEN source = '{feed.name}' THEN {first_failure_sql(RULES[feed.name]())}"
                      for feed in FEEDS)
     per_feed = {feed.name: {c.rsplit(" AS ", 1)[1]: c.rsplit(" AS ", 1)[0] for c in _records(feed)}
