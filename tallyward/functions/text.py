@@ -149,8 +149,8 @@ def round1(c: Column) -> Column:
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """``part / whole * 100`` (divide first), 0.0 when ``whole`` is 0."""
-    return F.coalesce(F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0),
+    """``100 * part / whole`` (multiply first), 0.0 when ``whole`` is 0."""
+    return F.coalesce(F.try_divide(F.lit(100.0) * part.cast("double"), whole.cast("double")),
                       F.lit(0.0))
 
 

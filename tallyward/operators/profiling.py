@@ -90,7 +90,7 @@ def table_summary(stats: DataFrame) -> DataFrame:
     cells = (F.col("rows") * F.col("columns")).cast("double")
     return per_table.withColumn(
         "missing_pct",
-        F.when(F.col("rows") > 0, F.col("missing_cells").cast("double") / cells * F.lit(100.0))
+        F.when(F.col("rows") > 0, F.lit(100.0) * F.col("missing_cells").cast("double") / cells)
         .otherwise(F.lit(0.0)))
 
 
@@ -99,7 +99,7 @@ def missing_by_column(stats: DataFrame) -> DataFrame:
     missing = F.col("rows") - F.col("non_null")
     return (stats.where(missing > 0)
             .select("table_name", "column_name", missing.cast("long").alias("missing"),
-                    (missing.cast("double") / F.col("rows").cast("double") * F.lit(100.0))
+                    (F.lit(100.0) * missing.cast("double") / F.col("rows").cast("double"))
                     .alias("missing_pct")))
 
 

@@ -26,7 +26,7 @@ def admissions_profile_frame(admissions: DataFrame) -> DataFrame:
         F.count_if(F.col("hospital_expire_flag") == 1).alias("deaths"),
         F.avg("los_hours").alias("mean_los_hours"),
         F.count_if(F.col("los_hours") < 0).alias("negative_stays"),
-    ).withColumn("mortality_pct", F.col("deaths").cast("double") / F.col("stays").cast("double") * F.lit(100.0))
+    ).withColumn("mortality_pct", F.lit(100.0) * F.col("deaths").cast("double") / F.col("stays").cast("double"))
     qs = exact_quantiles(stays, ["admission_type"], "los_hours", [0.5, 0.9]).select(
         "admission_type", F.col("quantiles")[0].alias("median_los_hours"),
         F.col("quantiles")[1].alias("p90_los_hours"))
@@ -46,7 +46,7 @@ WITH s AS (SELECT admission_type, subject_id, hospital_expire_flag,
            FROM admissions)
 SELECT admission_type, count(*) AS stays, count(DISTINCT subject_id) AS patients,
        count(*) FILTER (WHERE hospital_expire_flag = 1) AS deaths,
-       CAST(count(*) FILTER (WHERE hospital_expire_flag = 1) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100
+       100 * CAST(count(*) FILTER (WHERE hospital_expire_flag = 1) AS DOUBLE) / CAST(count(*) AS DOUBLE)
          AS mortality_pct,
        avg(los_hours) AS mean_los_hours, quantile_cont(los_hours, 0.5) AS median_los_hours,
        quantile_cont(los_hours, 0.9) AS p90_los_hours,

@@ -178,7 +178,7 @@ WITH t AS (SELECT table_name, max(rows) AS rows, CAST(count(*) AS INTEGER) AS co
            FROM ({_COLUMN_ROWS_SQL}) c GROUP BY table_name)
 SELECT CAST(row_number() OVER (ORDER BY rows DESC, table_name ASC) AS INTEGER) AS rank, table_name, rows, columns,
        missing_cells,
-       CASE WHEN rows > 0 THEN CAST(missing_cells AS DOUBLE) / CAST(rows * columns AS DOUBLE) * 100 ELSE 0.0 END
+       CASE WHEN rows > 0 THEN 100 * CAST(missing_cells AS DOUBLE) / CAST(rows * columns AS DOUBLE) ELSE 0.0 END
          AS missing_pct,
        logical_bytes
 FROM t
@@ -186,7 +186,7 @@ FROM t
 
 MISSING_BY_COLUMN_SQL = f"""
 SELECT table_name, column_name, rows - non_null AS missing,
-       CAST(rows - non_null AS DOUBLE) / CAST(rows AS DOUBLE) * 100 AS missing_pct
+       100 * CAST(rows - non_null AS DOUBLE) / CAST(rows AS DOUBLE) AS missing_pct
 FROM ({_COLUMN_ROWS_SQL}) c WHERE rows - non_null > 0
 """
 

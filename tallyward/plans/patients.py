@@ -272,7 +272,7 @@ FROM m LEFT JOIN c ON m.month = c.month
 MORTALITY_SUMMARY_SQL = f"""
 WITH v AS (SELECT * FROM patients WHERE {VALID_PATIENT_SQL})
 SELECT count(*) FILTER (WHERE dod IS NULL) AS alive, count(*) FILTER (WHERE dod IS NOT NULL) AS deceased,
-       coalesce({round1_sql('CAST(count(*) FILTER (WHERE dod IS NOT NULL) AS DOUBLE) / nullif(count(*), 0) * 100')}, 0.0)
+       coalesce({round1_sql('100 * CAST(count(*) FILTER (WHERE dod IS NOT NULL) AS DOUBLE) / nullif(count(*), 0)')}, 0.0)
          AS mortality_pct
 FROM v
 """

@@ -29,7 +29,7 @@ def test_catalog_against_pandas(spark):
     row = table_catalog_frame({"t": df}).first()
     missing = int(pdf.isnull().sum().sum())
     assert (row["rows"], row["columns"], row["missing_cells"]) == (3, 3, missing)
-    assert row["missing_pct"] == missing / 9 * 100
+    assert row["missing_pct"] == 100 * missing / 9
     assert row["logical_bytes"] == 8 * 2 + len("x") + len("héllo".encode()) + 8
     empty = table_summary(column_stats(spark.createDataFrame([], "a int"), "e")).first()
     assert (empty["rows"], empty["missing_pct"]) == (0, 0.0)

@@ -31,7 +31,7 @@ def test_metrics(spark):
     assert m == {"total_patients": 3, "total_diagnoses": 4, "unique_code_pairs": 3, "female": 1,
                  "male": 2, "min_age": 60, "max_age": 63, "avg_age": round(185 / 3, 1),
                  "diagnoses_per_patient": 2.0, "alive": 2, "deceased": 1,
-                 "mortality_pct": round(1 / 3 * 100, 1)}
+                 "mortality_pct": round(100 * 1 / 3, 1)}
 
 
 def test_report_layout_and_outputs(spark, scratch):
@@ -110,7 +110,7 @@ def _python_report_figures(rows):
         "avg_age": round(sum(ages) / len(ages), 1) if ages else 0.0,
         "diagnoses_per_patient": round(len(dxs) / len(per_patient), 1) if per_patient else 0.0,
         "alive": len(pats) - dead, "deceased": dead,
-        "mortality_pct": round(dead / len(pats) * 100, 1) if pats else 0.0,
+        "mortality_pct": round(100 * dead / len(pats), 1) if pats else 0.0,
     }, top, titles
 
 
