@@ -52,18 +52,55 @@ def run_hourly_stream(spark: SparkSession, folder: str, out_dir: str,
     return query
 
 
-def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest version of every (itemid, hour) window written so far."""
-    try:
-        updates = spark.read.parquet(posixpath.join(out_dir, "updates"))
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], RESULT_SCHEMA)
+def _latest(updates: DataFrame) -> DataFrame:
     latest = updates.groupBy("itemid", "window_start").agg(
         F.max_by(F.struct("results", "abnormal"), "batch_id").alias("_v"))
     return latest.select("itemid", F.col("window_start").cast("timestamp_ntz").alias("window_start"),
                          F.col("_v.results").alias("results"), F.col("_v.abnormal").alias("abnormal"))
 
 
+def _read_or_none(spark: SparkSession, path: str):
+    try:
+        return spark.read.parquet(path)
+    except Exception:  # nothing written there yet
+        return None
+
+
+def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Latest version of every (itemid, hour) window written so far.
+
+    Reads the newest snapshot (see :func:`snapshot_counts`) and only the update batches
+    written after it, so the read does not grow with the stream's whole history.
+    """
+    updates = _read_or_none(spark, posixpath.join(out_dir, "updates"))
+    if updates is None:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    snapshots = _read_or_none(spark, posixpath.join(out_dir, "snapshots"))
+    if snapshots is None:
+        return _latest(updates)
+    upto = snapshots.agg(F.max("upto_batch")).first()[0]
+    base = snapshots.where(F.col("upto_batch") == upto).select(
+        "itemid", "window_start", "results", "abnormal", F.lit(upto).cast("long").alias("batch_id"))
+    newer = updates.where(F.col("batch_id") > upto).select(
+        "itemid", "window_start", "results", "abnormal", F.col("batch_id").cast("long"))
+    return _latest(base.unionByName(newer))
+
+
+def snapshot_counts(spark: SparkSession, out_dir: str) -> int | None:
+    """Write the current table as a snapshot of all batches so far; return its last batch id.
+
+    Run it now and then beside a long-running stream: later reads start from the snapshot.
+    Snapshots are written under ``snapshots/upto_batch=<n>`` and earlier ones stay readable.
+    """
+    updates = _read_or_none(spark, posixpath.join(out_dir, "updates"))
+    if updates is None:
+        return None
+    upto = updates.agg(F.max("batch_id")).first()[0]
+    current = current_counts(spark, out_dir)
+    current.write.mode("overwrite").parquet(posixpath.join(out_dir, "snapshots", f"upto_batch={upto}"))
+    return upto
+
+
 def lab_hourly_counts_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Run the counting stream over ``folder``'s lab results until caught up; return the counts."""
     out_dir = out_dir or work_dir(spark, "lab_hourly_counts", folder)

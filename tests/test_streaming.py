@@ -72,3 +72,23 @@ def test_hourly_counts_equal_batch_sql_on_sample(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "odd")
     out = lab_hourly_counts_stream(spark, folder, os.path.join(scratch, "lh"))
     assert_same_rows(out, duck(folder), LAB_HOURLY_COUNTS_SQL)
+
+
+def test_snapshot_then_more_batches_gives_same_counts(spark, scratch):
+    from tallyward.streaming.lab_counts import snapshot_counts
+    land, out = os.path.join(scratch, "land"), os.path.join(scratch, "out")
+
+    def land_rows(rows):
+        spark.createDataFrame(rows, "labevent_id bigint, itemid bigint, charttime string, flag string") \
+            .select("labevent_id", "itemid", F.to_timestamp_ntz("charttime").alias("charttime"), "flag") \
+            .coalesce(1).write.mode("append").parquet(os.path.join(land, "labevents.parquet"))
+
+    land_rows([(1, 7, "2150-01-01 10:05:00", None), (2, 7, "2150-01-01 10:10:00", "abnormal")])
+    run_hourly_stream(spark, land, out)
+    assert snapshot_counts(spark, out) == 0
+    land_rows([(3, 7, "2150-01-01 10:20:00", None), (1, 7, "2150-01-01 10:05:00", None),
+               (4, 9, "2150-01-02 00:00:00", "abnormal")])
+    run_hourly_stream(spark, land, out)
+    got = {(r["itemid"], str(r["window_start"])): (r["results"], r["abnormal"])
+           for r in current_counts(spark, out).collect()}
+    assert got == {(7, "2150-01-01 10:00:00"): (3, 1), (9, "2150-01-02 00:00:00"): (1, 1)}
