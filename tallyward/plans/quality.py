@@ -38,13 +38,20 @@ def patients_without_diagnoses_frame(patients: DataFrame, dx: DataFrame) -> Data
 
 
 def quality_report_frame(patients: DataFrame, dx: DataFrame) -> DataFrame:
-    """Five counts: bad gender, bad age, orphan diagnoses, duplicate patients and diagnoses."""
+    """Five counts: bad gender, bad age, orphan diagnoses, duplicate patients and diagnoses.
+
+    The two domain checks share one aggregate over the patients; each count uses the
+    same condition as the matching row-level check.
+    """
     def n(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias(name))
 
+    gender, age = F.col("gender"), F.col("anchor_age")
+    domain = patients.agg(
+        F.count_if(gender.isNull() | ~gender.isin(*ALLOWED_GENDERS)).alias("invalid_gender"),
+        F.count_if((age < AGE_RANGE[0]) | (age > AGE_RANGE[1])).alias("invalid_age"))
     one = combine_rows(
-        n(gender_violations_frame(patients), "invalid_gender"),
-        n(age_violations_frame(patients), "invalid_age"),
+        domain,
         n(orphan_diagnoses_frame(patients, dx), "orphan_diagnoses"),
         duplicate_count(patients).select(F.col("duplicates").alias("duplicate_patients")),
         duplicate_count(dx).select(F.col("duplicates").alias("duplicate_diagnoses")),
