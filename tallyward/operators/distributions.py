@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.quantiles import quantiles_from_counts, value_counts
+from tallyward.operators.quantiles import quantiles_from_counts, stored_value_counts, value_counts
 
 
 def _scalars(df: DataFrame) -> dict:
@@ -100,7 +100,7 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     Whiskers are the most extreme observed values within the fences; values beyond them
     are outliers.  Groups without values give no row.
     """
-    vc = value_counts(df, keys, value)
+    vc = stored_value_counts(df, keys, value)
     qs = quantiles_from_counts(vc, keys, [0.25, 0.5, 0.75]).select(
         *keys, "n", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"),
         F.col("quantiles")[2].alias("q3"))
@@ -128,7 +128,7 @@ def letter_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     Depth ``k = max(floor(log2 n) - 3, 1)``; level ``i`` spans quantiles ``2^-(i+1)`` to
     ``1 - 2^-(i+1)``.  Outliers lie beyond the deepest level's bounds.
     """
-    vc = value_counts(df, keys, value)
+    vc = stored_value_counts(df, keys, value)
     tails = [2.0 ** -(i + 1) for i in range(1, MAX_LETTER_DEPTH + 1)]
     probs = [0.5] + tails + [1.0 - t for t in tails]
     qs = quantiles_from_counts(vc, keys, probs)
@@ -156,12 +156,14 @@ def letter_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
         F.coalesce(F.col("outliers"), F.lit(0)).cast("long").alias("outliers"))
 
 
-def sigma_stats(df: DataFrame, keys: list[str], value: str, k: float = 3.0) -> DataFrame:
+def sigma_stats(df: DataFrame, keys: list[str], value: str, k: float = 3.0,
+                counts: DataFrame | None = None) -> DataFrame:
     """Per group: n, mean, sample std, min, max, the ``mean +- k*std`` fences and outliers.
 
     Values strictly beyond the fences are outliers; with a single value (no std) there
     are none.  Groups without values give no row.  Outliers are counted over distinct
-    values joined to their group's fences (one row per group on the small side).
+    values joined to their group's fences (one row per group on the small side); pass
+    ``counts`` (from :func:`value_counts`) to reuse value counts computed already.
     """
     v = F.col(value).cast("double")
     base = df.select(*keys, F.when(~F.isnan(v), v).alias("_sv")).where(F.col("_sv").isNotNull())
@@ -170,7 +172,10 @@ def sigma_stats(df: DataFrame, keys: list[str], value: str, k: float = 3.0) -> D
         F.min("_sv").alias("min"), F.max("_sv").alias("max"))
     fences = stats.select("*", (F.col("mean") - F.lit(k) * F.col("std")).alias("lower"),
                           (F.col("mean") + F.lit(k) * F.col("std")).alias("upper"))
-    vc = base.groupBy(*keys, "_sv").agg(F.count(F.lit(1)).alias("_c"))
+    if counts is not None:
+        vc = counts.select(*keys, F.col("_qv").alias("_sv"), F.col("_qc").alias("_c"))
+    else:
+        vc = base.groupBy(*keys, "_sv").agg(F.count(F.lit(1)).alias("_c"))
     x = F.col("_sv")
     counted = vc.join(fences.select(*keys, "lower", "upper"), keys).groupBy(*keys).agg(
         F.coalesce(F.sum(F.when((x < F.col("lower")) | (x > F.col("upper")), F.col("_c"))),

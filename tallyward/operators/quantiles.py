@@ -33,6 +33,17 @@ def value_counts(df: DataFrame, keys: list[str], value: str | Column) -> DataFra
     return base.groupBy(*keys, _V).agg(F.count(F.lit(1)).alias(_C))
 
 
+def stored_value_counts(df: DataFrame, keys: list[str], value: str | Column) -> DataFrame:
+    """:func:`value_counts`, checkpointed to the session's checkpoint folder.
+
+    Operators that read the counts more than once (quantiles, then fences and outliers)
+    start from this stored table, so the input rows - often a join over the largest
+    fact table - are read once; the checkpoint also cuts the lineage, so a lost executor
+    does not send the job back to the raw input.
+    """
+    return value_counts(df, keys, value).checkpoint(eager=True)
+
+
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

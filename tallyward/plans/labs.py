@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.text import to_number
 from tallyward.operators.distributions import letter_values, pooled_sigma_outliers, sigma_stats
 from tallyward.operators.joins import enrich, keep_top
-from tallyward.operators.quantiles import exact_quantiles
+from tallyward.operators.quantiles import exact_quantiles, quantiles_from_counts, stored_value_counts
 from tallyward.sources.tables import read_table
 
 POTASSIUM_PATTERN = "potassium"
@@ -76,10 +76,15 @@ def lab_numeric_values_frame(labs: DataFrame) -> DataFrame:
 
 
 def lab_item_stats_frame(labs: DataFrame) -> DataFrame:
-    """Per test: n, mean, std, min, exact quartiles, max and three-sigma outliers."""
+    """Per test: n, mean, std, min, exact quartiles, max and three-sigma outliers.
+
+    Two passes over the results: one aggregate for count, mean, spread and range, and one
+    stored table of value counts that serves both the quartiles and the outlier count.
+    """
     numeric = _numeric(labs).select("itemid", "valuenum")
-    sig = sigma_stats(numeric, ["itemid"], "valuenum")
-    qs = exact_quantiles(numeric, ["itemid"], "valuenum", [0.25, 0.5, 0.75]).select(
+    counts = stored_value_counts(numeric, ["itemid"], "valuenum")
+    sig = sigma_stats(numeric, ["itemid"], "valuenum", counts=counts)
+    qs = quantiles_from_counts(counts, ["itemid"], [0.25, 0.5, 0.75]).select(
         "itemid", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"),
         F.col("quantiles")[2].alias("q3"))
     return sig.join(qs, "itemid").select(

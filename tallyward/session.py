@@ -15,11 +15,13 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 """Adaptive execution re-plans joins from measured sizes, sizes shuffle partitions from
 measured bytes and splits skewed partitions; streaming state lives in RocksDB on local disk
-with incremental checkpoints, so de-duplication state is not bounded by executor memory."""
+with incremental checkpoints, so de-duplication state is not bounded by executor memory;
+checkpointed intermediate tables are removed once no DataFrame refers to them."""
 
 
 def build_session(master: str | None = None, app_name: str = "tallyward",
