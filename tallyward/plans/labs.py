@@ -91,6 +91,23 @@ def lab_item_stats_frame(labs: DataFrame) -> DataFrame:
         "itemid", "n", "mean", "std", "min", "q1", "median", "q3", "max", "outliers")
 
 
+def lab_label_stats_frame(labs: DataFrame, items: DataFrame) -> DataFrame:
+    """:func:`lab_item_stats_frame` per test name: items sharing a label are pooled.
+
+    Results are labelled through the dictionary first (results whose test has no label
+    are left out); statistics and outliers are then computed per exact label text.
+    """
+    labelled = _numeric(labs).select("itemid", "valuenum").join(
+        items.where(F.col("label").isNotNull()).select("itemid", "label"), "itemid")
+    counts = stored_value_counts(labelled, ["label"], "valuenum")
+    sig = sigma_stats(labelled, ["label"], "valuenum", counts=counts)
+    qs = quantiles_from_counts(counts, ["label"], [0.25, 0.5, 0.75]).select(
+        "label", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"),
+        F.col("quantiles")[2].alias("q3"))
+    return sig.join(qs, "label").select(
+        "label", "n", "mean", "std", "min", "q1", "median", "q3", "max", "outliers")
+
+
 def approx_lab_quantiles_frame(labs: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Quartiles per test from a mergeable sketch; rank error at most ``n / accuracy``."""
     return _numeric(labs).groupBy("itemid").agg(
@@ -139,6 +156,10 @@ def lab_item_stats(spark: SparkSession, folder: str) -> DataFrame:
     return lab_item_stats_frame(_labs(spark, folder))
 
 
+def lab_label_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return lab_label_stats_frame(_labs(spark, folder), _items(spark, folder))
+
+
 def approx_lab_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx_lab_quantiles_frame(_labs(spark, folder))
 
@@ -223,6 +244,18 @@ def lab_turnaround(spark: SparkSession, folder: str) -> DataFrame:
     return lab_turnaround_frame(_labs(spark, folder))
 
 
+LAB_LABEL_STATS_SQL = """
+WITH v AS (SELECT d.label, l.valuenum AS v FROM labevents l JOIN d_labitems d ON l.itemid = d.itemid
+           WHERE l.valuenum IS NOT NULL AND NOT isnan(l.valuenum) AND d.label IS NOT NULL),
+s AS (SELECT label, count(*) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+             quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3,
+             max(v) AS max FROM v GROUP BY label)
+SELECT s.label, s.n, s.mean, s.std, s.min, s.q1, s.median, s.q3, s.max,
+       count(*) FILTER (WHERE v.v < s.mean - 3 * s.std OR v.v > s.mean + 3 * s.std) AS outliers
+FROM s JOIN v ON v.label = s.label
+GROUP BY s.label, s.n, s.mean, s.std, s.min, s.q1, s.median, s.q3, s.max
+"""
+
 LAB_TURNAROUND_SQL = """
 WITH t AS (SELECT itemid, storetime IS NULL AS nostore,
                   CAST(epoch_us(storetime) - epoch_us(charttime) AS DOUBLE) / (60.0 * 1e6) AS minutes
