@@ -4,7 +4,8 @@ Join sides are reduced before they meet: dictionaries to one row per key, fact t
 one row per key when only counts are needed.  No broadcast is forced on a side whose size
 grows with the data; adaptive execution turns a join into a broadcast only after it has
 measured the smaller side, and falls back to a sort-merge join (with skew splitting)
-otherwise.  Sides bounded by a top-k are broadcast explicitly.
+otherwise.  Sides bounded by a top-k are broadcast explicitly; one-row results are
+combined without any join.
 """
 
 from __future__ import annotations
@@ -104,10 +105,23 @@ def key_linkage(parent: DataFrame, child: DataFrame, keys: list[str]) -> DataFra
 def combine_rows(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Gather independent one-row results (global aggregates) into a single row.
 
-    Every input must be a global aggregate, which has exactly one row, so the broadcast
-    sides are one row each.
+    No join: each input is padded with NULL columns for the others' fields, the padded
+    rows are unioned (one row per input) and a global aggregate keeps, per column, the
+    value of the row that carries it.  Column names must not repeat across inputs.
     """
-    out = first.withColumn("_one", F.lit(1))
-    for other in others:
-        out = out.join(F.broadcast(other.withColumn("_one", F.lit(1))), "_one")
-    return out.drop("_one")
+    frames = [first, *others]
+    fields = [(f.name, f.dataType) for df in frames for f in df.schema.fields]
+    names = [n for n, _ in fields]
+    if len(set(names)) != len(names):
+        raise ValueError(f"combined results repeat a column name: {names}")
+    padded = []
+    for i, df in enumerate(frames):
+        own = set(df.columns)
+        padded.append(df.select(
+            F.lit(i).alias("_part"),
+            *[F.col(n) if n in own else F.lit(None).cast(t).alias(n) for n, t in fields]))
+    rows = padded[0]
+    for p in padded[1:]:
+        rows = rows.unionByName(p)
+    return rows.agg(*[F.max_by(F.col(n), F.when(F.col("_part") == i, F.lit(1)))
+                      .alias(n) for i, df in enumerate(frames) for n in df.columns])
