@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import rounded_ratio
-from tallyward.operators.quantiles import exact_quantiles
+from tallyward.operators.quantiles import quantiles_from_counts, stored_value_counts
 
 MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -82,7 +82,8 @@ def describe_long(df: DataFrame, keys: list[str], measure_col: str = "measure",
         F.min(value_col).alias("min"),
         F.max(value_col).alias("max"),
     )
-    qs = exact_quantiles(clean, keys, value_col, [0.25, 0.5, 0.75]).select(
+    qs = quantiles_from_counts(stored_value_counts(clean, keys, value_col), keys,
+                               [0.25, 0.5, 0.75]).select(
         *keys,
         F.col("quantiles")[0].alias("q25"),
         F.col("quantiles")[1].alias("q50"),
