@@ -48,6 +48,7 @@ QUERIES = {
     "duplicate_rows": quality.duplicate_rows, "orphan_lab_items": quality.orphan_lab_items,
     "null_patterns": quality.null_patterns_query, "admissions_profile": admissions.admissions_profile,
     "lab_turnaround": labs.lab_turnaround, "lab_label_stats": labs.lab_label_stats,
+    "feed_reconciliation": quality.feed_reconciliation,
     "streaming_ingest": ingest_stream.streaming_ingest,
     "lab_hourly_counts_stream": lab_counts.lab_hourly_counts_stream,
 }

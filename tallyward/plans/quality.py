@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.text import ascii_digits, normalize_text
 from tallyward.operators.aggregates import duplicate_count
 from tallyward.operators.joins import combine_rows, orphans
 from tallyward.operators.profiling import null_patterns
 from tallyward.operators.validation import domain_violations, range_violations
+from tallyward.plans.ingest import accepted, validate_feed
+from tallyward.sources.feeds import PATIENTS
 from tallyward.sources.tables import HOSPITAL_TABLES, read_table
 
 ALLOWED_GENDERS = ["M", "F"]
@@ -170,3 +173,48 @@ SELECT subject_id IS NULL AS subject_id_null, gender IS NULL AS gender_null, anc
        dod IS NULL AS dod_null, count(*) AS rows
 FROM patients GROUP BY ALL
 """
+
+
+def feed_reconciliation_frame(feed_patients: DataFrame, patients: DataFrame) -> DataFrame:
+    """Compare accepted patient feed records with the patients table, patient by patient.
+
+    Both sides are reduced to distinct ``(subject_id, gender, age, dod)`` rows, with the
+    table's gender normalized like the feed's and the feed's id read as a number (digits of
+    any script).  A full outer join on all four values, NULL equal to NULL, pairs equal
+    rows; per patient the result counts rows on each side and matched rows.  ``status`` is
+    ``same`` when every row matched, ``differs`` when both sides hold the patient but some
+    rows did not match, else ``feed_only`` or ``table_only``.
+    """
+    keys = ["subject_id", "gender", "age", "dod"]
+    feed = feed_patients.select(
+        ascii_digits(F.col("subject_id")).try_cast("long").alias("subject_id"), "gender",
+        F.col("age").cast("int").alias("age"), F.try_to_date(F.col("dod"), "yyyy-MM-dd").alias("dod"),
+    ).distinct().withColumn("_in_feed", F.lit(True))
+    table = patients.select(
+        "subject_id", normalize_text(F.col("gender"), upper=True).alias("gender"),
+        F.col("anchor_age").alias("age"), "dod",
+    ).distinct().withColumn("_in_table", F.lit(True))
+    cond = None
+    for k in keys:
+        c = feed[k].eqNullSafe(table[k])
+        cond = c if cond is None else cond & c
+    joined = feed.join(table, cond, "full_outer").select(
+        F.coalesce(feed["subject_id"], table["subject_id"]).alias("subject_id"),
+        F.coalesce(F.col("_in_feed"), F.lit(False)).alias("_f"),
+        F.coalesce(F.col("_in_table"), F.lit(False)).alias("_t"))
+    per = joined.groupBy("subject_id").agg(
+        F.count_if("_f").alias("feed_rows"), F.count_if("_t").alias("table_rows"),
+        F.count_if(F.col("_f") & F.col("_t")).alias("matched_rows"))
+    status = (F.when((F.col("feed_rows") == F.col("matched_rows"))
+                     & (F.col("table_rows") == F.col("matched_rows")), F.lit("same"))
+              .when((F.col("feed_rows") > 0) & (F.col("table_rows") > 0), F.lit("differs"))
+              .when(F.col("feed_rows") > 0, F.lit("feed_only"))
+              .otherwise(F.lit("table_only")))
+    return per.select("subject_id", "feed_rows", "table_rows", "matched_rows", status.alias("status"))
+
+
+def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The patient feed lines of ``folder`` validated and compared with its patients table."""
+    lines = read_table(spark, folder, "csv_lines")
+    return feed_reconciliation_frame(accepted(validate_feed(lines, PATIENTS), PATIENTS),
+                                     read_table(spark, folder, "patients"))

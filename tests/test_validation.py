@@ -184,3 +184,35 @@ def test_single_pass_ingest_equals_per_feed_ingest(spark, data_dir, scratch):
         assert alone.exceptAll(together[feed.name]).count() == 0
         dead = spark.read.text(os.path.join(scratch, "dead_letters", feed.name)).count()
         assert dead == ingest.validate_feed(lines, feed).where("error IS NOT NULL").count()
+
+
+def test_feed_reconciliation_against_python_sets(spark, data_dir):
+    import datetime as dt
+    import unicodedata
+    from tallyward.plans.quality import feed_reconciliation
+    folder = os.path.join(data_dir, "odd")
+    feed = set()
+    for r in pq.read_table(os.path.join(folder, "csv_lines.parquet")).to_pylist():
+        if r["line_no"] == 1 or source_of(r["file"]) != "patients":
+            continue
+        err, rec = check("patients", r["line"])
+        if err is None:
+            sid = int("".join(str(unicodedata.decimal(c)) for c in rec[0]))
+            try:
+                dod = dt.date.fromisoformat(rec[3]) if rec[3] and len(rec[3]) == 10 else None
+            except ValueError:
+                dod = None
+            feed.add((sid, rec[1], rec[2], dod))
+    table = {(r["subject_id"], r["gender"].strip().upper() if r["gender"] is not None else None,
+              r["anchor_age"], r["dod"])
+             for r in pq.read_table(os.path.join(folder, "patients.parquet")).to_pylist()}
+    expect = {}
+    for row in feed | table:
+        f, t = row in feed, row in table
+        e = expect.setdefault(row[0], [0, 0, 0])
+        e[0] += f
+        e[1] += t
+        e[2] += f and t
+    got = {r["subject_id"]: [r["feed_rows"], r["table_rows"], r["matched_rows"]]
+           for r in feed_reconciliation(spark, folder).collect()}
+    assert got == expect
