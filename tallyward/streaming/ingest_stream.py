@@ -1,16 +1,17 @@
 """Continuous validation of landing lines with Structured Streaming.
 
-The line table is read as an append-only file stream.  Every micro-batch is validated
-once, with the same rules as the batch job, and written to these outputs:
-
-* ``accepted/<feed>`` - accepted records of each feed;
-* ``dead_letters`` - ``source, file, line_no, error, record`` of rejected lines;
-* ``outcomes`` - ``source, file, line_no, error`` of every data line.
-
-Each output is written into a ``batch_id=<n>`` folder with overwrite, so re-running a
-micro-batch after a failure replaces what it wrote before; together with the stream's
-checkpoint (committed only after the batch succeeded) every line lands exactly once,
-however often the query is stopped and restarted.
+The line table is read as an append-only file stream.  Every micro-batch is validated once,
+with the same rules as the batch job, and written once to ``validated/batch_id=<n>``,
+partitioned by feed and outcome.  That one table serves as the outputs:
+
+* :func:`accepted_records` - accepted records of one feed (``source=<feed>/accepted=true``);
+* :func:`dead_letter_records` - ``source, file, line_no, error, record`` of rejected lines;
+* :func:`outcomes` - ``source, file, line_no, error`` of every data line.
+
+Each micro-batch overwrites its own ``batch_id=<n>`` folder, so re-running a batch after a
+failure replaces what it wrote before; together with the stream's checkpoint (committed
+only after the batch succeeded) every line lands exactly once, however often the query is
+stopped and restarted.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.plans.ingest import FEEDS, accepted, rejected, validate_all_records
+from tallyward.plans.ingest import OUTPUT_COLUMNS, validate_all_records
 from tallyward.session import work_dir
+from tallyward.sources.feeds import Feed
+from tallyward.sources.sinks import dead_letter_record
 from tallyward.sources.tables import read_table, stream_table
 
 OUTCOME_SCHEMA = "source string, file string, line_no bigint, error string"
@@ -29,19 +32,10 @@ OUTCOME_SCHEMA = "source string, file string, line_no bigint, error string"
 
 def _batch_writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        part = f"batch_id={batch_id}"
-        validated = validate_all_records(batch).persist()
-        try:
-            validated.select("source", "file", "line_no", "error").write.mode("overwrite").parquet(
-                posixpath.join(out_dir, "outcomes", part))
-            for feed in FEEDS:
-                mine = validated.where(F.col("source") == feed.name)
-                accepted(mine.where(F.col("accepted")), feed).write.mode("overwrite").parquet(
-                    posixpath.join(out_dir, "accepted", feed.name, part))
-                rejected(mine.where(~F.col("accepted")), feed).write.mode("overwrite").parquet(
-                    posixpath.join(out_dir, "dead_letters", feed.name, part))
-        finally:
-            validated.unpersist()
+        validated = validate_all_records(batch).withColumn(
+            "record", F.when(~F.col("accepted"), dead_letter_record()))
+        validated.write.mode("overwrite").partitionBy("source", "accepted").parquet(
+            posixpath.join(out_dir, "validated", f"batch_id={batch_id}"))
     return write
 
 
@@ -63,13 +57,37 @@ def run_ingest_stream(spark: SparkSession, folder: str, out_dir: str,
     return query
 
 
-def outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every line the stream has validated so far: ``source, file, line_no, error``."""
-    path = posixpath.join(out_dir, "outcomes")
+def _validated(spark: SparkSession, out_dir: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path).select("source", "file", "line_no", "error")
+        return spark.read.parquet(posixpath.join(out_dir, "validated"))
     except Exception:  # nothing written yet
+        return None
+
+
+def outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every line the stream has validated so far: ``source, file, line_no, error``."""
+    v = _validated(spark, out_dir)
+    if v is None:
         return spark.createDataFrame([], OUTCOME_SCHEMA)
+    return v.select("source", "file", "line_no", "error")
+
+
+def accepted_records(spark: SparkSession, out_dir: str, feed: Feed) -> DataFrame:
+    """Accepted records of one feed written so far (partition-pruned read)."""
+    v = _validated(spark, out_dir)
+    if v is None:
+        raise FileNotFoundError(f"no validated lines under {out_dir}")
+    return v.where((F.col("source") == feed.name) & F.col("accepted")).select(
+        "file", "line_no", *OUTPUT_COLUMNS[feed.name])
+
+
+def dead_letter_records(spark: SparkSession, out_dir: str, feed: Feed) -> DataFrame:
+    """Dead letters of one feed written so far: ``source, file, line_no, error, record``."""
+    v = _validated(spark, out_dir)
+    if v is None:
+        raise FileNotFoundError(f"no validated lines under {out_dir}")
+    return v.where((F.col("source") == feed.name) & ~F.col("accepted")).select(
+        "source", "file", "line_no", "error", "record")
 
 
 def streaming_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

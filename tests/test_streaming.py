@@ -5,7 +5,10 @@ import os
 from pyspark.sql import functions as F
 
 from tallyward.plans.ingest import validate_all
-from tallyward.streaming.ingest_stream import outcomes, run_ingest_stream
+from tallyward.sources.feeds import LOOKUP, PATIENTS
+from tallyward.streaming.ingest_stream import (
+    accepted_records, dead_letter_records, outcomes, run_ingest_stream,
+)
 from tallyward.streaming.lab_counts import current_counts, run_hourly_stream
 
 LINE_SCHEMA = "file string, line_no bigint, line string"
@@ -38,9 +41,10 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, scratch):
     assert got == sorted(map(tuple, batch.collect()), key=str)
     assert len(got) == 6
     assert {r[3] for r in got} == {None, "Invalid gender: Q", "Missing icd_code", "Invalid icd_version: 12"}
-    dead = spark.read.parquet(os.path.join(out, "dead_letters", "patients"))
-    assert dead.count() == 1
-    assert spark.read.parquet(os.path.join(out, "accepted", "lookup")).count() == 1
+    dead = dead_letter_records(spark, out, PATIENTS).collect()
+    assert [r["record"] for r in dead] == ["Error: Invalid gender: Q | Line: 2,Q,40,2100,g,"]
+    assert accepted_records(spark, out, LOOKUP).collect()[0]["long_title"] == "Title"
+    assert accepted_records(spark, out, PATIENTS).count() == 1
 
 
 def test_hourly_counts_count_redeliveries_once_and_late_results(spark, scratch):
