@@ -28,6 +28,9 @@ LINKS = [
 ]
 """Declared parent-child key links of the hospital tables: (parent, child, key columns)."""
 
+LINKAGE_SCHEMA = ("parent string, child string, key_columns string, child_rows bigint, "
+                  "null_key_rows bigint, matched_rows bigint, orphan_rows bigint, parent_keys bigint")
+
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
@@ -65,12 +68,21 @@ def column_info_frame(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def key_linkage_frame(tables: dict[str, DataFrame], links=LINKS) -> DataFrame:
+    """Counts for every declared link whose two tables are present; others are logged."""
     parts = []
     for parent, child, keys in links:
+        if parent not in tables or child not in tables:
+            log.warning("link %s -> %s skipped: table missing", parent, child)
+            continue
         counts = key_linkage(tables[parent], tables[child], keys)
         parts.append(counts.select(F.lit(parent).alias("parent"), F.lit(child).alias("child"),
                                    F.lit(",".join(keys)).alias("key_columns"), "child_rows",
                                    "null_key_rows", "matched_rows", "orphan_rows", "parent_keys"))
+    if not parts:
+        spark = next(iter(tables.values())).sparkSession if tables else None
+        if spark is None:
+            raise ValueError("no tables to link")
+        return spark.createDataFrame([], LINKAGE_SCHEMA)
     return _union(parts)
 
 

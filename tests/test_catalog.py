@@ -76,3 +76,12 @@ def test_scan_csv_types_and_missing_tokens(spark, scratch):
     rows = sorted(map(tuple, df.collect()), key=str)
     assert rows == sorted([(1, "054", "Sepsis, severe", 3, None), (2, None, 'He said "ok"', None, None),
                            (None, "007", None, None, None)], key=str)
+
+
+def test_key_linkage_skips_links_with_missing_tables(spark):
+    from tallyward.plans.catalog import key_linkage_frame
+    patients = spark.createDataFrame([(1,)], "subject_id bigint")
+    admissions = spark.createDataFrame([(10, 1), (11, 2)], "hadm_id bigint, subject_id bigint")
+    rows = key_linkage_frame({"patients": patients, "admissions": admissions}).collect()
+    assert [(r["parent"], r["child"], r["matched_rows"], r["orphan_rows"]) for r in rows] == \
+        [("patients", "admissions", 1, 1)]
