@@ -52,7 +52,7 @@ def decimal_class() -> str:
 
 
 @lru_cache(maxsize=None)
-def _decimal_translation() -> tuple[str, str]:
+def decimal_translation() -> tuple[str, str]:
     src, dst = [], []
     for c in range(0x110000):
         ch = chr(c)
@@ -89,7 +89,7 @@ def is_digits(c: Column) -> Column:
 
 def ascii_digits(c: Column) -> Column:
     """Map decimal digits of every script to ASCII ``0-9``; other characters are kept."""
-    src, dst = _decimal_translation()
+    src, dst = decimal_translation()
     return F.translate(c, src, dst)
 
 
@@ -186,7 +186,7 @@ def is_digits_sql(e: str) -> str:
 
 
 def ascii_digits_sql(e: str) -> str:
-    src, dst = _decimal_translation()
+    src, dst = decimal_translation()
     return f"translate({e}, '{src}', '{dst}')"
 
 

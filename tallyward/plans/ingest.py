@@ -39,6 +39,10 @@ from tallyward.functions.text import (
     digits_in_range_sql, int_literal_digits_sql, is_digits_sql, is_int_literal_sql, strip_sql, strip_ws,
 )
 from tallyward.operators.validation import SqlRule, first_failure_sql
+from tallyward.plans.sqltext import (
+    duck_digits_in_range, duck_field, duck_int_digits, duck_int_ok, duck_is_digits, duck_split_sql,
+)
+from tallyward.plans.sqltext import strip_sql as duck_strip
 from tallyward.session import work_dir
 from tallyward.sources.feeds import DIAGNOSES, FEEDS, LOOKUP, PATIENTS, Feed, data_lines, tag_feeds
 from tallyward.sources.sinks import dead_letter_record, write_dead_letters
@@ -337,3 +341,109 @@ def typed_patients_frame(lines: DataFrame) -> DataFrame:
 
 def typed_patients_scan(spark: SparkSession, folder: str) -> DataFrame:
     return typed_patients_frame(read_table(spark, folder, "csv_lines"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the line table registered as ``csv_lines``.
+
+
+def duck_validated_sql() -> str:
+    """DuckDB ``WITH`` clause ending in ``v``: every data line validated, with its record columns."""
+    f = duck_field
+    source = " ".join(f"WHEN starts_with(file, '{feed.prefix}') THEN '{feed.name}'" for feed in FEEDS)
+    age = duck_strip(f(3))
+    digits = duck_int_digits("age_s")
+    gender = f"upper({duck_strip(f(2))})"
+    return f"""
+    WITH l AS (SELECT file, line_no, line, CASE {source} END AS source FROM csv_lines WHERE line_no > 1),
+    s AS (SELECT *, {duck_split_sql('line')} AS fields FROM l WHERE source IS NOT NULL),
+    p AS (SELECT *, len(fields) AS n_fields, {gender} AS gender_s, {age} AS age_s FROM s),
+    q AS (SELECT *, {digits} AS age_digits FROM p),
+    v AS (SELECT source, file, line_no, line, n_fields,
+      CASE
+        WHEN source = 'patients' THEN CASE
+          WHEN n_fields < 6 THEN 'Expected 6 columns, got ' || n_fields
+          WHEN NOT {duck_is_digits(f(1))} THEN 'Invalid subject_id'
+          WHEN gender_s NOT IN ('M', 'F') THEN 'Invalid gender: ' || gender_s
+          WHEN NOT {duck_int_ok('age_s')} THEN 'invalid literal for int() with base 10: ' || chr(39) || {f(3)} || chr(39)
+          WHEN NOT {duck_digits_in_range('age_digits', 0, 120)} THEN 'Invalid age: ' || age_digits END
+        WHEN source = 'diagnoses' THEN CASE
+          WHEN n_fields < 5 THEN 'Expected 5 columns, got ' || n_fields
+          WHEN NOT {duck_is_digits(f(1))} THEN 'Invalid subject_id'
+          WHEN {f(4)} = '' THEN 'Missing icd_code'
+          WHEN {f(5)} NOT IN ('9', '10') THEN 'Invalid icd_version: ' || {f(5)} END
+        ELSE CASE
+          WHEN n_fields < 3 THEN 'Expected 3 columns, got ' || n_fields
+          WHEN {f(1)} = '' THEN 'Missing icd_code'
+          WHEN {f(2)} NOT IN ('9', '10') THEN 'Invalid icd_version: ' || {f(2)}
+          WHEN {f(3)} = '' THEN 'Missing long_title' END
+      END AS error,
+      CASE WHEN source IN ('patients', 'diagnoses') THEN {f(1)} END AS subject_id,
+      CASE WHEN source = 'patients' THEN gender_s END AS gender,
+      CASE WHEN source = 'patients' THEN TRY_CAST(age_digits AS INTEGER) END AS age,
+      CASE WHEN source = 'patients' THEN nullif({duck_strip(f(6))}, '') END AS dod,
+      CASE WHEN source = 'diagnoses' THEN {duck_strip(f(4))} WHEN source = 'lookup' THEN {duck_strip(f(1))} END
+        AS icd_code,
+      CASE WHEN source = 'diagnoses' THEN {f(5)} WHEN source = 'lookup' THEN {f(2)} END AS icd_version,
+      CASE WHEN source = 'lookup' THEN {duck_strip(f(3))} END AS long_title
+    FROM q)
+    """
+
+
+_DUCK_VALIDATED = duck_validated_sql()
+
+VALIDATION_SUMMARY_SQL = _DUCK_VALIDATED + """
+SELECT source, error, count(*) AS lines FROM v GROUP BY source, error
+"""
+
+DEAD_LETTERS_SQL = _DUCK_VALIDATED + """
+SELECT source, file, line_no, error, 'Error: ' || error || ' | Line: ' || line AS record
+FROM v WHERE error IS NOT NULL
+"""
+
+INGEST_PATIENTS_SQL = _DUCK_VALIDATED + """
+SELECT file, line_no, subject_id, gender, age, dod FROM v WHERE source = 'patients' AND error IS NULL
+"""
+
+INGEST_DIAGNOSES_SQL = _DUCK_VALIDATED + """
+SELECT file, line_no, subject_id, icd_code, icd_version FROM v WHERE source = 'diagnoses' AND error IS NULL
+"""
+
+INGEST_ICD_TITLES_SQL = _DUCK_VALIDATED + """
+SELECT file, line_no, icd_code, icd_version, long_title FROM v WHERE source = 'lookup' AND error IS NULL
+"""
+
+
+def _duck_csv_fields_sql() -> str:
+    return f"""
+    WITH s AS (SELECT file, line_no, {duck_split_sql('line')} AS fields FROM csv_lines WHERE line_no > 1)
+    SELECT file, line_no, CAST(len(fields) AS INTEGER) AS n_fields, fields FROM s
+    """
+
+
+CSV_FIELDS_SQL = _duck_csv_fields_sql()
+
+
+def _duck_typed_patients_sql() -> str:
+    tokens = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
+
+    def raw(i: int) -> str:
+        return f"CASE WHEN fields[{i}] IN ({tokens}) THEN NULL ELSE fields[{i}] END"
+
+    def number(i: int, dtype: str) -> str:
+        s = duck_strip(raw(i))
+        return f"CASE WHEN regexp_matches({s}, '^[+-]?[0-9]+$') THEN TRY_CAST({s} AS {dtype}) END"
+
+    dod = raw(6)
+    return f"""
+    WITH s AS (SELECT file, line_no, {duck_split_sql('line')} AS fields FROM csv_lines
+               WHERE line_no > 1 AND starts_with(file, '{PATIENTS.prefix}') AND line <> '')
+    SELECT file, line_no, {number(1, 'BIGINT')} AS subject_id, {raw(2)} AS gender,
+           {number(3, 'INTEGER')} AS anchor_age, {number(4, 'INTEGER')} AS anchor_year,
+           {raw(5)} AS anchor_year_group,
+           CASE WHEN regexp_matches({dod}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST({dod} AS DATE) END AS dod
+    FROM s
+    """
+
+
+TYPED_PATIENTS_SCAN_SQL = _duck_typed_patients_sql()

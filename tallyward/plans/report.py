@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tallyward.functions.text import pad_right, percent, round1, rounded_ratio
 from tallyward.operators.joins import combine_rows
 from tallyward.plans.diagnoses import titled_top_pairs, top_lines
-from tallyward.plans.ingest import accepted, ingest_all, validate_feed
+from tallyward.plans.ingest import accepted, duck_validated_sql, ingest_all, validate_feed
+from tallyward.plans.sqltext import round1_sql
 from tallyward.session import work_dir
 from tallyward.sources.feeds import DIAGNOSES, LOOKUP, PATIENTS
 from tallyward.sources.sinks import write_report
@@ -130,3 +131,28 @@ def profiling_report(spark: SparkSession, folder: str, out_dir: str | None = Non
     """The profiling job over the feed lines of ``folder``; outputs under ``out_dir``."""
     lines = read_table(spark, folder, "csv_lines")
     return profiling_report_job(spark, lines, out_dir or work_dir(spark, "profiling_report", folder))
+
+
+def _duck_report_metrics_sql() -> str:
+    r1 = round1_sql
+    return duck_validated_sql() + f""",
+    pt AS (SELECT * FROM v WHERE source = 'patients' AND error IS NULL),
+    dx AS (SELECT * FROM v WHERE source = 'diagnoses' AND error IS NULL),
+    pa AS (SELECT count(*) AS total_patients, count(*) FILTER (WHERE gender = 'F') AS female,
+                  count(*) FILTER (WHERE gender = 'M') AS male, min(age) AS min_age, max(age) AS max_age,
+                  coalesce({r1('CAST(sum(age) AS DOUBLE) / nullif(count(age), 0)')}, 0.0) AS avg_age,
+                  count(*) FILTER (WHERE dod IS NULL) AS alive, count(*) FILTER (WHERE dod IS NOT NULL) AS deceased
+           FROM pt),
+    da AS (SELECT count(*) AS total_diagnoses,
+                  (SELECT count(*) FROM (SELECT DISTINCT icd_code, icd_version FROM dx) u) AS unique_code_pairs,
+                  coalesce({r1('CAST(count(*) AS DOUBLE) / nullif(count(DISTINCT subject_id), 0)')}, 0.0)
+                    AS diagnoses_per_patient
+           FROM dx)
+    SELECT total_patients, total_diagnoses, unique_code_pairs, female, male, min_age, max_age, avg_age,
+           diagnoses_per_patient, alive, deceased,
+           coalesce({r1('100 * CAST(deceased AS DOUBLE) / nullif(alive + deceased, 0)')}, 0.0) AS mortality_pct
+    FROM pa, da
+    """
+
+
+REPORT_METRICS_SQL = _duck_report_metrics_sql()
