@@ -133,10 +133,11 @@ def profiling_report(spark: SparkSession, folder: str, out_dir: str | None = Non
     return profiling_report_job(spark, lines, out_dir or work_dir(spark, "profiling_report", folder))
 
 
-def _duck_report_metrics_sql() -> str:
+def _duck_report_metrics_body() -> str:
+    """DuckDB query over ``v`` (see :func:`duck_validated_sql`) giving the metrics row."""
     r1 = round1_sql
-    return duck_validated_sql() + f""",
-    pt AS (SELECT * FROM v WHERE source = 'patients' AND error IS NULL),
+    return f"""
+    WITH pt AS (SELECT * FROM v WHERE source = 'patients' AND error IS NULL),
     dx AS (SELECT * FROM v WHERE source = 'diagnoses' AND error IS NULL),
     pa AS (SELECT count(*) AS total_patients, count(*) FILTER (WHERE gender = 'F') AS female,
                   count(*) FILTER (WHERE gender = 'M') AS male, min(age) AS min_age, max(age) AS max_age,
@@ -155,4 +156,60 @@ def _duck_report_metrics_sql() -> str:
     """
 
 
+def _duck_report_metrics_sql() -> str:
+    return duck_validated_sql() + f", metrics AS ({_duck_report_metrics_body()}) SELECT * FROM metrics"
+
+
 REPORT_METRICS_SQL = _duck_report_metrics_sql()
+
+
+def _duck_report_lines_sql() -> str:
+    def pad(e: str, w: int, left: bool) -> str:
+        fn = "lpad" if left else "rpad"
+        return f"{fn}({e}, CAST(greatest({w}, length({e})) AS INTEGER), ' ')"
+
+    def num(value: str, empty: str) -> str:
+        return f"CASE WHEN {empty} THEN '0' ELSE CAST({value} AS VARCHAR) END"
+
+    top = duck_validated_sql() + f""",
+    dx AS (SELECT icd_code, icd_version FROM v WHERE source = 'diagnoses' AND error IS NULL),
+    lk AS (SELECT icd_code, icd_version, max(long_title) AS title FROM v
+           WHERE source = 'lookup' AND error IS NULL GROUP BY 1, 2),
+    c AS (SELECT icd_code, icd_version, count(*) AS freq FROM dx GROUP BY 1, 2),
+    t AS (SELECT *, row_number() OVER (ORDER BY freq DESC, icd_code DESC, icd_version DESC) AS rank
+          FROM c ORDER BY rank LIMIT 10),
+    tl AS (SELECT t.rank, '    ' || {pad('t.icd_code', 8, True)} || '  |  ICD-' || {pad('t.icd_version', 2, False)}
+                  || '  |  ' || {pad('CAST(t.freq AS VARCHAR)', 4, True)} || ' times  |  '
+                  || coalesce(lk.title, 'Unknown') AS line
+           FROM t LEFT JOIN lk ON t.icd_code = lk.icd_code AND t.icd_version = lk.icd_version),
+    m AS ({_duck_report_metrics_body()}),
+    head(k, line) AS (
+      SELECT 1, '{RULE}' UNION ALL SELECT 2, '{REPORT_TITLE}' UNION ALL SELECT 3, '{RULE}'
+      UNION ALL SELECT 4, '' UNION ALL SELECT 5, '1. DATASET OVERVIEW'
+      UNION ALL SELECT 6, '  Total patients                 : ' || total_patients FROM m
+      UNION ALL SELECT 7, '  Total diagnosis records        : ' || total_diagnoses FROM m
+      UNION ALL SELECT 8, '  Unique ICD code/version pairs  : ' || unique_code_pairs FROM m
+      UNION ALL SELECT 9, '' UNION ALL SELECT 10, '2. GENDER DISTRIBUTION'
+      UNION ALL SELECT 11, '  Female  : ' || female FROM m WHERE female > 0
+      UNION ALL SELECT 12, '  Male    : ' || male FROM m WHERE male > 0
+      UNION ALL SELECT 13, '' UNION ALL SELECT 14, '3. AGE DISTRIBUTION'
+      UNION ALL SELECT 15, '  Minimum age : ' || coalesce(CAST(min_age AS VARCHAR), 'inf') FROM m
+      UNION ALL SELECT 16, '  Maximum age : ' || coalesce(CAST(max_age AS VARCHAR), '-inf') FROM m
+      UNION ALL SELECT 17, '  Average age : ' || {num('avg_age', 'total_patients = 0')} FROM m
+      UNION ALL SELECT 18, '' UNION ALL SELECT 19, '4. TOP 10 DIAGNOSES'
+      UNION ALL SELECT 20, '{TOP_HEADER}' UNION ALL SELECT 21, '{TOP_RULE}'
+      UNION ALL SELECT 30 + rank, line FROM tl
+      UNION ALL SELECT 50, '' UNION ALL SELECT 51, '5. DIAGNOSES PER PATIENT'
+      UNION ALL SELECT 52, '  Average diagnoses per patient: '
+                           || {num('diagnoses_per_patient', 'total_diagnoses = 0')} FROM m
+      UNION ALL SELECT 53, '' UNION ALL SELECT 54, '6. MORTALITY INSIGHT'
+      UNION ALL SELECT 55, '  Alive    : ' || alive FROM m
+      UNION ALL SELECT 56, '  Deceased : ' || deceased FROM m
+      UNION ALL SELECT 57, '  Mortality rate: ' || {num('mortality_pct', 'total_patients = 0')} || '%' FROM m
+      UNION ALL SELECT 58, '' UNION ALL SELECT 59, '{RULE}')
+    SELECT CAST(row_number() OVER (ORDER BY k) AS INTEGER) AS line_no, line FROM head
+    """
+    return top
+
+
+PROFILING_REPORT_SQL = _duck_report_lines_sql()

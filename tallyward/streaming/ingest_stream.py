@@ -21,7 +21,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.plans.ingest import OUTPUT_COLUMNS, validate_all_records
+from tallyward.plans.ingest import OUTPUT_COLUMNS, duck_validated_sql, validate_all_records
 from tallyward.session import work_dir
 from tallyward.sources.feeds import Feed
 from tallyward.sources.sinks import dead_letter_record
@@ -95,3 +95,9 @@ def streaming_ingest(spark: SparkSession, folder: str, out_dir: str | None = Non
     out_dir = out_dir or work_dir(spark, "streaming_ingest", folder)
     run_ingest_stream(spark, folder, out_dir)
     return outcomes(spark, out_dir)
+
+
+STREAMING_INGEST_SQL = duck_validated_sql() + """
+SELECT source, file, line_no, error FROM v
+"""
+"""The stream's final table stated as one batch query over the whole line table."""

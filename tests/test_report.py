@@ -128,3 +128,10 @@ def test_metrics_and_top_lines_match_line_by_line_computation(spark, data_dir, s
         assert out[start + i].startswith(head)
         title = out[start + i][len(head):]
         assert title in titles.get((code, version), {"Unknown"})
+
+
+def test_report_lines_match_reference_sql(spark, data_dir, scratch):
+    from oracle import assert_same_rows, duck
+    from tallyward.plans.report import PROFILING_REPORT_SQL, profiling_report
+    folder = os.path.join(data_dir, "odd")
+    assert_same_rows(profiling_report(spark, folder, scratch), duck(folder), PROFILING_REPORT_SQL)
