@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import to_number
-from tallyward.operators.distributions import letter_values, pooled_sigma_outliers, sigma_stats
+from tallyward.operators.distributions import (
+    MAX_LETTER_DEPTH, letter_values, pooled_sigma_outliers, sigma_stats,
+)
 from tallyward.operators.joins import enrich, keep_top
 from tallyward.operators.quantiles import exact_quantiles, quantiles_from_counts, stored_value_counts
 from tallyward.sources.tables import read_table
@@ -267,3 +269,25 @@ SELECT itemid, count(*) AS results, count(minutes) AS timed, avg(minutes) AS mea
        count(*) FILTER (WHERE nostore) AS missing_storetime
 FROM t GROUP BY itemid
 """
+
+
+def _duck_letter_values_sql() -> str:
+    tails = [2.0 ** -(i + 1) for i in range(1, MAX_LETTER_DEPTH + 1)]
+    probs = [0.5] + tails + [1.0 - t for t in tails]
+    plist = "[" + ", ".join(repr(p) for p in probs) + "]"
+    return f"""
+    WITH r AS ({TOP_LAB_ROWS_SQL}),
+    q AS (SELECT label, count(*) AS n, quantile_cont(valuenum, {plist}) AS qs FROM r GROUP BY label),
+    k AS (SELECT *, greatest(CAST(floor(log2(n)) AS INTEGER) - 3, 1) AS depth FROM q),
+    lv AS (SELECT label, n, depth, qs, unnest(range(1, depth + 1)) AS level FROM k),
+    b AS (SELECT label, CAST(level AS INTEGER) AS level, n, qs[level + 1] AS lower,
+                 qs[level + 1 + {MAX_LETTER_DEPTH}] AS upper, qs[1] AS median, depth FROM lv),
+    deepest AS (SELECT label, lower AS lo, upper AS hi FROM b WHERE level = depth),
+    o AS (SELECT r.label, count(*) FILTER (WHERE r.valuenum < d.lo OR r.valuenum > d.hi) AS outliers
+          FROM r JOIN deepest d ON r.label = d.label GROUP BY r.label)
+    SELECT b.label, b.level, b.n, b.lower, b.upper, b.median, o.outliers
+    FROM b JOIN o ON b.label = o.label
+    """
+
+
+LAB_TOP_LETTER_VALUES_SQL = _duck_letter_values_sql()

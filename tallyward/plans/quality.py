@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.text import ascii_digits, normalize_text
+from tallyward.functions.text import ascii_digits, decimal_translation, normalize_text
 from tallyward.operators.aggregates import duplicate_count
 from tallyward.operators.joins import combine_rows, orphans
 from tallyward.operators.profiling import null_patterns
 from tallyward.operators.validation import domain_violations, range_violations
-from tallyward.plans.ingest import accepted, validate_feed
+from tallyward.plans.ingest import accepted, duck_validated_sql, validate_feed
+from tallyward.plans.sqltext import strip_sql as duck_strip
 from tallyward.sources.feeds import PATIENTS
 from tallyward.sources.tables import HOSPITAL_TABLES, read_table
 
@@ -179,8 +180,8 @@ def feed_reconciliation_frame(feed_patients: DataFrame, patients: DataFrame) ->
     """Compare accepted patient feed records with the patients table, patient by patient.
 
     Both sides are reduced to distinct ``(subject_id, gender, age, dod)`` rows, with the
-    table's gender normalized like the feed's and the feed's id read as a number (digits of
-    any script).  A full outer join on all four values, NULL equal to NULL, pairs equal
+    table's gender normalized like the feed's, the feed's id read as a number (digits of
+    any script) and its death date read when it is a valid ``YYYY-MM-DD``.  A full outer join on all four values, NULL equal to NULL, pairs equal
     rows; per patient the result counts rows on each side and matched rows.  ``status`` is
     ``same`` when every row matched, ``differs`` when both sides hold the patient but some
     rows did not match, else ``feed_only`` or ``table_only``.
@@ -188,7 +189,9 @@ def feed_reconciliation_frame(feed_patients: DataFrame, patients: DataFrame) ->
     keys = ["subject_id", "gender", "age", "dod"]
     feed = feed_patients.select(
         ascii_digits(F.col("subject_id")).try_cast("long").alias("subject_id"), "gender",
-        F.col("age").cast("int").alias("age"), F.try_to_date(F.col("dod"), "yyyy-MM-dd").alias("dod"),
+        F.col("age").cast("int").alias("age"),
+        F.when(F.col("dod").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+               F.try_to_date(F.col("dod"), "yyyy-MM-dd")).alias("dod"),
     ).distinct().withColumn("_in_feed", F.lit(True))
     table = patients.select(
         "subject_id", normalize_text(F.col("gender"), upper=True).alias("gender"),
@@ -218,3 +221,27 @@ def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "csv_lines")
     return feed_reconciliation_frame(accepted(validate_feed(lines, PATIENTS), PATIENTS),
                                      read_table(spark, folder, "patients"))
+
+
+def _duck_feed_reconciliation_sql() -> str:
+    src, dst = decimal_translation()
+    return duck_validated_sql() + f""",
+    f AS (SELECT DISTINCT TRY_CAST(translate(subject_id, '{src}', '{dst}') AS BIGINT) AS subject_id, gender, age,
+                 CASE WHEN regexp_matches(dod, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST(dod AS DATE) END AS dod
+          FROM v WHERE source = 'patients' AND error IS NULL),
+    t AS (SELECT DISTINCT subject_id, upper({duck_strip('gender')}) AS gender, anchor_age AS age, dod FROM patients),
+    j AS (SELECT coalesce(f.subject_id, t.subject_id) AS subject_id, f.x IS NOT NULL AS in_f, t.x IS NOT NULL AS in_t
+          FROM (SELECT *, 1 AS x FROM f) f FULL OUTER JOIN (SELECT *, 1 AS x FROM t) t
+            ON f.subject_id IS NOT DISTINCT FROM t.subject_id AND f.gender IS NOT DISTINCT FROM t.gender
+           AND f.age IS NOT DISTINCT FROM t.age AND f.dod IS NOT DISTINCT FROM t.dod),
+    per AS (SELECT subject_id, count(*) FILTER (WHERE in_f) AS feed_rows, count(*) FILTER (WHERE in_t) AS table_rows,
+                   count(*) FILTER (WHERE in_f AND in_t) AS matched_rows FROM j GROUP BY subject_id)
+    SELECT subject_id, feed_rows, table_rows, matched_rows,
+           CASE WHEN feed_rows = matched_rows AND table_rows = matched_rows THEN 'same'
+                WHEN feed_rows > 0 AND table_rows > 0 THEN 'differs'
+                WHEN feed_rows > 0 THEN 'feed_only' ELSE 'table_only' END AS status
+    FROM per
+    """
+
+
+FEED_RECONCILIATION_SQL = _duck_feed_reconciliation_sql()
