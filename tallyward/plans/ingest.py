@@ -50,6 +50,7 @@ from tallyward.sources.tables import read_table
 
 VERSIONS = ["9", "10"]
 """The accepted ICD revision labels."""
+_VERSIONS_SQL = ", ".join(f"'{v}'" for v in VERSIONS)
 
 
 def _expected(n_fields: int) -> str:
@@ -99,7 +100,7 @@ def diagnosis_rules() -> list[SqlRule]:
         SqlRule("n_fields >= 5", _expected(5)),
         SqlRule(is_digits_sql("_d_id"), "'Invalid subject_id'"),
         SqlRule("_d_code <> ''", "'Missing icd_code'"),
-        SqlRule("_d_version IN ('9', '10')", "concat('Invalid icd_version: ', _d_version)"),
+        SqlRule(f"_d_version IN ({_VERSIONS_SQL})", "concat('Invalid icd_version: ', _d_version)"),
     ]
 
 
@@ -107,7 +108,7 @@ def lookup_rules() -> list[SqlRule]:
     return [
         SqlRule("n_fields >= 3", _expected(3)),
         SqlRule("_l_code <> ''", "'Missing icd_code'"),
-        SqlRule("_l_version IN ('9', '10')", "concat('Invalid icd_version: ', _l_version)"),
+        SqlRule(f"_l_version IN ({_VERSIONS_SQL})", "concat('Invalid icd_version: ', _l_version)"),
         SqlRule("_l_title <> ''", "'Missing long_title'"),
     ]
 
