@@ -210,7 +210,7 @@ def ingest_all(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str,
     ``out_dir/dead_letters/<feed>`` (replaced on rerun, empty when none) and each feed's
     accepted records are returned with that feed's columns.
     """
-    validated = validate_all_records(lines)
+    validated = _keep_line_of_rejects(validate_all_records(lines))
     staged = posixpath.join(out_dir, "validated")
     validated.write.mode("overwrite").partitionBy("source", "accepted").parquet(staged)
     stored = spark.read.schema(validated.schema).parquet(staged)
@@ -227,6 +227,11 @@ def ingest_all(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str,
 # Jobs: validate, write the dead letters of a feed, return its accepted records.
 
 
+def _keep_line_of_rejects(validated: DataFrame) -> DataFrame:
+    """Stored validated lines keep the raw text only where a dead-letter record needs it."""
+    return validated.withColumn("line", F.when(~F.col("accepted"), F.col("line")))
+
+
 def ingest_feed(spark: SparkSession, lines: DataFrame, feed: Feed, out_dir: str) -> DataFrame:
     """Validate one feed, write its outcome once, and return the accepted records.
 
@@ -236,7 +241,7 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, feed: Feed, out_dir: str)
     dead letters go to ``out_dir/dead_letters/<feed>`` as text, replaced on every run,
     empty when nothing was rejected.
     """
-    validated = validate_feed(lines, feed).withColumn("accepted", F.col("error").isNull())
+    validated = _keep_line_of_rejects(validate_feed(lines, feed).withColumn("accepted", F.col("error").isNull()))
     staged = posixpath.join(out_dir, "validated", feed.name)
     validated.write.mode("overwrite").partitionBy("accepted").parquet(staged)
     stored = spark.read.schema(validated.schema).parquet(staged)

@@ -33,7 +33,7 @@ OUTCOME_SCHEMA = "source string, file string, line_no bigint, error string"
 def _batch_writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         validated = validate_all_records(batch).withColumn(
-            "record", F.when(~F.col("accepted"), dead_letter_record()))
+            "record", F.when(~F.col("accepted"), dead_letter_record())).drop("line")
         validated.write.mode("overwrite").partitionBy("source", "accepted").parquet(
             posixpath.join(out_dir, "validated", f"batch_id={batch_id}"))
     return write
