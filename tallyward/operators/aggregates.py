@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import rounded_ratio
-from tallyward.operators.quantiles import quantiles_from_counts, stored_value_counts
+from tallyward.operators.quantiles import quantiles_from_counts
 
 MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -72,24 +72,31 @@ def describe_long(df: DataFrame, keys: list[str], measure_col: str = "measure",
 
     ``df`` is long format: grouping ``keys`` (which include the measure name) and one
     value column.  Groups whose values are all missing keep a row with ``n = 0``.
+
+    One aggregate with two grouping sets reads the input once: per group it gives the
+    moments and range over the raw values, per (group, value) the value counts that the
+    exact quartiles need.  The result is small and is checkpointed before both uses.
     """
     v = F.col(value_col).cast("double")
-    clean = df.withColumn(value_col, F.when(~F.isnan(v), v))
-    basic = clean.groupBy(*keys).agg(
-        F.count(value_col).alias("n"),
-        F.avg(value_col).alias("mean"),
-        F.stddev_samp(value_col).alias("std"),
-        F.min(value_col).alias("min"),
-        F.max(value_col).alias("max"),
-    )
-    qs = quantiles_from_counts(stored_value_counts(clean, keys, value_col), keys,
-                               [0.25, 0.5, 0.75]).select(
+    clean = df.select(*keys, F.when(~F.isnan(v), v).alias("_dv"))
+    k = ", ".join("`" + c.replace("`", "``") + "`" for c in keys)
+    both = df.sparkSession.sql(f"""
+        SELECT {k}, _dv AS _qv, grouping_id() AS _gid, count(1) AS _qc, count(_dv) AS n,
+               avg(_dv) AS mean, stddev_samp(_dv) AS std, min(_dv) AS min, max(_dv) AS max
+        FROM {{clean}} GROUP BY GROUPING SETS (({k}, _dv), ({k}))""", clean=clean).checkpoint(eager=True)
+    basic = both.where(F.col("_gid") == 1).select(*keys, "n", "mean", "std", "min", "max")
+    counts = both.where((F.col("_gid") == 0) & F.col("_qv").isNotNull()).select(*keys, "_qv", "_qc")
+    qs = quantiles_from_counts(counts, keys, [0.25, 0.5, 0.75]).select(
         *keys,
         F.col("quantiles")[0].alias("q25"),
         F.col("quantiles")[1].alias("q50"),
         F.col("quantiles")[2].alias("q75"),
     )
-    return basic.join(qs, keys, "left").select(*keys, *STAT_COLUMNS)
+    cond = None
+    for c in keys:
+        e = basic[c].eqNullSafe(qs[c])
+        cond = e if cond is None else cond & e
+    return basic.join(qs, cond, "left").select(*[basic[c] for c in keys], *STAT_COLUMNS)
 
 
 def to_long(df: DataFrame, keys: list[str], measures: list[str],
