@@ -66,26 +66,35 @@ def month_counts(df: DataFrame, date_col: str, name: str = "n") -> DataFrame:
 STAT_COLUMNS = ["n", "mean", "std", "min", "q25", "q50", "q75", "max"]
 
 
-def describe_long(df: DataFrame, keys: list[str], measure_col: str = "measure",
-                  value_col: str = "value") -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max of ``value_col`` per group.
+def moments_and_counts(df: DataFrame, keys: list[str], value: str) -> tuple[DataFrame, DataFrame]:
+    """``(moments, counts)`` of ``value`` per group from one pass over ``df``.
 
-    ``df`` is long format: grouping ``keys`` (which include the measure name) and one
-    value column.  Groups whose values are all missing keep a row with ``n = 0``.
-
-    One aggregate with two grouping sets reads the input once: per group it gives the
-    moments and range over the raw values, per (group, value) the value counts that the
-    exact quartiles need.  The result is small and is checkpointed before both uses.
+    One aggregate with two grouping sets gives, per group, ``n, mean, std, min, max`` over
+    the raw values (NaN counts as missing) and, per (group, value), the value counts
+    ``_qv, _qc`` that exact quantiles and outlier counts use.  The combined result is
+    small and is checkpointed, so both outputs read it instead of the input.
     """
-    v = F.col(value_col).cast("double")
+    v = F.col(value).cast("double")
     clean = df.select(*keys, F.when(~F.isnan(v), v).alias("_dv"))
     k = ", ".join("`" + c.replace("`", "``") + "`" for c in keys)
     both = df.sparkSession.sql(f"""
         SELECT {k}, _dv AS _qv, grouping_id() AS _gid, count(1) AS _qc, count(_dv) AS n,
                avg(_dv) AS mean, stddev_samp(_dv) AS std, min(_dv) AS min, max(_dv) AS max
         FROM {{clean}} GROUP BY GROUPING SETS (({k}, _dv), ({k}))""", clean=clean).checkpoint(eager=True)
-    basic = both.where(F.col("_gid") == 1).select(*keys, "n", "mean", "std", "min", "max")
+    moments = both.where(F.col("_gid") == 1).select(*keys, "n", "mean", "std", "min", "max")
     counts = both.where((F.col("_gid") == 0) & F.col("_qv").isNotNull()).select(*keys, "_qv", "_qc")
+    return moments, counts
+
+
+def describe_long(df: DataFrame, keys: list[str], measure_col: str = "measure",
+                  value_col: str = "value") -> DataFrame:
+    """Count, mean, sample std, min, exact quartiles and max of ``value_col`` per group.
+
+    ``df`` is long format: grouping ``keys`` (which include the measure name) and one
+    value column.  Groups whose values are all missing keep a row with ``n = 0``.  The
+    input is read once (see :func:`moments_and_counts`).
+    """
+    basic, counts = moments_and_counts(df, keys, value_col)
     qs = quantiles_from_counts(counts, keys, [0.25, 0.5, 0.75]).select(
         *keys,
         F.col("quantiles")[0].alias("q25"),

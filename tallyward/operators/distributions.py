@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.operators.aggregates import moments_and_counts
 from tallyward.operators.quantiles import quantiles_from_counts, stored_value_counts, value_counts
 
 
@@ -157,28 +158,22 @@ def letter_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def sigma_stats(df: DataFrame, keys: list[str], value: str, k: float = 3.0,
-                counts: DataFrame | None = None) -> DataFrame:
+                prepared: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Per group: n, mean, sample std, min, max, the ``mean +- k*std`` fences and outliers.
 
     Values strictly beyond the fences are outliers; with a single value (no std) there
-    are none.  Groups without values give no row.  Outliers are counted over distinct
-    values joined to their group's fences (one row per group on the small side); pass
-    ``counts`` (from :func:`value_counts`) to reuse value counts computed already.
+    are none.  Groups without values give no row.  Moments and value counts come from one
+    pass (:func:`~tallyward.operators.aggregates.moments_and_counts`); pass ``prepared``
+    to reuse that result.  Outliers are counted over distinct values joined to their
+    group's fences (one row per group on the small side).
     """
-    v = F.col(value).cast("double")
-    base = df.select(*keys, F.when(~F.isnan(v), v).alias("_sv")).where(F.col("_sv").isNotNull())
-    stats = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("_sv").alias("mean"), F.stddev_samp("_sv").alias("std"),
-        F.min("_sv").alias("min"), F.max("_sv").alias("max"))
-    fences = stats.select("*", (F.col("mean") - F.lit(k) * F.col("std")).alias("lower"),
-                          (F.col("mean") + F.lit(k) * F.col("std")).alias("upper"))
-    if counts is not None:
-        vc = counts.select(*keys, F.col("_qv").alias("_sv"), F.col("_qc").alias("_c"))
-    else:
-        vc = base.groupBy(*keys, "_sv").agg(F.count(F.lit(1)).alias("_c"))
-    x = F.col("_sv")
-    counted = vc.join(fences.select(*keys, "lower", "upper"), keys).groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when((x < F.col("lower")) | (x > F.col("upper")), F.col("_c"))),
+    moments, counts = prepared if prepared is not None else moments_and_counts(df, keys, value)
+    fences = moments.where(F.col("n") > 0).select(
+        "*", (F.col("mean") - F.lit(k) * F.col("std")).alias("lower"),
+        (F.col("mean") + F.lit(k) * F.col("std")).alias("upper"))
+    x = F.col("_qv")
+    counted = counts.join(fences.select(*keys, "lower", "upper"), keys).groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when((x < F.col("lower")) | (x > F.col("upper")), F.col("_qc"))),
                    F.lit(0)).cast("long").alias("outliers"))
     return fences.join(counted, keys, "left").select(
         *keys, "n", "mean", "std", "min", "max", "lower", "upper",

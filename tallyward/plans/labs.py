@@ -17,7 +17,8 @@ from tallyward.operators.distributions import (
     MAX_LETTER_DEPTH, letter_values, pooled_sigma_outliers, sigma_stats,
 )
 from tallyward.operators.joins import enrich, keep_top
-from tallyward.operators.quantiles import exact_quantiles, quantiles_from_counts, stored_value_counts
+from tallyward.operators.aggregates import moments_and_counts
+from tallyward.operators.quantiles import exact_quantiles, quantiles_from_counts
 from tallyward.sources.tables import read_table
 
 POTASSIUM_PATTERN = "potassium"
@@ -80,12 +81,12 @@ def lab_numeric_values_frame(labs: DataFrame) -> DataFrame:
 def lab_item_stats_frame(labs: DataFrame) -> DataFrame:
     """Per test: n, mean, std, min, exact quartiles, max and three-sigma outliers.
 
-    Two passes over the results: one aggregate for count, mean, spread and range, and one
-    stored table of value counts that serves both the quartiles and the outlier count.
+    One pass over the results gives moments and value counts; the stored counts serve
+    both the quartiles and the outlier count.
     """
     numeric = _numeric(labs).select("itemid", "valuenum")
-    counts = stored_value_counts(numeric, ["itemid"], "valuenum")
-    sig = sigma_stats(numeric, ["itemid"], "valuenum", counts=counts)
+    moments, counts = moments_and_counts(numeric, ["itemid"], "valuenum")
+    sig = sigma_stats(numeric, ["itemid"], "valuenum", prepared=(moments, counts))
     qs = quantiles_from_counts(counts, ["itemid"], [0.25, 0.5, 0.75]).select(
         "itemid", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"),
         F.col("quantiles")[2].alias("q3"))
@@ -101,8 +102,8 @@ def lab_label_stats_frame(labs: DataFrame, items: DataFrame) -> DataFrame:
     """
     labelled = _numeric(labs).select("itemid", "valuenum").join(
         items.where(F.col("label").isNotNull()).select("itemid", "label"), "itemid")
-    counts = stored_value_counts(labelled, ["label"], "valuenum")
-    sig = sigma_stats(labelled, ["label"], "valuenum", counts=counts)
+    moments, counts = moments_and_counts(labelled, ["label"], "valuenum")
+    sig = sigma_stats(labelled, ["label"], "valuenum", prepared=(moments, counts))
     qs = quantiles_from_counts(counts, ["label"], [0.25, 0.5, 0.75]).select(
         "label", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"),
         F.col("quantiles")[2].alias("q3"))
