@@ -77,10 +77,12 @@ def moments_and_counts(df: DataFrame, keys: list[str], value: str) -> tuple[Data
     v = F.col(value).cast("double")
     clean = df.select(*keys, F.when(~F.isnan(v), v).alias("_dv"))
     k = ", ".join("`" + c.replace("`", "``") + "`" for c in keys)
+    lead = f"{k}, " if keys else ""
+    sets = f"({k}, _dv), ({k})" if keys else "(_dv), ()"
     both = df.sparkSession.sql(f"""
-        SELECT {k}, _dv AS _qv, grouping_id() AS _gid, count(1) AS _qc, count(_dv) AS n,
+        SELECT {lead}_dv AS _qv, grouping_id() AS _gid, count(1) AS _qc, count(_dv) AS n,
                avg(_dv) AS mean, stddev_samp(_dv) AS std, min(_dv) AS min, max(_dv) AS max
-        FROM {{clean}} GROUP BY GROUPING SETS (({k}, _dv), ({k}))""", clean=clean).checkpoint(eager=True)
+        FROM {{clean}} GROUP BY GROUPING SETS ({sets})""", clean=clean).checkpoint(eager=True)
     moments = both.where(F.col("_gid") == 1).select(*keys, "n", "mean", "std", "min", "max")
     counts = both.where((F.col("_gid") == 0) & F.col("_qv").isNotNull()).select(*keys, "_qv", "_qc")
     return moments, counts

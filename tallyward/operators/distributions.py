@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.aggregates import moments_and_counts
-from tallyward.operators.quantiles import quantiles_from_counts, stored_value_counts, value_counts
+from tallyward.operators.quantiles import quantiles_from_counts, stored_value_counts
 
 
 def _scalars(df: DataFrame) -> dict:
-    """The single row of a global aggregate as a dict."""
-    return df.first().asDict()
+    """The single row of a one-row result as a dict; an empty dict when it has no row."""
+    row = df.first()
+    return row.asDict() if row is not None else {}
 
 
 def histogram(df: DataFrame, col: str, bins: int = 15) -> DataFrame:
@@ -30,9 +31,9 @@ def histogram(df: DataFrame, col: str, bins: int = 15) -> DataFrame:
     No rows when there are no values.
     """
     spark = df.sparkSession
-    vc = value_counts(df, [], col)
-    bounds = _scalars(vc.agg(F.min("_qv").alias("lo"), F.max("_qv").alias("hi")))
-    if bounds["lo"] is None:
+    moments, vc = moments_and_counts(df, [], col)
+    bounds = _scalars(moments.select(F.col("min").alias("lo"), F.col("max").alias("hi")))
+    if bounds.get("lo") is None:
         return spark.createDataFrame([], "bin int, bin_start double, bin_end double, n long")
     lo, hi = float(bounds["lo"]), float(bounds["hi"])
     if lo == hi:
@@ -66,13 +67,9 @@ def density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     two values or zero variance.
     """
     spark = df.sparkSession
-    vc = value_counts(df, [], col)
-    v = F.col(col).cast("double")
-    s = _scalars(df.agg(
-        F.count(F.when(~F.isnan(v), v)).alias("n"), F.min(F.when(~F.isnan(v), v)).alias("lo"),
-        F.max(F.when(~F.isnan(v), v)).alias("hi"), F.stddev_samp(F.when(~F.isnan(v), v)).alias("std"),
-    ))
-    n, std = s["n"] or 0, s["std"]
+    moments, vc = moments_and_counts(df, [], col)
+    s = _scalars(moments.select("n", F.col("min").alias("lo"), F.col("max").alias("hi"), "std"))
+    n, std = s.get("n") or 0, s.get("std")
     if n < 2 or std is None or std == 0 or math.isnan(std):
         return spark.createDataFrame([], "point int, x double, density double")
     h = std * n ** (-1.0 / 5.0)
@@ -191,7 +188,7 @@ def pooled_sigma_outliers(df: DataFrame, value: str, k: float = 3.0) -> DataFram
     s = _scalars(clean.agg(F.count(F.lit(1)).alias("n"), F.avg("_sv").alias("mean"),
                            F.stddev_samp("_sv").alias("std")))
     schema = "n long, mean double, std double, lower double, upper double, outliers long"
-    if not s["n"]:
+    if not s.get("n"):
         return df.sparkSession.createDataFrame([], schema)
     std = s["std"]
     if std is None or math.isnan(std):

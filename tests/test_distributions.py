@@ -130,3 +130,10 @@ def test_month_counts_always_twelve(spark):
     rows = month_counts(df, "d").orderBy("month").collect()
     assert [r["n"] for r in rows] == [2] + [0] * 10 + [1]
     assert [r["month_name"] for r in rows][:3] == ["Jan", "Feb", "Mar"]
+
+
+def test_histogram_and_density_on_empty_input(spark):
+    empty = spark.createDataFrame([], "v int")
+    assert histogram(empty, "v").count() == 0
+    assert density(empty, "v").count() == 0
+    assert pooled_sigma_outliers(empty, "v").count() == 0
