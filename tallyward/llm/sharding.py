@@ -49,11 +49,11 @@ def fill_table(shards: list[str], size: int = TABLE_SIZE) -> list[int]:
 def lookup_table(spark: SparkSession, shards: list[str], size: int = TABLE_SIZE) -> DataFrame:
     """``slot, shard`` for every slot of :func:`fill_table`.
 
-    The table travels as one string of fixed-width shard numbers that Spark cuts up by slot.
+    The table travels as one binary value of fixed-width shard numbers that Spark cuts up by slot.
     """
     width = len(str(len(shards) - 1))
-    packed = F.lit("".join(str(s).zfill(width) for s in fill_table(shards, size)))
-    number = F.substring(packed, F.col("id") * width + 1, F.lit(width)).cast("int")
+    packed = F.lit("".join(str(s).zfill(width) for s in fill_table(shards, size)).encode("ascii"))
+    number = F.substring(packed, F.col("id") * width + 1, F.lit(width)).cast("string").cast("int")
     names = F.array(*[F.lit(s) for s in shards])
     return spark.range(size).select(F.col("id").alias("slot"), F.get(names, number).alias("shard"))
 
