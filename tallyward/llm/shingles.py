@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+"""Bytes that separate words: ASCII white space."""
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -31,12 +32,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of every word in order: runs free of ASCII white space, A-Z lower-cased."""
+def word_hashes(text: str, separators: np.ndarray = SPACE) -> np.ndarray:
+    """A 64-bit hash of every word in order: runs free of separator bytes, A-Z lower-cased."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
     if not len(data):
         return np.empty(0, dtype=np.uint64)
-    solid = np.append(np.insert(~_SPACE[data], 0, False), False)
+    solid = np.append(np.insert(~separators[data], 0, False), False)
     edges = np.flatnonzero(solid[1:] != solid[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
