@@ -5,8 +5,9 @@ along the circle once per coordinate, gives the whole signature.  Documents that
 the signature are candidates.  Each link is confirmed on the full shingle sets.
 
 Only groups are wanted, not all pairs in them.  Documents with equal sets are first reduced to one.  Each
-bucket then compares its members with one hub, which joins most of a group by as many comparisons
-as it has members.  Whatever is still apart within a bucket is compared pair by pair, so no link between groups is lost.
+bucket then compares its members with one hub, which joins most of a group by as many comparisons as it has
+members.  Whatever is still apart within a bucket is compared pair by pair, so no link between groups is lost.
+Before any full set moves, a few bits of every signature coordinate tell most unlike pairs apart where they meet.
 """
 
 from __future__ import annotations
@@ -16,20 +17,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.llm.components import components
-from tallyward.llm.frames import durable
+from tallyward.llm.frames import durable, only_keys
 from tallyward.llm.shingles import mix, shingle_hashes
 from tallyward.sources.tables import read_table
 
 BANDS, BAND_ROWS = 24, 3
 """A pair at similarity 0.8 shares no band with probability (1 - 0.8**3)**24, about 3e-8."""
+MARKED, MAX_APART = 64, 30
+"""Coordinates that travel along as 4 bits each.  A pair at similarity 0.8 differs in more than 30 of 64 with
+probability 7e-8."""
 BLOCK = 1 << 16
 """Shingles whose signatures are computed at a time."""
-MAX_HUB_ROUNDS = 6
-"""After so many rounds the pairwise step takes over, however much it has to compare."""
+TASK_LOAD, SET_COST = 1 << 20, 1000
+"""Shingles compared in one task; every set counts as 1000 more, which also bounds the number of pairs."""
+HUB_ROUNDS = 2
+"""Rounds of comparisons with hubs before what is still apart is compared pair by pair."""
 
 
 def circle(hashes: np.ndarray) -> np.ndarray:
@@ -63,17 +69,25 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def marks(signature: np.ndarray) -> np.ndarray:
+    """The low 4 bits of the first coordinates, 16 coordinates to a 64-bit number."""
+    low = (signature[:, :MARKED] & np.uint32(15)).astype(np.uint64).reshape(len(signature), -1, 16)
+    return np.bitwise_or.reduce(low << np.arange(0, 64, 4, dtype=np.uint64), axis=2).view(np.int64)
+
+
 def sketches(df: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """``id, n_shingles, set_key, bands`` per row; both keys are null without shingles."""
+    """``id, n_shingles, set_key, bands, marks`` per row; the last three are null without shingles."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, keys, bands = [], [], []
+            counts, keys, bands, low_bits = [], [], [], []
             waiting: list[np.ndarray] = []
 
             def finish() -> None:
                 if waiting:
                     starts = np.cumsum([0, *map(len, waiting[:-1])])
-                    bands.extend(band_keys(signatures(circle(np.concatenate(waiting)), starts, BANDS * BAND_ROWS)))
+                    signature = signatures(circle(np.concatenate(waiting)), starts, BANDS * BAND_ROWS)
+                    bands.extend(band_keys(signature))
+                    low_bits.extend(marks(signature))
                     waiting.clear()
 
             for value in batch.column(1):
@@ -85,14 +99,15 @@ def sketches(df: DataFrame, key: str, text: str, words: int) -> DataFrame:
                     if sum(map(len, waiting)) >= BLOCK:
                         finish()
             finish()
-            found = iter(bands)
+            found, bits = iter(bands), iter(low_bits)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array([next(found) if n else None for n in counts], pa.list_(pa.int64()))],
-                names=["id", "n_shingles", "set_key", "bands"])
+                 pa.array([next(found) if n else None for n in counts], pa.list_(pa.int64())),
+                 pa.array([next(bits) if n else None for n in counts], pa.list_(pa.int64()))],
+                names=["id", "n_shingles", "set_key", "bands", "marks"])
 
     return df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
-        sketch, "id long, n_shingles long, set_key binary, bands array<long>")
+        sketch, "id long, n_shingles long, set_key binary, bands array<long>, marks array<long>")
 
 
 def shingle_sets(df: DataFrame, key: str, text: str, words: int) -> DataFrame:
@@ -106,30 +121,56 @@ def shingle_sets(df: DataFrame, key: str, text: str, words: int) -> DataFrame:
         pack, "id long, grams binary")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``a, b`` pairs whose full sets overlap by ``percent`` of their union or more."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                one, two = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (left, right))
-                few, many = sorted((one, two), key=len)
-                at = np.minimum(np.searchsorted(many, few), len(many) - 1)
-                common = int(np.count_nonzero(many[at] == few))
-                keep.append(100 * common >= percent * (len(one) + len(two) - common))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    one = sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a"))
-    two = sets.select(F.col("id").alias("b"), F.col("grams").alias("grams_b"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(
+def apart(one: str, two: str) -> Column:
+    """In how many of their coordinates two signatures' marks differ."""
+    total = F.lit(0)
+    for word in range(MARKED // 16):
+        bits = F.col(one)[word].bitwiseXOR(F.col(two)[word])
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2)).bitwiseAND(F.lit(0x1111111111111111))
+        total = total + F.bit_count(bits)
+    return total
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``a, b`` of ``pairs`` whose full shingle sets overlap by ``percent`` of their union or more.
+
+    ``pairs`` has ``bucket, a, b, n``, with ``n`` about the size of both sets; ``texts`` has ``id, text``.  Pairs
+    of one bucket are compared together, so each set moves once for many pairs.  A bucket with
+    more sets than fit in a task is cut into parts, and every two parts meet in a task of their own.
+    """
+    def compare(wanted: pa.Table, sets: pa.Table) -> pa.Table:
+        packed = sets.column("grams").combine_chunks()
+        grams = {i: np.frombuffer(g.as_buffer(), dtype=np.uint64)
+                 for i, g in zip(sets.column("id").to_pylist(), packed, strict=True)}
+        keep = []
+        for a, b in zip(wanted.column("a").to_pylist(), wanted.column("b").to_pylist(), strict=True):
+            few, many = sorted((grams[a], grams[b]), key=len)
+            at = np.minimum(many.searchsorted(few), len(many) - 1)
+            common = int(np.count_nonzero(many[at] == few))
+            keep.append(100 * common >= percent * (len(few) + len(many) - common))
+        return wanted.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    both = F.explode(F.array("a", "b")).alias("id")
+    loads = pairs.select("bucket", both, "n").groupBy("bucket", "id").agg(F.max("n").alias("n")) \
+        .groupBy("bucket").agg(F.sum(F.col("n") + SET_COST).alias("load"))
+    tasks = loads.agg(F.sum("load")).first()[0] // TASK_LOAD + 1
+    parts = loads.select("bucket", F.pmod(F.xxhash64("bucket"), F.lit(tasks)).alias("task"),
+                         F.ceil(F.col("load") / TASK_LOAD).alias("parts"))
+    part_a, part_b = (F.pmod(F.xxhash64(side), F.col("parts")) for side in ("a", "b"))
+    placed = pairs.join(parts, "bucket").select(
+        "a", "b", "task", F.least(part_a, part_b).alias("low"), F.greatest(part_a, part_b).alias("high"))
+    place = ["task", "low", "high"]
+    needed = durable(placed.select(*place, both).distinct())
+    sets = shingle_sets(only_keys(texts, needed.select("id").distinct(), "id"), "id", "text", words)
+    return placed.groupBy(*place).cogroup(needed.join(sets, "id").groupBy(*place)).applyInArrow(
         compare, "a long, b long")
 
 
-def linked_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """``node, component`` of all documents with a link; ``members`` holds ``bucket, id, n_shingles``."""
+def linked_groups(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame | None:
+    """``node, component`` of all documents with a link; ``members`` holds ``bucket, id, n_shingles, marks``."""
     links, groups = None, None
-    sized = lambda a, b: (F.least(a, b) * 100 >= F.greatest(a, b) * percent)
-    for turn in range(MAX_HUB_ROUNDS + 1):
+    for turn in range(HUB_ROUNDS + 1):
         if groups is None:
             labelled = members.withColumn("label", F.col("id"))
         else:
@@ -137,29 +178,27 @@ def linked_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
                 .withColumn("label", F.coalesce("component", "id")).drop("component")
         parts = labelled.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
         # The largest group of a bucket stays on one side, so pairs within it are never formed.
-        split = durable(parts.groupBy("bucket").agg(
-            F.sum("n").alias("size"), F.sum(F.col("n") * F.col("n")).alias("inside"),
-            F.max(F.struct("n", "label")).alias("main")).where(F.col("size") * F.col("size") > F.col("inside"))
-            .select("bucket", "size", "inside", F.col("main.label").alias("main")))
-        row = split.agg(F.sum("size"), F.sum((F.col("size") * F.col("size") - F.col("inside")) / 2)).first()
-        if not row[0]:
-            break
-        open_members = labelled.join(split.select("bucket", "main"), "bucket")
-        last = turn == MAX_HUB_ROUNDS or (turn > 0 and row[1] <= 2 * row[0])
-        if last:
-            one = open_members.where(F.col("label") != F.col("main")).drop("main")
+        split = parts.groupBy("bucket").agg(
+            F.count(F.lit(1)).alias("labels"), F.max(F.struct("n", "label")).alias("main")) \
+            .where(F.col("labels") > 1).select("bucket", F.col("main.label").alias("main"))
+        still_apart = labelled.join(split, "bucket")
+        if turn == HUB_ROUNDS:
+            one = still_apart.where(F.col("label") != F.col("main")).drop("main")
         else:
-            order = F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "n_shingles", "label")
-            one = open_members.groupBy("bucket").agg(F.min(order).alias("hub")).select("bucket", "hub.*").drop("h")
-        other = open_members.select("bucket", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"),
-                                    F.col("label").alias("label_b"))
-        pairs = other.join(one, "bucket").where((F.col("label") != F.col("label_b")) & sized("n_shingles", "n_b")) \
-            .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
-        found = confirmed(pairs, sets, percent)
+            order = F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "n_shingles", "label", "marks")
+            one = still_apart.groupBy("bucket").agg(F.min(order).alias("hub")).select("bucket", "hub.*").drop("h")
+        other = still_apart.select("bucket", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"),
+                                   F.col("label").alias("label_b"), F.col("marks").alias("marks_b"))
+        alike = (F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent) \
+            & (apart("marks", "marks_b") <= MAX_APART)
+        pairs = durable(other.join(one, "bucket").where((F.col("label") != F.col("label_b")) & alike)
+                        .groupBy(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
+                        .agg(F.min("bucket").alias("bucket"), F.max("n_b").alias("n")))
+        if pairs.isEmpty():
+            continue
+        found = confirmed(pairs, texts, words, percent)
         links = durable(found if links is None else links.unionByName(found))
         groups = components(links)
-        if last:
-            break
     return groups
 
 
@@ -176,12 +215,11 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     sketch = durable(sketches(df, key, text, words))
     classes = durable(sketch.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min("id").alias("first_id")))
     distinct = sketch.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi")
-    spread = distinct.select("id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("bucket")
-    members = durable(spread.join(shared, "bucket"))
-    ids = members.select(F.col("id").alias(key)).distinct()
-    sets = durable(shingle_sets(df.select(key, text).join(ids, key, "left_semi"), key, text, words))
-    groups = linked_groups(members, sets, percent)
+    spread = distinct.select("id", "n_shingles", "marks", F.explode("bands").alias("bucket"))
+    shared = durable(spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("bucket"))
+    members = durable(only_keys(spread, shared, "bucket"))
+    texts = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    groups = linked_groups(members, texts, words, percent)
     result = sketch.select("id", "n_shingles", "set_key")
     if groups is None:
         named = classes.withColumn("component", F.col("first_id"))
