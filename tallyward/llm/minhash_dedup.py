@@ -7,7 +7,10 @@ the signature are candidates.  Each link is confirmed on the full shingle sets.
 Only groups are wanted, not all pairs in them.  Documents with equal sets are first reduced to one.  Each
 bucket then compares its members with one hub, which joins most of a group by as many comparisons as it has
 members.  Whatever is still apart within a bucket is compared pair by pair, so no link between groups is lost.
-Before any full set moves, a few bits of every signature coordinate tell most unlike pairs apart where they meet.
+
+Before any full set moves, two numbers tell most unlike pairs apart where they meet: a few bits of every signature
+coordinate, and how many of a document's shingles any other document has.  The latter bounds every overlap, and
+makes the best hub: the document with the fewest shingles of its own.
 """
 
 from __future__ import annotations
@@ -110,6 +113,23 @@ def sketches(df: DataFrame, key: str, text: str, words: int) -> DataFrame:
         sketch, "id long, n_shingles long, set_key binary, bands array<long>, marks array<long>")
 
 
+def shared_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """``id, common``: how many shingles of each text occur in another text too; texts without any are left out.
+
+    Shingles are compared by 32 bits of their hash, so ``common`` may be too high but never too low.
+    """
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, text in zip(*batch.columns, strict=True):
+                grams = shingle_hashes(text.as_py(), words).astype(np.uint32).view(np.int32)
+                yield pa.RecordBatch.from_pydict({"id": np.full(len(grams), own.as_py()), "gram": grams})
+
+    grams = texts.select("id", "text").mapInArrow(spread, "id long, gram int")
+    common = grams.groupBy("gram").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
+        .where(F.col("first") != F.col("last")).select("gram")
+    return grams.join(common, "gram", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("common"))
+
+
 def shingle_sets(df: DataFrame, key: str, text: str, words: int) -> DataFrame:
     """``id, grams``: the full shingle set of each row as packed sorted hashes."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +188,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 
 
 def linked_groups(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame | None:
-    """``node, component`` of all documents with a link; ``members`` holds ``bucket, id, n_shingles, marks``."""
+    """``node, component`` of all documents with a link; ``members`` holds ``bucket, id, n_shingles, common, marks``."""
     links, groups = None, None
     for turn in range(HUB_ROUNDS + 1):
         if groups is None:
@@ -185,11 +205,15 @@ def linked_groups(members: DataFrame, texts: DataFrame, words: int, percent: int
         if turn == HUB_ROUNDS:
             one = still_apart.where(F.col("label") != F.col("main")).drop("main")
         else:
-            order = F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "n_shingles", "label", "marks")
-            one = still_apart.groupBy("bucket").agg(F.min(order).alias("hub")).select("bucket", "hub.*").drop("h")
+            order = F.struct((-F.col("common") / F.col("n_shingles")).alias("own"),
+                             F.xxhash64("id", F.lit(turn)).alias("h"), "id", "n_shingles", "common", "label", "marks")
+            one = still_apart.groupBy("bucket").agg(F.min(order).alias("hub")) \
+                .select("bucket", "hub.*").drop("own", "h")
         other = still_apart.select("bucket", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"),
-                                   F.col("label").alias("label_b"), F.col("marks").alias("marks_b"))
-        alike = (F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent) \
+                                   F.col("common").alias("common_b"), F.col("label").alias("label_b"),
+                                   F.col("marks").alias("marks_b"))
+        overlap = F.least("common", "common_b")
+        alike = (overlap * 100 >= (F.col("n_shingles") + F.col("n_b") - overlap) * percent) \
             & (apart("marks", "marks_b") <= MAX_APART)
         pairs = durable(other.join(one, "bucket").where((F.col("label") != F.col("label_b")) & alike)
                         .groupBy(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
@@ -219,6 +243,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     shared = durable(spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("bucket"))
     members = durable(only_keys(spread, shared, "bucket"))
     texts = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    common = shared_shingles(only_keys(texts, members.select("id").distinct(), "id"), words)
+    members = durable(members.join(common, "id").where(F.col("common") * 100 >= F.col("n_shingles") * percent))
     groups = linked_groups(members, texts, words, percent)
     result = sketch.select("id", "n_shingles", "set_key")
     if groups is None:
