@@ -176,7 +176,7 @@ def _search_block(groups: dict[int, ItemGroup], known: np.ndarray, docs: list[tu
 
 def _confirm(group: ItemGroup, length: int, candidates: list[tuple[int, int]], words: np.ndarray, docs: list,
              ends: np.ndarray) -> list[tuple]:
-    """Exact alignments, one for each stretch of candidate windows of an item that overlap."""
+    """Exact alignments, one for each stretch of candidate windows of an item; the best of those that overlap."""
     stretches: list[list[int]] = []
     for owner, start in candidates:
         doc = int(np.searchsorted(ends, start, side="right"))
@@ -194,7 +194,11 @@ def _confirm(group: ItemGroup, length: int, candidates: list[tuple[int, int]], w
         cost, end = best_end(item, part)
         if cost <= edits:
             _, back = best_end(item[::-1], part[:end][::-1])
-            found.append((row, group.ids[owner], low + end - back, back, cost))
+            passage = (row, group.ids[owner], low + end - back, back, cost)
+            if found and found[-1][:2] == passage[:2] and passage[2] < found[-1][2] + found[-1][3]:
+                found[-1] = min(found[-1], passage, key=lambda p: p[4])
+            else:
+                found.append(passage)
     return found
 
 

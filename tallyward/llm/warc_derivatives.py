@@ -37,7 +37,7 @@ CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.IGNORECASE)
 
 def plain_text(page: str) -> str:
     """Visible text of an HTML page, one line per block, entities resolved, spaces collapsed."""
-    text = html.unescape(TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page).replace("\n", " "))))
+    text = html.unescape(TAG.sub("", BREAK.sub("\n", HIDDEN.sub("", page).replace("\n", " "))))
     return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
 
 
