@@ -82,9 +82,10 @@ def is_digits(c: Column) -> Column:
     """True when the text is non-empty and every character is a digit (``str.isdigit``).
 
     NULL input gives false, never NULL, so rules built on it cannot let a row through
-    by evaluating to NULL.
+    by evaluating to NULL.  ``\\\\z`` is the very end of the text; ``$`` would let a final
+    line break pass.
     """
-    return F.coalesce(c.rlike(f"^{digit_class()}+$"), F.lit(False))
+    return F.coalesce(c.rlike(f"^{digit_class()}+\\z"), F.lit(False))
 
 
 def ascii_digits(c: Column) -> Column:
@@ -182,7 +183,7 @@ def strip_sql(e: str) -> str:
 
 
 def is_digits_sql(e: str) -> str:
-    return f"coalesce({e} RLIKE r'^{digit_class()}+$', false)"
+    return f"coalesce({e} RLIKE r'^{digit_class()}+\\z', false)"
 
 
 def ascii_digits_sql(e: str) -> str:

@@ -118,8 +118,14 @@ def to_long(df: DataFrame, keys: list[str], measures: list[str],
 
 
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
-    """``df[cols].describe()``: one row per column with :data:`STAT_COLUMNS`."""
-    return describe_long(to_long(df, [], cols), ["measure"])
+    """``df[cols].describe()``: one row per column with :data:`STAT_COLUMNS`.
+
+    Without any rows every column still has its row, with ``n = 0``.
+    """
+    found = describe_long(to_long(df, [], cols), ["measure"])
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "measure string")
+    return names.join(found, "measure", "left").select(
+        "measure", F.coalesce("n", F.lit(0)).alias("n"), *STAT_COLUMNS[1:])
 
 
 def describe_by(df: DataFrame, by: str, col: str) -> DataFrame:

@@ -212,8 +212,11 @@ def correlation_groups(df: DataFrame, x: str, y: str, groups: dict[str, Column])
     for i, cond in enumerate(groups.values()):
         sel = both & F.coalesce(cond, F.lit(False))
         aggs.append(F.count_if(sel).alias(f"_n{i}"))
-        aggs.append(F.corr(F.when(sel, F.col(x).cast("double")),
-                           F.when(sel, F.col(y).cast("double"))).alias(f"_r{i}"))
+        one_x, one_y = (F.when(sel, F.col(c).cast("double")) for c in (x, y))
+        varies = (F.min(one_x) < F.max(one_x)) & (F.min(one_y) < F.max(one_y))
+        # Spark's corr divides by the deviations, and fails on zero in ANSI mode.
+        spread = F.try_divide(F.covar_pop(one_x, one_y), F.stddev_pop(one_x) * F.stddev_pop(one_y))
+        aggs.append(F.when(varies, spread).alias(f"_r{i}"))
     one = df.agg(*aggs)
     entries = F.array(*[
         F.struct(F.lit(name).alias("group_name"), F.col(f"_n{i}").cast("long").alias("n"),

@@ -20,7 +20,7 @@ from tallyward.plans.diagnoses import titled_top_pairs, top_lines
 from tallyward.plans.ingest import accepted, duck_validated_sql, ingest_all, validate_feed
 from tallyward.plans.sqltext import round1_sql
 from tallyward.session import work_dir
-from tallyward.sources.feeds import DIAGNOSES, LOOKUP, PATIENTS
+from tallyward.sources.feeds import DIAGNOSES, LOOKUP, PATIENTS, scan_lines
 from tallyward.sources.sinks import write_report
 from tallyward.sources.tables import read_table
 
@@ -133,6 +133,12 @@ def profiling_report(spark: SparkSession, folder: str, out_dir: str | None = Non
     return profiling_report_job(spark, lines, out_dir or work_dir(spark, "profiling_report", folder))
 
 
+def profile_csv_files(spark: SparkSession, patients: str, diagnoses: str, titles: str, out_dir: str) -> DataFrame:
+    """The profiling job over the CSV files themselves; each path is a file, a folder or a pattern."""
+    lines = scan_lines(spark, {PATIENTS: patients, DIAGNOSES: diagnoses, LOOKUP: titles})
+    return profiling_report_job(spark, lines, out_dir)
+
+
 def _duck_report_metrics_body() -> str:
     """DuckDB query over ``v`` (see :func:`duck_validated_sql`) giving the metrics row."""
     r1 = round1_sql

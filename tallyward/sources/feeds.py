@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyward.session import work_root
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -36,16 +38,20 @@ def data_lines(lines: DataFrame, feed: Feed | None = None) -> DataFrame:
     """Data lines (headers dropped) of one feed, or of all files when ``feed`` is None.
 
     The prefix test is a ``startswith`` filter, which Parquet scans receive as a pushed
-    string filter.
+    string filter.  Lines that name their ``source`` are told apart by it instead.
     """
     out = lines.where(F.col("line_no") > 1)
-    if feed is not None:
+    if feed is not None and "source" in lines.columns:
+        out = out.where(F.col("source") == feed.name).drop("source")
+    elif feed is not None:
         out = out.where(F.col("file").startswith(feed.prefix))
     return out
 
 
 def tag_feeds(lines: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
     """Data lines of the given feeds with a ``source`` column naming each line's feed."""
+    if "source" in lines.columns:
+        return data_lines(lines).where(F.col("source").isin([feed.name for feed in feeds]))
     source = None
     for feed in feeds:
         cond = F.col("file").startswith(feed.prefix)
@@ -53,19 +59,28 @@ def tag_feeds(lines: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
     return data_lines(lines).withColumn("source", source).where(F.col("source").isNotNull())
 
 
-def scan_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """``file, line_no, line`` rows of landing files, header line of each file dropped.
+def scan_lines(spark: SparkSession, paths: dict[Feed, str]) -> DataFrame:
+    """``source, file, line_no, line`` of every line of landing files; ``paths`` names each feed's files.
 
-    The CSV reader with a separator and quote that never occur in text returns each line
-    whole, and drops exactly the first line of every file even when files are split
-    across tasks.  Text files carry no line index, so ``line_no`` is NULL here, and this
-    reader skips blank lines instead of reporting them; use the line table form when
-    exact line numbers are needed.
+    Headers and blank lines are included, and numbers start at 1 in every file, so the result
+    is used like a line table.  Large files are read by many tasks: lines are stored once with their
+    order within the part of the file a task read, and each part's first line number is added afterwards.
     """
-    df = (spark.read
-          .option("header", "true").option("sep", "\u0001").option("quote", "")
-          .option("escape", "").option("nullValue", None).option("emptyValue", "")
-          .schema("line string")
-          .csv(paths))
-    return df.select(F.input_file_name().alias("file"), F.lit(None).cast("long").alias("line_no"),
-                     F.coalesce(F.col("line"), F.lit("")).alias("line"))
+    found = None
+    for feed, path in paths.items():
+        # A trailing carriage return belongs to the line break.
+        part = spark.read.text(path, lineSep="\n").select(
+            F.lit(feed.name).alias("source"), F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"))
+        found = part if found is None else found.unionByName(part)
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(work_root(spark))
+    stored = found.checkpoint(eager=True)
+    blocks = stored.groupBy("source", "file", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("source", "file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("source", "file", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1
+                                                       - F.col("first")).alias("shift"))
+    return stored.join(starts, ["source", "file", "block"]).select(
+        "source", "file", (F.col("place") + F.col("shift")).alias("line_no"), "line")

@@ -7,11 +7,15 @@ import os
 import posixpath
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+MAX_FILE_AGE = "36500d"
+"""Streams take files that are up to a century older than the newest one."""
+
 HOSPITAL_TABLES = ["patients", "admissions", "diagnoses_icd", "d_icd_diagnoses",
                    "labevents", "d_labitems", "csv_lines"]
 """The hospital extract's tables: five clinical tables, two dictionaries, raw feed lines."""
@@ -26,6 +30,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when the path does not exist; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """An append-only file stream over one table of ``folder``.
@@ -33,9 +47,12 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema,
     A table stored as a directory streams its part files as they arrive.  A table stored
     as a single local file is streamed from its folder with a file-name filter, because
     the file source needs a directory to watch.
+
+    Files are read however old they are: by default the file source skips, without an
+    error, files a week older than the newest one, such as copies that keep their date.
     """
     path = table_path(folder, name)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     local = re.sub(r"^file:", "", path)

@@ -25,7 +25,7 @@ from tallyward.plans.ingest import OUTPUT_COLUMNS, duck_validated_sql, validate_
 from tallyward.session import work_dir
 from tallyward.sources.feeds import Feed
 from tallyward.sources.sinks import dead_letter_record
-from tallyward.sources.tables import read_table, stream_table
+from tallyward.sources.tables import read_if_written, read_table, stream_table
 
 OUTCOME_SCHEMA = "source string, file string, line_no bigint, error string"
 
@@ -58,10 +58,7 @@ def run_ingest_stream(spark: SparkSession, folder: str, out_dir: str,
 
 
 def _validated(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(posixpath.join(out_dir, "validated"))
-    except Exception:  # nothing written yet
-        return None
+    return read_if_written(spark, posixpath.join(out_dir, "validated"))
 
 
 def outcomes(spark: SparkSession, out_dir: str) -> DataFrame:

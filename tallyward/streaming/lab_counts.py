@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.session import work_dir
-from tallyward.sources.tables import read_table, stream_table
+from tallyward.sources.tables import read_if_written, read_table, stream_table
 
 RESULT_SCHEMA = "itemid bigint, window_start timestamp_ntz, results bigint, abnormal bigint"
 
@@ -59,23 +59,16 @@ def _latest(updates: DataFrame) -> DataFrame:
                          F.col("_v.results").alias("results"), F.col("_v.abnormal").alias("abnormal"))
 
 
-def _read_or_none(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing written there yet
-        return None
-
-
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest version of every (itemid, hour) window written so far.
 
     Reads the newest snapshot (see :func:`snapshot_counts`) and only the update batches
     written after it, so the read does not grow with the stream's whole history.
     """
-    updates = _read_or_none(spark, posixpath.join(out_dir, "updates"))
+    updates = read_if_written(spark, posixpath.join(out_dir, "updates"))
     if updates is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    snapshots = _read_or_none(spark, posixpath.join(out_dir, "snapshots"))
+    snapshots = read_if_written(spark, posixpath.join(out_dir, "snapshots"))
     if snapshots is None:
         return _latest(updates)
     upto = snapshots.agg(F.max("upto_batch")).first()[0]
@@ -92,7 +85,7 @@ def snapshot_counts(spark: SparkSession, out_dir: str) -> int | None:
     Run it now and then beside a long-running stream: later reads start from the snapshot.
     Snapshots are written under ``snapshots/upto_batch=<n>`` and earlier ones stay readable.
     """
-    updates = _read_or_none(spark, posixpath.join(out_dir, "updates"))
+    updates = read_if_written(spark, posixpath.join(out_dir, "updates"))
     if updates is None:
         return None
     upto = updates.agg(F.max("batch_id")).first()[0]

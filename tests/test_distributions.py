@@ -137,3 +137,14 @@ def test_histogram_and_density_on_empty_input(spark):
     assert histogram(empty, "v").count() == 0
     assert density(empty, "v").count() == 0
     assert pooled_sigma_outliers(empty, "v").count() == 0
+
+
+def test_constant_columns_and_empty_tables(spark):
+    from pyspark.sql import functions as F
+    from tallyward.operators.aggregates import describe
+    from tallyward.operators.distributions import correlation_groups
+    df = spark.createDataFrame([(50, 1), (50, 2), (50, 4)], "age int, visits int")
+    row = correlation_groups(df, "age", "visits", {"all": F.lit(True)}).first()
+    assert (row.n, row.pearson) == (3, None)
+    empty = describe(df.limit(0), ["age", "visits"]).collect()
+    assert sorted((r.measure, r.n, r["mean"]) for r in empty) == [("age", 0, None), ("visits", 0, None)]

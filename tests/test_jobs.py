@@ -1,19 +1,36 @@
 import os
 
 from tallyward.plans import jobs, patients
-from tallyward.sources.feeds import scan_lines
+from tallyward.plans.ingest import validate_all
+from tallyward.plans.report import profile_csv_files, profiling_report_job
+from tallyward.sources.feeds import DIAGNOSES, LOOKUP, PATIENTS, scan_lines
 
 
-def test_scan_lines_drops_each_files_header(spark, scratch):
-    folder = os.path.join(scratch, "landing")
-    os.makedirs(folder)
-    # Made-up landing files for the test.
-    for name, body in (("a.csv", "h1,h2\n1,F\n2,M\n"), ("b.csv", 'h1,h2\n3,"x, y"\n\n4,\n')):
-        with open(os.path.join(folder, name), "w") as fh:
-            fh.write(body)
-    rows = scan_lines(spark, folder).collect()
-    assert sorted(r["line"] for r in rows) == sorted(["1,F", "2,M", '3,"x, y"', "4,"])
-    assert all(r["file"].endswith((".csv")) for r in rows)
+def test_csv_files_give_the_same_as_their_line_table(spark, data_dir, scratch):
+    table = spark.read.parquet(os.path.join(data_dir, "odd", "csv_lines.parquet"))
+    texts = {PATIENTS: [], DIAGNOSES: [], LOOKUP: []}
+    for feed, lines in texts.items():
+        rows = table.where(table.file.startswith(feed.prefix) & (table.line_no > 1)).collect()
+        # Made-up file: a header, the sample's lines, blank ones and one with a carriage return.
+        lines += ["header", "", *(r.line for r in rows if "\n" not in r.line and "\r" not in r.line), "", "1,F\r"]
+        with open(os.path.join(scratch, f"{feed.name}.csv"), "w", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+    files = {feed: os.path.join(scratch, f"{feed.name}.csv") for feed in texts}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        read = scan_lines(spark, files)
+        got = {(r.source, r.line_no): r.line for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {(feed.name, i): line.removesuffix("\r")
+                   for feed, lines in texts.items() for i, line in enumerate(lines, 1)}
+    same = spark.createDataFrame([(feed.prefix, i, line.removesuffix("\r")) for feed, lines in texts.items()
+                                  for i, line in enumerate(lines, 1)], "file string, line_no long, line string")
+    errors = [sorted(map(str, validate_all(x).select("source", "line_no", "error").collect())) for x in (read, same)]
+    assert errors[0] == errors[1]
+    report = profile_csv_files(spark, *files.values(), os.path.join(scratch, "a")).collect()
+    assert report == profiling_report_job(spark, same, os.path.join(scratch, "b")).collect()
 
 
 def test_cohort_analysis_writes_every_section(spark, data_dir, scratch):

@@ -1,7 +1,9 @@
 """Streams fed with several landing files, stopped and restarted between arrivals."""
 
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyward.plans.ingest import validate_all
@@ -96,3 +98,25 @@ def test_snapshot_then_more_batches_gives_same_counts(spark, scratch):
     got = {(r["itemid"], str(r["window_start"])): (r["results"], r["abnormal"])
            for r in current_counts(spark, out).collect()}
     assert got == {(7, "2150-01-01 10:00:00"): (3, 1), (9, "2150-01-02 00:00:00"): (1, 1)}
+
+
+def test_streams_read_files_with_old_dates(spark, scratch):
+    land, out = os.path.join(scratch, "land"), os.path.join(scratch, "out")
+    _land(spark, land, "csv_lines", 0, [("hosp/patients/a.csv", 2, "1,F,40,2100,g,")], LINE_SCHEMA)
+    run_ingest_stream(spark, land, out)
+    folder = os.path.join(land, "csv_lines.parquet")
+    known = set(os.listdir(folder))
+    _land(spark, land, "csv_lines", 1, [("hosp/patients/a.csv", 3, "2,F,40,2100,g,")], LINE_SCHEMA)
+    for name in set(os.listdir(folder)) - known:
+        os.utime(os.path.join(folder, name), (time.time() - 30 * 86400,) * 2)
+    run_ingest_stream(spark, land, out)
+    assert sorted(r.line_no for r in outcomes(spark, out).collect()) == [2, 3]
+
+
+def test_damaged_stream_output_is_an_error(spark, scratch):
+    assert outcomes(spark, scratch).count() == 0
+    os.makedirs(os.path.join(scratch, "validated", "batch_id=0"))
+    with open(os.path.join(scratch, "validated", "batch_id=0", "part-0.parquet"), "w") as fh:
+        fh.write("not a table")  # deliberately damaged for the test
+    with pytest.raises(Exception):
+        outcomes(spark, scratch).count()

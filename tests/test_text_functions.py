@@ -77,3 +77,10 @@ def test_padding_never_truncates(spark):
                                 pad_left(F.lit("1234567890"), 8).alias("c")).first()
     assert (row["a"], row["b"], row["c"]) == ("    4019", "9 ", "1234567890")
     assert not math.isnan(0.0)
+
+
+def test_digits_reject_a_final_line_break(spark):
+    from tallyward.functions.text import is_digits, is_digits_sql
+    df = spark.createDataFrame([("123",), ("123\r",), ("123\n",), ("123\u0085",), ("123\u2028",)], "t string")
+    for rule in (df.select(is_digits(df.t)), df.selectExpr(is_digits_sql("t"))):
+        assert [r[0] for r in rule.collect()] == [True, False, False, False, False]
