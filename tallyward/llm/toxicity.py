@@ -157,7 +157,9 @@ def fit_toxicity(df: DataFrame, key: str, text: str, label: str, per_label: int
     base = counts.get(1, 0) / max(1, total)
     if len(counts) < 2:
         return ToxicityModel({}, None, None, base)
-    rows = labelled_sample(known, "_key", "toxic", per_label)
+    # Picked by keys alone, so that texts outside the sample are not moved to meet their labels.
+    picked = durable(labelled_sample(known.select("_key", "toxic"), "_key", "toxic", per_label).select("_key"))
+    rows = known.join(F.broadcast(picked), "_key", "left_semi")
     lexicon = learn_lexicon(rows)
     weight = F.when(F.col("toxic") == 1, counts[1] / min(counts[1], per_label)) \
         .otherwise(counts[0] / min(counts[0], per_label))
