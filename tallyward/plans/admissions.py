@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.operators.quantiles import exact_quantiles
+from tallyward.operators.quantiles import quantiles_from_counts, stored_value_counts
 from tallyward.sources.tables import read_table
 
 
@@ -27,7 +27,8 @@ def admissions_profile_frame(admissions: DataFrame) -> DataFrame:
         F.avg("los_hours").alias("mean_los_hours"),
         F.count_if(F.col("los_hours") < 0).alias("negative_stays"),
     ).withColumn("mortality_pct", F.lit(100.0) * F.col("deaths").cast("double") / F.col("stays").cast("double"))
-    qs = exact_quantiles(stays, ["admission_type"], "los_hours", [0.5, 0.9]).select(
+    qs = quantiles_from_counts(
+        stored_value_counts(stays, ["admission_type"], "los_hours"), ["admission_type"], [0.5, 0.9]).select(
         "admission_type", F.col("quantiles")[0].alias("median_los_hours"),
         F.col("quantiles")[1].alias("p90_los_hours"))
     return stats.join(qs, stats["admission_type"].eqNullSafe(qs["admission_type"]), "left").select(

@@ -30,6 +30,7 @@ code or title passes and is stored as the empty string.  Extra fields are ignore
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,17 +203,22 @@ def validate_all_records(lines: DataFrame) -> DataFrame:
     return checked.withColumn("accepted", F.col("error").isNull())
 
 
+def _run_folder(out_dir: str, *names: str) -> str:
+    """A new folder for the tables of one run, so results of earlier runs stay readable."""
+    return posixpath.join(out_dir, *names, f"run-{uuid.uuid4().hex}")
+
+
 def ingest_all(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Validate the three feeds in one pass; write dead letters; return accepted records by feed.
 
-    The validated lines are written once under ``out_dir/validated``, partitioned by feed
+    The validated lines are written once to a new folder under ``out_dir/validated``, partitioned by feed
     and outcome, and read back with partition pruning: each feed's dead letters go to
     ``out_dir/dead_letters/<feed>`` (replaced on rerun, empty when none) and each feed's
     accepted records are returned with that feed's columns.
     """
     validated = _keep_line_of_rejects(validate_all_records(lines))
-    staged = posixpath.join(out_dir, "validated")
-    validated.write.mode("overwrite").partitionBy("source", "accepted").parquet(staged)
+    staged = _run_folder(out_dir, "validated")
+    validated.write.partitionBy("source", "accepted").parquet(staged)
     stored = spark.read.schema(validated.schema).parquet(staged)
     out = {}
     for feed in FEEDS:
@@ -236,14 +242,14 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, feed: Feed, out_dir: str)
     """Validate one feed, write its outcome once, and return the accepted records.
 
     The validated lines are written as one Parquet table partitioned by outcome under
-    ``out_dir/validated/<feed>`` and read back, so the dead-letter output and the
+    a new folder of ``out_dir/validated/<feed>`` and read back, so the dead-letter output and the
     accepted records come from a single validation pass and the lineage is cut.  The
     dead letters go to ``out_dir/dead_letters/<feed>`` as text, replaced on every run,
     empty when nothing was rejected.
     """
     validated = _keep_line_of_rejects(validate_feed(lines, feed).withColumn("accepted", F.col("error").isNull()))
-    staged = posixpath.join(out_dir, "validated", feed.name)
-    validated.write.mode("overwrite").partitionBy("accepted").parquet(staged)
+    staged = _run_folder(out_dir, "validated", feed.name)
+    validated.write.partitionBy("accepted").parquet(staged)
     stored = spark.read.schema(validated.schema).parquet(staged)
     # Filtering on the partition column prunes whole folders instead of reading them.
     write_dead_letters(rejected(stored.where(~F.col("accepted")), feed),
@@ -287,8 +293,8 @@ def dead_letters(spark: SparkSession, folder: str, out_dir: str | None = None) -
     lines = read_table(spark, folder, "csv_lines")
     out_dir = out_dir or work_dir(spark, "dead_letters", folder)
     rejects = dead_letters_frame(lines)
-    staged = posixpath.join(out_dir, "rejected")
-    rejects.write.mode("overwrite").partitionBy("source").parquet(staged)
+    staged = _run_folder(out_dir, "rejected")
+    rejects.write.partitionBy("source").parquet(staged)
     stored = spark.read.schema(rejects.schema).parquet(staged)
     for feed in FEEDS:
         write_dead_letters(stored.where(F.col("source") == feed.name),

@@ -114,15 +114,16 @@ def report_lines(metrics: DataFrame, top: DataFrame) -> DataFrame:
 def profiling_report_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Run the whole job into ``out_dir`` and return the report lines.
 
-    Writes ``validated`` (every data line once, partitioned by feed and outcome),
+    Writes ``validated`` (every data line once, partitioned by feed and outcome, in a new folder per run),
     ``dead_letters/<feed>`` (one text output per feed, empty when none) and ``report``
-    (one ordered text file).  Every output is replaced on rerun.
+    (one ordered text file).  Dead letters and report are replaced on rerun.  The few dozen report lines are
+    stored once; the text file and the result both come from them.
     """
     feeds = ingest_all(spark, lines, out_dir)
     patients, dx = feeds[PATIENTS.name], feeds[DIAGNOSES.name]
     lookup = feeds[LOOKUP.name].select("icd_code", "icd_version", F.col("long_title").alias("title"))
     top = top_lines(titled_top_pairs(dx.select("icd_code", "icd_version"), lookup, 10))
-    out = report_lines(metrics_frame(patients, dx), top)
+    out = report_lines(metrics_frame(patients, dx), top).checkpoint(eager=True)
     write_report(out, posixpath.join(out_dir, "report"))
     return out
 

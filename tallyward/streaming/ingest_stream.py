@@ -1,14 +1,14 @@
 """Continuous validation of landing lines with Structured Streaming.
 
 The line table is read as an append-only file stream.  Every micro-batch is validated once,
-with the same rules as the batch job, and written once to ``validated/batch_id=<n>``,
-partitioned by feed and outcome.  That one table serves as the outputs:
+with the same rules as the batch job, and appended to these tables:
 
-* :func:`accepted_records` - accepted records of one feed (``source=<feed>/accepted=true``);
-* :func:`dead_letter_records` - ``source, file, line_no, error, record`` of rejected lines;
-* :func:`outcomes` - ``source, file, line_no, error`` of every data line.
+* ``accepted/<feed>`` - accepted records of one feed, see :func:`accepted_records`;
+* ``dead_letters/<feed>`` - ``source, file, line_no, error, record`` of its rejected lines, see
+  :func:`dead_letter_records`;
+* ``outcomes`` - ``source, file, line_no, error`` of every data line, see :func:`outcomes`.
 
-Each micro-batch overwrites its own ``batch_id=<n>`` folder, so re-running a batch after a
+Each micro-batch overwrites its own ``batch_id=<n>`` folder of every table, so re-running a batch after a
 failure replaces what it wrote before; together with the stream's checkpoint (committed
 only after the batch succeeded) every line lands exactly once, however often the query is
 stopped and restarted.
@@ -23,19 +23,36 @@ from pyspark.sql import functions as F
 
 from tallyward.plans.ingest import OUTPUT_COLUMNS, duck_validated_sql, validate_all_records
 from tallyward.session import work_dir
-from tallyward.sources.feeds import Feed
+from tallyward.sources.feeds import FEEDS, Feed
 from tallyward.sources.sinks import dead_letter_record
 from tallyward.sources.tables import read_if_written, read_table, stream_table
 
 OUTCOME_SCHEMA = "source string, file string, line_no bigint, error string"
 
 
+def _accepted(validated: DataFrame, feed: Feed) -> DataFrame:
+    return validated.where((F.col("source") == feed.name) & F.col("accepted")).select(
+        "file", "line_no", *OUTPUT_COLUMNS[feed.name])
+
+
+def _rejected(validated: DataFrame, feed: Feed) -> DataFrame:
+    return validated.where((F.col("source") == feed.name) & ~F.col("accepted")).select(
+        "source", "file", "line_no", "error", dead_letter_record().alias("record"))
+
+
 def _batch_writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        validated = validate_all_records(batch).withColumn(
-            "record", F.when(~F.col("accepted"), dead_letter_record())).drop("line")
-        validated.write.mode("overwrite").partitionBy("source", "accepted").parquet(
-            posixpath.join(out_dir, "validated", f"batch_id={batch_id}"))
+        def store(rows: DataFrame, *table: str) -> None:
+            rows.write.mode("overwrite").parquet(posixpath.join(out_dir, *table, f"batch_id={batch_id}"))
+
+        validated = validate_all_records(batch).persist()
+        try:
+            for feed in FEEDS:
+                store(_accepted(validated, feed), "accepted", feed.name)
+                store(_rejected(validated, feed), "dead_letters", feed.name)
+            store(validated.select("source", "file", "line_no", "error"), "outcomes")
+        finally:
+            validated.unpersist()
     return write
 
 
@@ -57,34 +74,22 @@ def run_ingest_stream(spark: SparkSession, folder: str, out_dir: str,
     return query
 
 
-def _validated(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    return read_if_written(spark, posixpath.join(out_dir, "validated"))
-
-
 def outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every line the stream has validated so far: ``source, file, line_no, error``."""
-    v = _validated(spark, out_dir)
-    if v is None:
+    lines = read_if_written(spark, posixpath.join(out_dir, "outcomes"))
+    if lines is None:
         return spark.createDataFrame([], OUTCOME_SCHEMA)
-    return v.select("source", "file", "line_no", "error")
+    return lines.drop("batch_id")
 
 
 def accepted_records(spark: SparkSession, out_dir: str, feed: Feed) -> DataFrame:
-    """Accepted records of one feed written so far (partition-pruned read)."""
-    v = _validated(spark, out_dir)
-    if v is None:
-        raise FileNotFoundError(f"no validated lines under {out_dir}")
-    return v.where((F.col("source") == feed.name) & F.col("accepted")).select(
-        "file", "line_no", *OUTPUT_COLUMNS[feed.name])
+    """Accepted records of one feed written so far."""
+    return spark.read.parquet(posixpath.join(out_dir, "accepted", feed.name)).drop("batch_id")
 
 
 def dead_letter_records(spark: SparkSession, out_dir: str, feed: Feed) -> DataFrame:
     """Dead letters of one feed written so far: ``source, file, line_no, error, record``."""
-    v = _validated(spark, out_dir)
-    if v is None:
-        raise FileNotFoundError(f"no validated lines under {out_dir}")
-    return v.where((F.col("source") == feed.name) & ~F.col("accepted")).select(
-        "source", "file", "line_no", "error", "record")
+    return spark.read.parquet(posixpath.join(out_dir, "dead_letters", feed.name)).drop("batch_id")
 
 
 def streaming_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

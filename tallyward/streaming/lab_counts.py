@@ -1,7 +1,8 @@
 """Hourly lab-result counts per test, maintained by a stateful stream.
 
 Results are de-duplicated by ``labevent_id`` in the stream's state (a re-delivered result
-counts once) and counted per (test, hour of draw time).  No watermark is set, on purpose:
+counts once) and counted per (test, hour of draw time).  A result is abnormal if any of its deliveries
+says so, so the counts do not depend on the order of arrival.  No watermark is set, on purpose:
 a result is counted whenever it arrives, however late, and its hour's count is updated.
 The state therefore holds every result id and every (test, hour) seen; for large volumes
 run it with the RocksDB state store provider, which keeps state on local disk and
@@ -27,10 +28,15 @@ RESULT_SCHEMA = "itemid bigint, window_start timestamp_ntz, results bigint, abno
 
 def hourly_counts(stream: DataFrame) -> DataFrame:
     """Streaming aggregate: distinct results and abnormal results per (itemid, hour)."""
-    unique = stream.select("labevent_id", "itemid", "charttime", "flag").dropDuplicates(["labevent_id"])
-    return (unique.groupBy("itemid", F.date_trunc("hour", F.col("charttime")).alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("results"),
-                 F.count_if(F.col("flag") == "abnormal").alias("abnormal")))
+    facts = F.when(F.col("flag") == "abnormal", F.array(F.lit("result"), F.lit("abnormal"))).otherwise(
+        F.array(F.lit("result")))
+    window = F.date_trunc("hour", F.col("charttime")).alias("window_start")
+    unique = stream.select("labevent_id", "itemid", window, F.explode(facts).alias("fact")).dropDuplicates(
+        ["labevent_id", "itemid", "window_start", "fact"])
+    known = F.col("labevent_id").isNotNull()
+    return unique.groupBy("itemid", "window_start").agg(
+        F.count_if(known & (F.col("fact") == "result")).alias("results"),
+        F.count_if(known & (F.col("fact") == "abnormal")).alias("abnormal"))
 
 
 def _batch_writer(out_dir: str):

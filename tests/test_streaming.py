@@ -2,6 +2,7 @@
 
 import os
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,8 +116,18 @@ def test_streams_read_files_with_old_dates(spark, scratch):
 
 def test_damaged_stream_output_is_an_error(spark, scratch):
     assert outcomes(spark, scratch).count() == 0
-    os.makedirs(os.path.join(scratch, "validated", "batch_id=0"))
-    with open(os.path.join(scratch, "validated", "batch_id=0", "part-0.parquet"), "w") as fh:
+    os.makedirs(os.path.join(scratch, "outcomes", "batch_id=0"))
+    with open(os.path.join(scratch, "outcomes", "batch_id=0", "part-0.parquet"), "w") as fh:
         fh.write("not a table")  # deliberately damaged for the test
     with pytest.raises(Exception):
         outcomes(spark, scratch).count()
+
+
+@pytest.mark.parametrize("flags", [(None, "abnormal"), ("abnormal", None)])
+def test_redelivery_with_another_flag_counts_alike_in_any_order(spark, scratch, flags):
+    land, out = os.path.join(scratch, "land"), os.path.join(scratch, "out")
+    for flag in flags:
+        _land(spark, land, "labevents", 0, [(1, 7, datetime(2150, 1, 1, 10, 5), flag)],
+              "labevent_id bigint, itemid bigint, charttime timestamp_ntz, flag string")
+        run_hourly_stream(spark, land, out)
+    assert [(r["results"], r["abnormal"]) for r in current_counts(spark, out).collect()] == [(1, 1)]
