@@ -18,7 +18,7 @@ from tallyward.operators.distributions import (
 )
 from tallyward.operators.joins import enrich, keep_top
 from tallyward.operators.aggregates import moments_and_counts
-from tallyward.operators.quantiles import exact_quantiles, quantiles_from_counts
+from tallyward.operators.quantiles import quantiles_from_counts, stored_value_counts
 from tallyward.sources.tables import read_table
 
 POTASSIUM_PATTERN = "potassium"
@@ -236,7 +236,7 @@ def lab_turnaround_frame(labs: DataFrame) -> DataFrame:
         F.count_if(F.col("minutes") < 0).alias("stored_before_drawn"),
         F.count_if(F.col("minutes") > 24 * 60).alias("stored_after_1_day"),
         F.count_if("_nostore").alias("missing_storetime"))
-    qs = exact_quantiles(timed, ["itemid"], "minutes", [0.5, 0.9]).select(
+    qs = quantiles_from_counts(stored_value_counts(timed, ["itemid"], "minutes"), ["itemid"], [0.5, 0.9]).select(
         "itemid", F.col("quantiles")[0].alias("median_minutes"), F.col("quantiles")[1].alias("p90_minutes"))
     return stats.join(qs, "itemid", "left").select(
         "itemid", "results", "timed", "mean_minutes", "median_minutes", "p90_minutes",
