@@ -6,12 +6,17 @@ into step, so few places of their walks differ.  Samples of a few places are has
 windows that share a sample with an item are candidates, and an exact alignment confirms them.
 
 Only windows that can match are embedded: a passage within the allowed edits keeps a known number of the
-item's three-word runs, so windows with fewer are passed over without loss.
+item's three-word runs, so windows with fewer are passed over without loss.  Items too short to keep a run
+through an edit are looked up as exact copies.
+
+In scripts that are written without spaces, every character counts as a word.
 """
 
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -26,7 +31,7 @@ from tallyward.sources.tables import read_table
 
 RUN = 3
 MIN_WORDS = 6
-"""Items with fewer words are common phrases and are not looked for."""
+"""Items with fewer words have no run to spare for an edit, so only exact copies of them count."""
 EDITS_PER_WORD = 0.2
 WALKS, SAMPLES, PLACES = 4, 12, 3
 """48 samples of three places: a window a fifth of whose words changed shares one with its item almost surely."""
@@ -37,7 +42,10 @@ OUTPUT = ["item_id", "first_word", "n_words", "edits"]
 
 
 class ItemGroup(NamedTuple):
-    """Items of one length: their ids and words, sorted run hashes, and sorted sample keys with their items."""
+    """Items of one length: their ids and words, sorted run hashes, and sorted sample keys with their items.
+
+    Items of fewer than :data:`MIN_WORDS` words have no run hashes, and one key each, the hash of all their words.
+    """
 
     ids: list
     words: np.ndarray
@@ -47,18 +55,29 @@ class ItemGroup(NamedTuple):
 
 
 SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+PUNCTUATION = re.compile("[" + "".join(chr(c) for c in range(0x80, 0x10000) if unicodedata.category(chr(c))[0] in "PZ")
+                         + "]+")
+"""Punctuation and spaces beyond ASCII."""
+UNSPACED = re.compile(
+    "[\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u1950-\u19FF\u1A20-\u1AAF\uA9E0-\uA9FF\uAA60-\uAADF"
+    "\u2E80-\u2FDF\u3005-\u3007\u3021-\u312F\u31A0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F"
+    "\U0001AFF0-\U0001B16F\U00020000-\U0003FFFF]+")
+"""Thai, Lao, Tibetan, Burmese, Khmer and Tai scripts, then Chinese characters, kana and bopomofo."""
 
 
 def plain_words(text: str | None) -> np.ndarray:
-    """Hashes of a text's words without case and ASCII punctuation."""
-    return word_hashes((text or "").lower(), SEPARATORS)
-
-
-def run_hashes(words: np.ndarray) -> np.ndarray:
-    """A hash of the three-word run that begins at every word but the last two."""
-    count = max(0, len(words) - RUN + 1)
-    rolled = np.full(count, RUN, dtype=np.uint64)
-    for k in range(RUN):
+    """Hashes of a text's words without case and punctuation; scripts without spaces give a word per character."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", PUNCTUATION.sub(" ", text))
+    return word_hashes(text, SEPARATORS)
+
+
+def run_hashes(words: np.ndarray, size: int = RUN) -> np.ndarray:
+    """A hash of the run of ``size`` words that begins at every word with enough words after it."""
+    count = max(0, len(words) - size + 1)
+    rolled = np.full(count, size, dtype=np.uint64)
+    for k in range(size):
         rolled = mix(rolled * np.uint64(3) + words[k:k + count])
     return rolled
 
@@ -97,15 +116,17 @@ def index_items(items: list[tuple]) -> dict[int, ItemGroup]:
     by_length = defaultdict(list)
     for item_id, text in items:
         words = plain_words(text)
-        if len(words) >= MIN_WORDS:
+        if len(words):
             by_length[len(words)].append((item_id, words))
     groups = {}
     for length, own in by_length.items():
         words = np.stack([w for _, w in own])
-        keys = sample_keys(words)
+        if length < MIN_WORDS:
+            runs, keys = np.empty(0, np.uint64), np.stack([run_hashes(w, length) for w in words])
+        else:
+            runs, keys = np.unique(np.concatenate([run_hashes(w) for w in words])), sample_keys(words)
         order = np.argsort(keys, axis=None, kind="stable")
-        groups[length] = ItemGroup([i for i, _ in own], words, np.unique(np.concatenate([run_hashes(w) for w in words])),
-                                   keys.ravel()[order], order // keys.shape[1])
+        groups[length] = ItemGroup([i for i, _ in own], words, runs, keys.ravel()[order], order // keys.shape[1])
     return groups
 
 
@@ -149,23 +170,26 @@ def find_passages(groups: dict[int, ItemGroup], texts: list[str | None]) -> list
 
 
 def _search_block(groups: dict[int, ItemGroup], known: np.ndarray, docs: list[tuple[int, np.ndarray]]) -> list[tuple]:
-    if not len(known):
+    if not groups:
         return []
     # Documents stand apart by one unknown word, so that runs across them match nothing.
     gap = np.zeros(1, dtype=np.uint64)
     words = np.concatenate([part for _, own in docs for part in (own, gap)])
     ends = np.cumsum([len(own) + 1 for _, own in docs])
     runs = run_hashes(words)
-    at = np.flatnonzero(known[np.minimum(np.searchsorted(known, runs), len(known) - 1)] == runs)
+    at = np.flatnonzero(_among(known, runs))
     found = []
     for length, group in groups.items():
-        hits = at[group.runs[np.minimum(np.searchsorted(group.runs, runs[at]), len(group.runs) - 1)] == runs[at]]
+        if length < MIN_WORDS:
+            found += _exact_copies(group, length, words, docs, ends)
+            continue
+        hits = at[_among(group.runs, runs[at])]
         starts = possible_starts(hits, length)
         if not len(starts):
             continue
         reach = np.minimum(starts[:, None] + np.arange(length), len(words) - 1)
         keys = sample_keys(words[reach])
-        shared = group.keys[np.minimum(np.searchsorted(group.keys, keys), len(group.keys) - 1)] == keys
+        shared = _among(group.keys, keys)
         candidates = set()
         for start, key in zip(starts[np.nonzero(shared)[0]], keys[shared], strict=True):
             own = slice(np.searchsorted(group.keys, key), np.searchsorted(group.keys, key, side="right"))
@@ -174,6 +198,30 @@ def _search_block(groups: dict[int, ItemGroup], known: np.ndarray, docs: list[tu
     return found
 
 
+def _among(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which of ``values`` are in the sorted ``known``."""
+    if not len(known):
+        return np.zeros(values.shape, dtype=bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _exact_copies(group: ItemGroup, length: int, words: np.ndarray, docs: list, ends: np.ndarray) -> list[tuple]:
+    """Copies of short items without an edit; of copies of one item that overlap, the first."""
+    runs = run_hashes(words, length)
+    starts = np.flatnonzero(_among(group.keys, runs))
+    lows, highs = (np.searchsorted(group.keys, runs[starts], side=side) for side in ("left", "right"))
+    places = np.searchsorted(ends, starts, side="right")
+    found, free = [], {}
+    for start, doc, low, high in zip(starts.tolist(), places.tolist(), lows.tolist(), highs.tolist(), strict=True):
+        if start < free.get(low, 0):
+            continue
+        free[low] = start + length
+        row, own = docs[doc]
+        first = start - (int(ends[doc]) - len(own) - 1)
+        found += [(row, group.ids[owner], first, length, 0) for owner in group.owners[low:high]]
+    return found
+
+
 def _confirm(group: ItemGroup, length: int, candidates: list[tuple[int, int]], words: np.ndarray, docs: list,
              ends: np.ndarray) -> list[tuple]:
     """Exact alignments, one for each stretch of candidate windows of an item; the best of those that overlap."""
@@ -206,7 +254,9 @@ def contaminated_passages(df: DataFrame, benchmark: DataFrame, key: str = "doc_i
                           item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """``key, item_id, first_word, n_words, edits`` for each benchmark passage in the texts of ``df``.
 
-    A passage may differ from its item by a fifth of the item's words.  Case and punctuation do not matter.
+    A passage may differ from its item by a fifth of the item's words; items of fewer than :data:`MIN_WORDS` words
+    are found as exact copies only, wherever their words occur, however common.  Case and punctuation do not matter,
+    and items without a word are found nowhere.  In scripts without spaces, each character is a word.
     Overlapping copies of one item count as one passage.  Null and empty texts hold none; repeated rows
     are reported each.  The benchmark is the query set: it is split into parts of bounded size, and each part is
     broadcast and searched for in all documents.

@@ -150,6 +150,25 @@ def test_passages_with_edits_are_found():
     assert decontamination.find_passages({}, ["a b c d e f g"]) == []
 
 
+def test_short_items_are_found_as_exact_copies():
+    groups = decontamination.index_items([(1, "Red car"), (2, "red, car!"), (3, "ha ha"), (4, "Paris"), (5, "?!")])
+    texts = ["a red car; a red truck", "ha ha ha ha ha", "red", "car. In PARIS", None]
+    assert sorted(decontamination.find_passages(groups, texts)) == [
+        (0, 1, 1, 2, 0), (0, 2, 1, 2, 0), (1, 3, 0, 2, 0), (1, 3, 2, 2, 0), (3, 4, 2, 1, 0)]
+
+
+@pytest.mark.parametrize("item, edited", [
+    ("中国的首都是哪一座城市？", "中国的首都是哪一个城市"), ("日本でいちばん高い山は何ですか。", "日本でいちばん高い川は何ですか"),
+    ("เมืองหลวงของประเทศไทยคือเมืองใด", "เมืองหลวงของประเทศไทยคือเมืองไหน")])
+def test_scripts_without_spaces_are_split_into_characters(item, edited):
+    groups = decontamination.index_items([(1, item)])
+    size = len(item.rstrip("？。"))
+    assert list(groups) == [size]
+    found = decontamination.find_passages(groups, [f"Question 7：“{item}” ok", f"x {edited}", "中日ไทย"])
+    assert found[0] == (0, 1, 2, size, 0)
+    assert [(row, item_id) for row, item_id, *_ in found[1:]] == [(1, 1)] and 0 < found[1][4] <= 4
+
+
 def test_features_count_lexicon_words_at_their_beginning():
     automaton = toxicity.finder({"idiot ": 3.0, "scum": 2.0})
     named = dict(zip(toxicity.FEATURES, toxicity.features("You IDIOT! scummy, discum. sc0m", automaton)))
