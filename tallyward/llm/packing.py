@@ -5,7 +5,8 @@ documents by bulk-synchronous best fit.  Each round sorts documents and gaps by
 cluster and sweeps them from the largest down: a document takes the smallest gap seen so far that no other took.
 Seen as brackets, gaps open and documents close, and a document's gap is the last one opened at its depth.  Depths
 are running counts, so the sweep needs no single reader: tasks count their own range, and the ranges' totals are
-added.  Then gaps shrink, new sequences open for what fits nowhere, and the next round starts.
+added.  Then what is left of each sequence becomes one gap again, new sequences open for what fits nowhere, and the
+next round starts.
 """
 
 from __future__ import annotations
@@ -99,7 +100,7 @@ def _depths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def sweep(entries: DataFrame) -> DataFrame:
     """One round over ``size, is_item, id, at`` rows, ``is_item`` being 0 for gaps and 1 for items.
 
-    Adds ``other_size, other_id, other_at`` of the partner, all null for rows without one.  A gap and an
+    Adds ``other_size, other_id`` of the partner, both null for rows without one.  A gap and an
     item are partners if the item is next after the gap at the same depth, which is the best fit.
     """
     order = [F.desc("size"), F.asc("is_item"), F.asc("id"), F.asc("at")]
@@ -112,20 +113,20 @@ def sweep(entries: DataFrame) -> DataFrame:
         .withColumn("level", F.col("depth") + F.col("before") + F.col("is_item"))
     # Each size crosses a level at most twice, so a level has few rows whatever the input.
     along = Window.partitionBy("level").orderBy(*order)
-    partner = F.struct("is_item", "size", "id", "at")
+    partner = F.struct("is_item", "size", "id")
     near = F.when(F.col("is_item") == 0, F.lead(partner).over(along)).otherwise(F.lag(partner).over(along))
     matched = placed.withColumn("near", near).withColumn(
         "near", F.when(F.col("near.is_item") != F.col("is_item"), F.col("near")))
     return durable(matched.select("size", "is_item", "id", "at", F.col("near.size").alias("other_size"),
-                                  F.col("near.id").alias("other_id"), F.col("near.at").alias("other_at")))
+                                  F.col("near.id").alias("other_id")))
 
 
 def best_fit(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``id, sequence_id, at`` for ``id, size`` items of 1 to ``capacity`` units; ids are unique longs.
+    """``id, sequence_id`` for ``id, size`` items of 1 to ``capacity`` units; ids are unique longs.
 
-    Items of one sequence are ordered by ``at``.  The first round opens as many sequences as the total
-    size needs.  Later, gaps that could hold the largest remaining item several times are split, so one round
-    fills them; ``at`` is where a gap begins in its sequence.
+    The first round opens as many sequences as the total size needs.  Later, gaps that could hold the largest
+    remaining item several times are split, so one round fills them; ``at`` tells the parts of a gap apart.  What
+    the parts have left is joined again after the round, so no space is lost to items that fit their sum.
     """
     spark = items.sparkSession
     fresh = lambda first, n: spark.range(first, first + n).select(
@@ -138,12 +139,11 @@ def best_fit(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     while total:
         result = sweep(waiting.unionByName(gaps))
         item, taken = F.col("is_item") == 1, F.col("other_id").isNotNull()
-        done.append(result.where(item & taken).select("id", F.col("other_id").alias("sequence_id"),
-                                                      F.col("other_at").alias("at")))
+        done.append(result.where(item & taken).select("id", F.col("other_id").alias("sequence_id")))
         waiting = result.where(item & ~taken).select("size", "is_item", "id", "at")
-        filled = F.coalesce("other_size", F.lit(0))
-        gaps = result.where(~item & (F.col("size") > filled)).select(
-            (F.col("size") - filled).alias("size"), "is_item", "id", (F.col("at") + filled).alias("at"))
+        left = F.sum(F.col("size") - F.coalesce("other_size", F.lit(0)))
+        gaps = result.where(~item).groupBy("id").agg(left.alias("size")).where(F.col("size") > 0).select(
+            "size", F.lit(0).alias("is_item"), "id", F.lit(0).cast("long").alias("at"))
         free, widest = gaps.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0))).first()
         total, largest, homeless = waiting.agg(
             F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0)),
@@ -152,7 +152,7 @@ def best_fit(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             extra = max(math.ceil(homeless / capacity), math.ceil((total - free) / capacity), 0)
             gaps = _split(gaps.unionByName(fresh(used, extra)), largest)
             used += extra
-    empty = spark.range(0).select("id", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("at"))
+    empty = spark.range(0).select("id", F.lit(0).cast("long").alias("sequence_id"))
     for part in done:
         empty = empty.unionByName(part)
     return empty
@@ -164,7 +164,7 @@ def _split(gaps: DataFrame, largest: int) -> DataFrame:
     cut = gaps.withColumn("parts", parts).withColumn("k", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)))
     size = F.when(F.col("k") < F.col("parts") - 1, F.lit(largest)).otherwise(F.col("size") - F.col("k") * largest)
     return cut.select(size.cast("long").alias("size"), "is_item", "id",
-                      (F.col("at") + F.col("k") * largest).cast("long").alias("at"))
+                      F.col("k").cast("long").alias("at"))
 
 
 def pack(df: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY,
@@ -178,7 +178,7 @@ def pack(df: DataFrame, key: str = "doc_id", text: str = "text", capacity: int =
                      .withColumn("_id", F.monotonically_increasing_id()))
     places = best_fit(pieces.where(F.col("length") < capacity).select(F.col("_id").alias("id"),
                                                                       F.col("length").alias("size")), capacity)
-    inside = Window.partitionBy("sequence_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("sequence_id").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
     short = pieces.join(places.withColumnRenamed("id", "_id"), "_id").withColumn(
         "offset", F.coalesce(F.sum("length").over(inside), F.lit(0)))
     # Full pieces have a sequence to themselves, numbered below zero.

@@ -183,7 +183,8 @@ def test_near_duplicates_equal_brute_force(spark):
 
 
 @pytest.mark.parametrize("sizes, most", [([400] * 300 + [130] * 40, 152), ([1], 1), ([], 0), ([600] * 20, 20),
-                                         (list(range(1, 1024, 5)), 104)])
+                                         (list(range(1, 1024, 5)), 104),
+                                         ([100] * 6400 + [60] * 6400, 1017)])
 def test_best_fit_wastes_little(spark, sizes, most):
     items = spark.createDataFrame(list(enumerate(sizes)), "id long, size long")
     places = packing.best_fit(items).join(items, "id").collect()
