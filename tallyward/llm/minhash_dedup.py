@@ -16,6 +16,7 @@ makes the best hub: the document with the fewest shingles of its own.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,11 +29,10 @@ from tallyward.llm.frames import durable, only_keys
 from tallyward.llm.shingles import mix, shingle_hashes
 from tallyward.sources.tables import read_table
 
-BANDS, BAND_ROWS = 24, 3
-"""A pair at similarity 0.8 shares no band with probability (1 - 0.8**3)**24, about 3e-8."""
-MARKED, MAX_APART = 64, 30
-"""Coordinates that travel along as 4 bits each.  A pair at similarity 0.8 differs in more than 30 of 64 with
-probability 7e-8."""
+MISSED_BANDS, MISSED_MARKS = 3.4e-8, 1e-7
+"""Highest probabilities that a pair just similar enough shares no band, or differs in too many marks."""
+MARKED = 64
+"""Coordinates that travel along as 4 bits each."""
 BLOCK = 1 << 16
 """Shingles whose signatures are computed at a time."""
 TASK_LOAD, SET_COST = 1 << 20, 1000
@@ -41,6 +41,24 @@ HUB_ROUNDS = 2
 """Rounds of comparisons with hubs before what is still apart is compared pair by pair."""
 
 
+def banding(percent: float) -> tuple[int, int]:
+    """How many bands find pairs that overlap by ``percent``, and the coordinates in each; 24 of 3 from 80 on."""
+    rows = 3 if percent >= 70 else 2 if percent >= 40 else 1
+    return math.ceil(math.log(MISSED_BANDS) / math.log1p(-(min(percent, 80) / 100) ** rows)), rows
+
+
+def most_apart(percent: float) -> int:
+    """In how many of :data:`MARKED` marks pairs that overlap by ``percent`` may differ; 30 from 80 on."""
+    differs = (1 - min(percent, 80) / 100) * 15 / 16
+    beyond, most = 0.0, MARKED
+    while most:
+        beyond += math.comb(MARKED, most) * differs ** most * (1 - differs) ** (MARKED - most)
+        if beyond > MISSED_MARKS:
+            break
+        most -= 1
+    return most
+
+
 def circle(hashes: np.ndarray) -> np.ndarray:
     """The first permutation: shingle hashes as points on the 32-bit circle."""
     return (mix(hashes ^ np.uint64(0x5DEECE66D)) >> np.uint64(32)).astype(np.uint32)
@@ -63,11 +81,11 @@ def signatures(points: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
+def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One 64-bit key per band and document; keys of different bands differ."""
-    parts = signature.reshape(len(signature), BANDS, BAND_ROWS).astype(np.uint64)
-    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), parts.shape[:2])
-    for row in range(BAND_ROWS):
+    parts = signature[:, :bands * rows].reshape(len(signature), bands, rows).astype(np.uint64)
+    keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), parts.shape[:2])
+    for row in range(rows):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + parts[:, :, row])
     return keys.view(np.int64)
 
@@ -78,8 +96,10 @@ def marks(signature: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(low << np.arange(0, 64, 4, dtype=np.uint64), axis=2).view(np.int64)
 
 
-def sketches(df: DataFrame, key: str, text: str, words: int) -> DataFrame:
+def sketches(df: DataFrame, key: str, text: str, words: int, percent: float) -> DataFrame:
     """``id, n_shingles, set_key, bands, marks`` per row; the last three are null without shingles."""
+    n_bands, rows = banding(percent)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, keys, bands, low_bits = [], [], [], []
@@ -88,8 +108,8 @@ def sketches(df: DataFrame, key: str, text: str, words: int) -> DataFrame:
             def finish() -> None:
                 if waiting:
                     starts = np.cumsum([0, *map(len, waiting[:-1])])
-                    signature = signatures(circle(np.concatenate(waiting)), starts, BANDS * BAND_ROWS)
-                    bands.extend(band_keys(signature))
+                    signature = signatures(circle(np.concatenate(waiting)), starts, max(MARKED, n_bands * rows))
+                    bands.extend(band_keys(signature, n_bands, rows))
                     low_bits.extend(marks(signature))
                     waiting.clear()
 
@@ -214,7 +234,7 @@ def linked_groups(members: DataFrame, texts: DataFrame, words: int, percent: int
                                    F.col("marks").alias("marks_b"))
         overlap = F.least("common", "common_b")
         alike = (overlap * 100 >= (F.col("n_shingles") + F.col("n_b") - overlap) * percent) \
-            & (apart("marks", "marks_b") <= MAX_APART)
+            & (apart("marks", "marks_b") <= most_apart(percent))
         pairs = durable(other.join(one, "bucket").where((F.col("label") != F.col("label_b")) & alike)
                         .groupBy(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
                         .agg(F.min("bucket").alias("bucket"), F.max("n_b").alias("n")))
@@ -231,12 +251,15 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     """``key, n_shingles, component_id, kept`` for every row of ``df``.
 
     Two documents are linked when their sets of distinct ``words``-word shingles overlap by ``percent``
-    of the union or more.  ``component_id`` is the smallest id reachable over links, and the document that
+    of the union or more; ``percent`` is above 0 and at most 100, and low values cost more comparisons.
+    ``component_id`` is the smallest id reachable over links, and the document that
     bears it is kept.  Documents without a word are linked with nothing; shorter ones than a shingle
     are one shingle.  Ids must be unique: rows that repeat an id are one document, and rows without an id are
     never kept.
     """
-    sketch = durable(sketches(df, key, text, words))
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
+    sketch = durable(sketches(df, key, text, words, percent))
     classes = durable(sketch.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min("id").alias("first_id")))
     distinct = sketch.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi")
     spread = distinct.select("id", "n_shingles", "marks", F.explode("bands").alias("bucket"))

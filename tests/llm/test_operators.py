@@ -182,6 +182,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert minhash_dedup.near_duplicates(df.where("text = 'one'")).count() == 1
 
 
+@pytest.mark.parametrize("percent", [50, 25])
+def test_less_similar_pairs_are_linked_at_a_lower_percent(spark, percent):
+    rows = []
+    for pair in range(60):  # two texts of 100 words each, whose overlap is just the percentage asked for
+        shared = math.ceil(200 * percent / (100 + percent))
+        for side in "ab":
+            own = [f"p{pair}{side}{i}" for i in range(100 - shared)]
+            rows.append((len(rows), " ".join([f"p{pair}s{i}" for i in range(shared)] + own)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = minhash_dedup.near_duplicates(df, words=1, percent=percent).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+    with pytest.raises(ValueError):
+        minhash_dedup.near_duplicates(df, percent=0)
+
+
 @pytest.mark.parametrize("sizes, most", [([400] * 300 + [130] * 40, 152), ([1], 1), ([], 0), ([600] * 20, 20),
                                          (list(range(1, 1024, 5)), 104),
                                          ([100] * 6400 + [60] * 6400, 1017)])

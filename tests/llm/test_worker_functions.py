@@ -34,6 +34,14 @@ def test_signatures_agree_as_often_as_sets_overlap():
     assert abs((first == second).mean() - 0.8) < 0.07
 
 
+def test_bands_and_marks_follow_the_percentage():
+    for percent in (80, 100):
+        assert minhash_dedup.banding(percent) == (24, 3) and minhash_dedup.most_apart(percent) == 30
+    for percent in (1, 25, 50, 79):
+        bands, rows = minhash_dedup.banding(percent)
+        assert (1 - (percent / 100) ** rows) ** bands < 1e-7 and minhash_dedup.most_apart(percent) >= 30
+
+
 @pytest.mark.parametrize("url, host, path", [
     ("https://Www.Example.NET/En/a?b#c", "www.example.net", "/En/a"), ("http://a.org?x/y", "a.org", ""),
     ("a.org/fr/", "", ""), (None, "", ""), ("", "", ""), ("x://h#/p", "h", ""), ("x://y://z", "y:", "//z")])
