@@ -14,9 +14,11 @@ In scripts that are written without spaces, every character counts as a word.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 import unicodedata
+from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -142,16 +144,38 @@ def possible_starts(hits: np.ndarray, length: int) -> np.ndarray:
     return np.unique(np.concatenate(spans)) if spans else hits[:0]
 
 
-def best_end(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
-    """Fewest edits that turn ``item`` into a stretch of ``words``, and where that stretch ends."""
+def end_costs(item: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Fewest edits that turn ``item`` into a stretch of ``words``, for every place where that stretch may end."""
     steps = np.arange(len(words) + 1)
     cost = np.zeros(len(words) + 1, dtype=np.int64)
     for word in item:
         new = cost + 1
         new[1:] = np.minimum(new[1:], cost[:-1] + (words != word))
         cost = np.minimum.accumulate(new - steps) + steps
-    end = int(cost.argmin())
-    return int(cost[end]), end
+    return cost
+
+
+def passages(item: np.ndarray, words: np.ndarray, edits: int) -> list[tuple[int, int, int]]:
+    """``(first word, words, edits)`` of the copies of ``item`` in ``words`` that do not overlap, the closest first
+    to take their place."""
+    costs = end_costs(item, words)
+    waiting = [(int(costs[end]), int(end)) for end in np.flatnonzero(costs <= edits)]
+    heapq.heapify(waiting)
+    found: list[tuple[int, int, int]] = []
+    while waiting:
+        cost, end = heapq.heappop(waiting)
+        at = bisect_left(found, (end,))
+        free = sum(found[at - 1][:2]) if at else 0
+        if end - free < len(item) - edits:
+            continue
+        low = max(free, end - len(item) - edits)
+        back = end_costs(item[::-1], words[low:end][::-1])
+        size = int(back.argmin())
+        if back[size] == cost:
+            insort(found, (end - size, size, cost))
+        elif back[size] <= edits:  # its best beginning is taken, a later one may do
+            heapq.heappush(waiting, (int(back[size]), end))
+    return found
 
 
 def find_passages(groups: dict[int, ItemGroup], texts: list[str | None]) -> list[tuple]:
@@ -224,29 +248,23 @@ def _exact_copies(group: ItemGroup, length: int, words: np.ndarray, docs: list,
 
 def _confirm(group: ItemGroup, length: int, candidates: list[tuple[int, int]], words: np.ndarray, docs: list,
              ends: np.ndarray) -> list[tuple]:
-    """Exact alignments, one for each stretch of candidate windows of an item; the best of those that overlap."""
+    """Exact alignments in each stretch of candidate windows of an item; the best of those that overlap."""
     stretches: list[list[int]] = []
+    edits = allowed_edits(length)
     for owner, start in candidates:
         doc = int(np.searchsorted(ends, start, side="right"))
-        if stretches and stretches[-1][:2] == [owner, doc] and start < stretches[-1][2] + length:
+        if stretches and stretches[-1][:2] == [owner, doc] and start < stretches[-1][3] + length + 2 * edits:
             stretches[-1][3] = start
         else:
             stretches.append([owner, doc, start, start])
-    found, edits = [], allowed_edits(length)
+    found = []
     for owner, doc, first, last in stretches:
         row, own = docs[doc]
         base = int(ends[doc]) - len(own) - 1
         low = max(0, first - base - edits)
         part = own[low:last - base + length + edits]
-        item = group.words[owner]
-        cost, end = best_end(item, part)
-        if cost <= edits:
-            _, back = best_end(item[::-1], part[:end][::-1])
-            passage = (row, group.ids[owner], low + end - back, back, cost)
-            if found and found[-1][:2] == passage[:2] and passage[2] < found[-1][2] + found[-1][3]:
-                found[-1] = min(found[-1], passage, key=lambda p: p[4])
-            else:
-                found.append(passage)
+        found += [(row, group.ids[owner], low + first_word, size, cost)
+                  for first_word, size, cost in passages(group.words[owner], part, edits)]
     return found
 
 

@@ -4,6 +4,7 @@ import json
 import math
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -158,6 +159,18 @@ def test_passages_with_edits_are_found():
     assert decontamination.find_passages({}, ["a b c d e f g"]) == []
 
 
+def test_copies_side_by_side_are_each_found():
+    words = [f"w{i}" for i in range(20)]
+    edited = [*words[:9], "other", *words[10:]]
+    groups = decontamination.index_items([(1, " ".join(words))])
+    texts = [" ".join(part) for part in (edited + words, words + edited, edited + words + edited, words * 300)]
+    found = defaultdict(list)
+    for row, _, first, size, edits in decontamination.find_passages(groups, texts):
+        found[row].append((first, size, edits))
+    assert found == {0: [(0, 20, 1), (20, 20, 0)], 1: [(0, 20, 0), (20, 20, 1)],
+                     2: [(0, 20, 1), (20, 20, 0), (40, 20, 1)], 3: [(20 * i, 20, 0) for i in range(300)]}
+
+
 def test_short_items_are_found_as_exact_copies():
     groups = decontamination.index_items([(1, "Red car"), (2, "red, car!"), (3, "ha ha"), (4, "Paris"), (5, "?!")])
     texts = ["a red car; a red truck", "ha ha ha ha ha", "red", "car. In PARIS", None]
