@@ -144,32 +144,38 @@ def with_features(df: DataFrame, text: str, lexicon: dict[str, float], kept: lis
     return rows.withColumn("_features", array_to_vector("_features"))
 
 
-def fit_toxicity(df: DataFrame, key: str, text: str, label: str, per_label: int = PER_LABEL) -> ToxicityModel:
-    """Learn from the rows of ``df`` whose ``label`` is 0 or 1; null texts count as empty.
-
-    About ``per_label`` rows of a class are read at most, picked by a hash of ``key``; a quarter
-    of them calibrates.  With labels of one class, or none, every text later gets the share of toxic labels.
+def fit_toxicity(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+                 per_label: int = PER_LABEL) -> ToxicityModel:
+    """Learn from the texts of ``df`` that ``labels`` marks as 0 or 1; null texts count as empty.
+
+    ``labels`` has ``key`` and ``label``; a key with both labels is toxic.  About ``per_label`` keys of a class are picked
+    by their hash and broadcast, so only their texts leave the scan; rows that repeat a key count once.  A quarter
+    calibrates the score and teaches neither the lexicon nor the trees, unless that would leave
+    either part without one of the classes.  With labels of one class, or none, every text later gets the
+    share of toxic labels.
     """
-    known = df.where(F.col(label).isin(0, 1)).select(
-        F.col(key).alias("_key"), F.col(label).cast("int").alias("toxic"), F.coalesce(text, F.lit("")).alias("text"))
+    known = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("_key")) \
+        .agg(F.max(label).cast("int").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    total = sum(counts.values())
-    base = counts.get(1, 0) / max(1, total)
-    if len(counts) < 2:
+    base = counts.get(1, 0) / max(1, sum(counts.values()))
+    picked = labelled_sample(known, "_key", "toxic", per_label)
+    texts = df.select(F.col(key).alias("_key"), F.coalesce(text, F.lit("")).alias("text"))
+    calibrating = F.pmod(F.xxhash64("_key", F.lit("calibrate")), F.lit(4)) == 0
+    rows = durable(texts.join(F.broadcast(picked), "_key").groupBy("_key", "toxic").agg(F.min("text").alias("text"))
+                   .withColumn("calibrates", calibrating))
+    parts = {tuple(r) for r in rows.select("calibrates", "toxic").distinct().collect()}
+    if len({toxic for _, toxic in parts}) < 2:
         return ToxicityModel({}, None, None, base)
-    # Picked by keys alone, so that texts outside the sample are not moved to meet their labels.
-    picked = durable(labelled_sample(known.select("_key", "toxic"), "_key", "toxic", per_label).select("_key"))
-    rows = known.join(F.broadcast(picked), "_key", "left_semi")
-    lexicon = learn_lexicon(rows)
+    split = len(parts) == 4
+    learning = rows.where("NOT calibrates") if split else rows
+    lexicon = learn_lexicon(learning)
     weight = F.when(F.col("toxic") == 1, counts[1] / min(counts[1], per_label)) \
         .otherwise(counts[0] / min(counts[0], per_label))
-    vectors = durable(with_features(rows.withColumn("_weight", weight), "text", lexicon, ["_key", "toxic", "_weight"]))
-    calibrating = F.pmod(F.xxhash64("_key", F.lit("calibrate")), F.lit(4)) == 0
+    vectors = durable(with_features(rows.withColumn("_weight", weight), "text", lexicon,
+                                    ["calibrates", "toxic", "_weight"]))
     trees = GBTClassifier(featuresCol="_features", labelCol="toxic", weightCol="_weight", maxIter=12, maxDepth=3,
-                          stepSize=0.3, seed=1).fit(vectors.where(~calibrating))
-    unseen = raw_scores(trees, vectors.where(calibrating))
-    if unseen.isEmpty():
-        unseen = raw_scores(trees, vectors)
+                          stepSize=0.3, seed=1).fit(vectors.where("NOT calibrates") if split else vectors)
+    unseen = raw_scores(trees, vectors.where("calibrates") if split else vectors)
     calibration = IsotonicRegression(featuresCol="_raw", labelCol="toxic", weightCol="_weight",
                                      predictionCol="score").fit(unseen)
     return ToxicityModel(lexicon, trees, calibration, base)
@@ -200,6 +206,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
-    model = fit_toxicity(documents.where(~held_out).join(labels, "doc_id"), "doc_id", "text", "toxic")
+    model = fit_toxicity(documents, labels.where(~held_out))
     rows = documents.select("doc_id", held_out.alias("held_out"), "text")
     return score_toxicity(rows, model).select("doc_id", "held_out", *OUTPUT)
