@@ -11,7 +11,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tallyward.plans import admissions, catalog, diagnoses, ingest, jobs, labs, patients, quality, report
+from tallyward.plans import (admissions, catalog, diagnoses, ingest, jobs, key_discovery, labs, outcomes, patients,
+                             quality, report, timelines)
 from tallyward.streaming import ingest_stream, lab_counts
 
 QUERIES = {
@@ -47,6 +48,10 @@ QUERIES = {
     "patients_without_diagnoses": quality.patients_without_diagnoses,
     "duplicate_rows": quality.duplicate_rows, "orphan_lab_items": quality.orphan_lab_items,
     "null_patterns": quality.null_patterns_query, "admissions_profile": admissions.admissions_profile,
+    "key_discovery": key_discovery.key_discovery, "timeline_conflicts": timelines.timeline_conflicts,
+    "lab_delta_check": timelines.lab_delta_check, "diagnosis_associations": outcomes.diagnosis_associations,
+    "readmissions_by_diagnosis": outcomes.readmissions_by_diagnosis, "survival_curve": outcomes.survival_curve,
+    "redrive_dead_letters": ingest.redrive_dead_letters,
     "lab_turnaround": labs.lab_turnaround, "lab_label_stats": labs.lab_label_stats,
     "feed_reconciliation": quality.feed_reconciliation,
     "streaming_ingest": ingest_stream.streaming_ingest,

@@ -51,6 +51,12 @@ def decimal_class() -> str:
     return _regex_class([c for c in range(0x110000) if chr(c).isdecimal()])
 
 
+@lru_cache(maxsize=None)
+def unprintable_class() -> str:
+    """Regex class of the characters that Python's ``repr`` escapes; surrogates, which no text holds, are left out."""
+    return _regex_class([c for c in range(0x110000) if not chr(c).isprintable() and not 0xD800 <= c < 0xE000])
+
+
 @lru_cache(maxsize=None)
 def decimal_translation() -> tuple[str, str]:
     src, dst = [], []
@@ -155,6 +161,11 @@ def percent(part: Column, whole: Column) -> Column:
                       F.lit(0.0))
 
 
+def percentage(part: Column, whole: Column) -> Column:
+    """``part / whole * 100`` (divide first), 0.0 when ``whole`` is 0; it can differ from :func:`percent` in the last digit."""
+    return F.coalesce(F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0), F.lit(0.0))
+
+
 def rounded_ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` rounded like :func:`round1`, 0.0 when ``whole`` is 0 or NULL."""
     return F.coalesce(round1(F.try_divide(part.cast("double"), whole.cast("double"))), F.lit(0.0))
@@ -204,6 +215,22 @@ def int_literal_digits_sql(e: str, stripped: bool = False) -> str:
     return f"CASE WHEN startswith({s}, '-') AND {body} <> '0' THEN concat('-', {body}) ELSE {body} END"
 
 
+def literal_sql(e: str, length: int = 200) -> str:
+    """A text as Python's ``repr`` writes it, cut to ``length`` characters.
+
+    It stands in single quotes, or in double quotes if it holds a single one but no double one.
+    """
+    quote = f"CASE WHEN instr({e}, chr(39)) > 0 AND instr({e}, chr(34)) = 0 THEN chr(34) ELSE chr(39) END"
+    code = "lower(hex(ascii(c)))"
+    named = " ".join(f"WHEN chr({number}) THEN concat(chr(92), {text})" for number, text in
+                     ((92, "chr(92)"), (9, "'t'"), (10, "'n'"), (13, "'r'")))
+    escaped = (f"CASE c {named} ELSE CASE WHEN c = chr(39) AND instr({e}, chr(34)) > 0 THEN concat(chr(92), c) "
+               f"WHEN c RLIKE r'{unprintable_class()}' THEN concat(chr(92), CASE WHEN ascii(c) < 256 "
+               f"THEN concat('x', lpad({code}, 2, '0')) WHEN ascii(c) < 65536 THEN concat('u', lpad({code}, 4, '0')) "
+               f"ELSE concat('U', lpad({code}, 8, '0')) END) ELSE c END END")
+    return f"left(concat({quote}, array_join(transform(split(left({e}, {length}), ''), c -> {escaped}), ''), {quote}), {length})"
+
+
 def digits_in_range_sql(digits: str, lo: int, hi: int) -> str:
     """Whether canonical integer text (see :func:`int_literal_digits_sql`) lies in ``[lo, hi]``."""
     width = max(len(str(abs(lo))), len(str(abs(hi)))) + 1

@@ -37,19 +37,21 @@ def rounded_mean(c: Column) -> Column:
     return rounded_ratio(F.sum(c), F.count(c))
 
 
-def duplicate_count(df: DataFrame) -> DataFrame:
+def duplicate_count(df: DataFrame, fingerprint: Column | None = None) -> DataFrame:
     """``rows, distinct_rows, duplicates`` comparing whole rows, NULL equal to NULL.
 
-    Rows are grouped by every column (map-side combined, so many copies of one row cost
-    one partial row per task), then the groups are counted.
+    Rows are counted by a 64-bit ``fingerprint`` of all columns first, so most of them never move as a whole.  Only where one
+    repeats are the rows themselves compared, which keeps the result exact if different rows share a fingerprint.
     """
-    cols = ", ".join("`" + c.replace("`", "``") + "`" for c in df.columns)
-    sql = f"""
-    SELECT CAST(coalesce(sum(_copies), 0) AS BIGINT) AS rows, count(1) AS distinct_rows,
-           CAST(coalesce(sum(_copies), 0) AS BIGINT) - count(1) AS duplicates
-    FROM (SELECT count(1) AS _copies FROM {{df}} GROUP BY {cols}) g
-    """
-    return df.sparkSession.sql(sql, df=df)
+    marked = df.withColumn("_print", F.xxhash64(*(df[f"`{c}`"] for c in df.columns)) if fingerprint is None else fingerprint)
+    prints = marked.groupBy("_print").agg(F.count(F.lit(1)).alias("_copies"))
+    again = marked.join(prints.where("_copies > 1").select("_print"), "_print", "left_semi").drop("_print")
+    different = again.groupBy(*(again[f"`{c}`"] for c in df.columns)).agg(F.lit(1).alias("_one"))
+    rows = prints.select(F.col("_copies").alias("rows"), (F.col("_copies") == 1).cast("long").alias("distinct_rows")) \
+        .unionByName(different.select(F.lit(0).cast("long").alias("rows"), F.lit(1).cast("long").alias("distinct_rows")))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return rows.agg(total("rows").alias("rows"), total("distinct_rows").alias("distinct_rows")) \
+        .withColumn("duplicates", F.col("rows") - F.col("distinct_rows"))
 
 
 def month_counts(df: DataFrame, date_col: str, name: str = "n") -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyward.functions.text import percentage
+
 FIXED_WIDTH_BYTES = {
     T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.DateType: 4,
     T.FloatType: 4, T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8,
@@ -87,11 +89,7 @@ def table_summary(stats: DataFrame) -> DataFrame:
         F.sum(F.col("rows") - F.col("non_null")).cast("long").alias("missing_cells"),
         F.sum("bytes").cast("long").alias("logical_bytes"),
     )
-    cells = (F.col("rows") * F.col("columns")).cast("double")
-    return per_table.withColumn(
-        "missing_pct",
-        F.when(F.col("rows") > 0, F.lit(100.0) * F.col("missing_cells").cast("double") / cells)
-        .otherwise(F.lit(0.0)))
+    return per_table.withColumn("missing_pct", percentage(F.col("missing_cells"), F.col("rows") * F.col("columns")))
 
 
 def missing_by_column(stats: DataFrame) -> DataFrame:

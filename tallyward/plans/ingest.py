@@ -8,7 +8,7 @@ patients (6 fields: subject_id, gender, anchor_age, anchor_year, anchor_year_gro
   1. at least 6 fields                      ``Expected 6 columns, got N``
   2. field 1 non-empty, all digits           ``Invalid subject_id``
   3. field 2 stripped, upper-cased, M or F   ``Invalid gender: G``
-  4. field 3 an integer literal              ``invalid literal for int() with base 10: 'RAW'``
+  4. field 3 an integer literal              ``invalid literal for int() with base 10: 'RAW'`` (quoted as Python does)
   5. that integer within 0..120              ``Invalid age: A``
 
 diagnoses (5 fields: subject_id, hadm_id, seq_num, icd_code, icd_version)
@@ -37,11 +37,12 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.csv_fields import field_sql, split_csv_sql
 from tallyward.functions.text import (
-    digits_in_range_sql, int_literal_digits_sql, is_digits_sql, is_int_literal_sql, strip_sql, strip_ws,
+    digits_in_range_sql, int_literal_digits_sql, is_digits_sql, is_int_literal_sql, literal_sql, strip_sql,
+    strip_ws,
 )
 from tallyward.operators.validation import SqlRule, first_failure_sql
 from tallyward.plans.sqltext import (
-    duck_digits_in_range, duck_field, duck_int_digits, duck_int_ok, duck_is_digits, duck_split_sql,
+    duck_digits_in_range, duck_field, duck_int_digits, duck_int_ok, duck_is_digits, duck_literal, duck_split_sql,
 )
 from tallyward.plans.sqltext import strip_sql as duck_strip
 from tallyward.session import work_dir
@@ -91,7 +92,7 @@ def patient_rules() -> list[SqlRule]:
         SqlRule("n_fields >= 6", _expected(6)),
         SqlRule(is_digits_sql("_p_id"), "'Invalid subject_id'"),
         SqlRule("_p_gender IN ('M', 'F')", "concat('Invalid gender: ', _p_gender)"),
-        SqlRule("_p_age_ok", "concat('invalid literal for int() with base 10: ', chr(39), _p_age_raw, chr(39))"),
+        SqlRule("_p_age_ok", f"concat('invalid literal for int() with base 10: ', {literal_sql('_p_age_raw')})"),
         SqlRule(digits_in_range_sql("_p_age_digits", 0, 120), "concat('Invalid age: ', _p_age_digits)"),
     ]
 
@@ -189,7 +190,12 @@ def validate_all_records(lines: DataFrame) -> DataFrame:
     ``source, file, line_no, line, error, accepted`` plus :data:`RECORD_COLUMNS`, filled
     per feed.  One scan of the line table serves every feed.
     """
-    split = _prepared(_split(tag_feeds(lines)), FEEDS, tagged=True)
+    return check_fields(_split(tag_feeds(lines)), ["source", "file", "line_no", "line"])
+
+
+def check_fields(split: DataFrame, kept: list[str]) -> DataFrame:
+    """The rules of each line's ``source`` applied to its ``fields``: ``kept, error``, :data:`RECORD_COLUMNS`, ``accepted``."""
+    prepared = _prepared(split, FEEDS, tagged=True)
     whens = " ".join(f"WHEN source = '{feed.name}' THEN {first_failure_sql(RULES[feed.name]())}"
                      for feed in FEEDS)
     per_feed = {feed.name: {c.rsplit(" AS ", 1)[1]: c.rsplit(" AS ", 1)[0] for c in _records(feed)}
@@ -199,7 +205,7 @@ def validate_all_records(lines: DataFrame) -> DataFrame:
         cases = " ".join(f"WHEN source = '{name}' THEN {exprs[col]}"
                          for name, exprs in per_feed.items() if col in exprs)
         records.append(f"CASE {cases} END AS {col}")
-    checked = split.selectExpr("source", "file", "line_no", "line", f"CASE {whens} END AS error", *records)
+    checked = prepared.selectExpr(*kept, f"CASE {whens} END AS error", *records)
     return checked.withColumn("accepted", F.col("error").isNull())
 
 
@@ -302,6 +308,39 @@ def dead_letters(spark: SparkSession, folder: str, out_dir: str | None = None) -
     return stored.select("source", "file", "line_no", "error", "record")
 
 
+def redriven(rejects: DataFrame) -> DataFrame:
+    """Rejected lines checked again after white space around their fields is gone.
+
+    ``rejects`` has ``source, file, line_no, line, error``.  The result has the first error as ``first_error``, the new
+    one as ``error``, and the record columns of lines that pass now.
+    """
+    split = _split(rejects.withColumnRenamed("error", "first_error"))
+    repaired = split.withColumn("fields", F.expr(f"transform(fields, f -> {strip_sql('f')})"))
+    return check_fields(repaired, ["source", "file", "line_no", "line", "first_error"])
+
+
+def redrive_dead_letters(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Repair and resubmit the rejected lines; one row per line that was rejected at first.
+
+    ``out_dir/accepted/<feed>`` holds a feed's records, those of the first attempt apart from recovered ones
+    (``attempt=1`` and ``attempt=2``).  Both are replaced on rerun, so no record is ever added twice.  Lines that fail again
+    stay in ``out_dir/dead_letters/<feed>``, with their new error.
+    """
+    lines = read_table(spark, folder, "csv_lines")
+    out_dir = out_dir or work_dir(spark, "redrive_dead_letters", folder)
+    first = validate_all_records(lines).checkpoint(eager=True)
+    rejects = first.where("NOT accepted").select("source", "file", "line_no", "line", "error")
+    second = redriven(rejects).checkpoint(eager=True)
+    for feed in FEEDS:
+        for attempt, checked in enumerate((first, second), 1):
+            accepted(checked.where(F.col("source") == feed.name), feed).write.mode("overwrite").parquet(
+                posixpath.join(out_dir, "accepted", feed.name, f"attempt={attempt}"))
+        write_dead_letters(rejected(second.where(F.col("source") == feed.name), feed),
+                           posixpath.join(out_dir, "dead_letters", feed.name))
+    return second.select("source", "file", "line_no", "first_error", F.col("error").alias("retry_error"),
+                         F.col("accepted").alias("recovered"))
+
+
 def validation_summary_frame(lines: DataFrame) -> DataFrame:
     """Lines per (source, error); ``error`` NULL counts the accepted lines."""
     return validate_all(lines).groupBy("source", "error").agg(F.count(F.lit(1)).alias("lines"))
@@ -377,7 +416,7 @@ def duck_validated_sql() -> str:
           WHEN n_fields < 6 THEN 'Expected 6 columns, got ' || n_fields
           WHEN NOT {duck_is_digits(f(1))} THEN 'Invalid subject_id'
           WHEN gender_s NOT IN ('M', 'F') THEN 'Invalid gender: ' || gender_s
-          WHEN NOT {duck_int_ok('age_s')} THEN 'invalid literal for int() with base 10: ' || chr(39) || {f(3)} || chr(39)
+          WHEN NOT {duck_int_ok('age_s')} THEN 'invalid literal for int() with base 10: ' || {duck_literal(f(3))}
           WHEN NOT {duck_digits_in_range('age_digits', 0, 120)} THEN 'Invalid age: ' || age_digits END
         WHEN source = 'diagnoses' THEN CASE
           WHEN n_fields < 5 THEN 'Expected 5 columns, got ' || n_fields

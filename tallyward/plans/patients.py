@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyward.functions.text import normalize_text, percent, round1, rounded_ratio
-from tallyward.operators.aggregates import describe_by, describe_long, month_counts, to_long
+from tallyward.functions.text import normalize_text, percentage, round1, rounded_ratio
+from tallyward.operators.aggregates import describe, describe_by, month_counts, to_long
 from tallyward.operators.distributions import (
     box_stats, correlation_groups, density, histogram, scatter_points,
 )
@@ -70,7 +70,7 @@ def mortality_summary_frame(patients: DataFrame) -> DataFrame:
         F.count_if(F.col("dod").isNull()).alias("alive"),
         F.count_if(F.col("dod").isNotNull()).alias("deceased"))
     total = F.col("alive") + F.col("deceased")
-    return stats.withColumn("mortality_pct", round1(percent(F.col("deceased"), total)))
+    return stats.withColumn("mortality_pct", round1(percentage(F.col("deceased"), total)))
 
 
 def gender_distribution_frame(patients: DataFrame) -> DataFrame:
@@ -104,8 +104,7 @@ def visits_per_patient_frame(dx: DataFrame) -> DataFrame:
 
 def describe_features_frame(features: DataFrame) -> DataFrame:
     """Statistics of ``anchor_age`` and ``total_diagnoses`` over feature rows."""
-    long = to_long(features, [], ["anchor_age", "total_diagnoses"])
-    return describe_long(long, ["measure"])
+    return describe(features, ["anchor_age", "total_diagnoses"])
 
 
 def visits_by_mortality_frame(features: DataFrame) -> DataFrame:
@@ -272,7 +271,7 @@ FROM m LEFT JOIN c ON m.month = c.month
 MORTALITY_SUMMARY_SQL = f"""
 WITH v AS (SELECT * FROM patients WHERE {VALID_PATIENT_SQL})
 SELECT count(*) FILTER (WHERE dod IS NULL) AS alive, count(*) FILTER (WHERE dod IS NOT NULL) AS deceased,
-       coalesce({round1_sql('100 * CAST(count(*) FILTER (WHERE dod IS NOT NULL) AS DOUBLE) / nullif(count(*), 0)')}, 0.0)
+       coalesce({round1_sql('CAST(count(*) FILTER (WHERE dod IS NOT NULL) AS DOUBLE) / nullif(count(*), 0) * 100')}, 0.0)
          AS mortality_pct
 FROM v
 """

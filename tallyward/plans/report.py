@@ -11,18 +11,20 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import pad_right, percent, round1, rounded_ratio
 from tallyward.operators.joins import combine_rows
 from tallyward.plans.diagnoses import titled_top_pairs, top_lines
-from tallyward.plans.ingest import accepted, duck_validated_sql, ingest_all, validate_feed
+from tallyward.plans.ingest import accepted, duck_validated_sql, ingest_all, validate_all, validate_feed
 from tallyward.plans.sqltext import round1_sql
 from tallyward.session import work_dir
-from tallyward.sources.feeds import DIAGNOSES, LOOKUP, PATIENTS, scan_lines
+from tallyward.sources.csv_records import file_lines, numbered_lines
+from tallyward.sources.feeds import DIAGNOSES, FEEDS, LOOKUP, PATIENTS, scan_lines
 from tallyward.sources.sinks import write_report
-from tallyward.sources.tables import read_table
+from tallyward.sources.tables import read_table, relative_path
 
 REPORT_TITLE = "        DATA PROFILING REPORT  -  Hospital records"
 RULE = "=" * 60
@@ -140,6 +142,30 @@ def profile_csv_files(spark: SparkSession, patients: str, diagnoses: str, titles
     return profiling_report_job(spark, lines, out_dir)
 
 
+def profile_csv_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """The profiling job over the feed files found in ``folder``; returns every data line and its ``error``.
+
+    Files below :data:`FEEDS`' prefixes are read, others ignored.  ``source, file, line_no, line, error``: ``file`` is the
+    path below ``folder``, ``line`` the text as it stands in the file, and ``error`` is null for accepted lines.
+    Dead letters and report are written to ``out_dir`` and replaced on rerun.
+    """
+    lines = None
+    for feed in FEEDS:
+        try:
+            found = file_lines(spark, posixpath.join(folder.rstrip("/"), f"{feed.prefix}*"))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
+        lines = found if lines is None else lines.unionByName(found)
+    if lines is None:
+        raise FileNotFoundError(f"no feed files in {folder}")
+    stored = numbered_lines(lines).select(relative_path(F.col("path"), folder).alias("file"), "line_no", "line") \
+        .checkpoint(eager=True)
+    profiling_report_job(spark, stored, out_dir)
+    return validate_all(stored)
+
+
 def _duck_report_metrics_body() -> str:
     """DuckDB query over ``v`` (see :func:`duck_validated_sql`) giving the metrics row."""
     r1 = round1_sql

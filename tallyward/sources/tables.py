@@ -8,7 +8,7 @@ import posixpath
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -63,16 +63,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema,
     return reader.parquet(path)
 
 
-def discover_tables(spark: SparkSession, folder: str, names: list[str] | None = None,
-                    suffix: str = ".parquet") -> tuple[dict[str, DataFrame], dict[str, str]]:
-    """Find every table in ``folder`` and open it.
-
-    A table is a top-level entry ``<name><suffix>``, either one file or a directory of
-    part files.  Listing uses the ``binaryFile`` source with only the ``path`` column
-    selected, so no file content is read, and only distinct table names reach the driver.
-    Paths containing a comma are skipped.  Returns ``(tables, failures)``: tables that
-    opened, and for each table that could not be read, the error text; unreadable tables
-    are logged and the rest carry on.  ``names`` limits the result to those tables.
+def table_entries(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[str]:
+    """Names of the top-level entries ``<name><suffix>`` of ``folder``, each a file or a folder of part files.
+
+    Listing uses the ``binaryFile`` source with only the ``path`` column selected, so no file content is read, and only
+    distinct table names reach the driver.  Paths containing a comma are skipped.
     """
     root = folder.rstrip("/")
     plain_root = _plain(root)
@@ -84,21 +79,30 @@ def discover_tables(spark: SparkSession, folder: str, names: list[str] | None =
                .select("path"))
     plain = F.regexp_replace(F.col("path"), _SCHEME, "")
     below_root = F.substring(plain, len(plain_root) + 2, 1 << 30)
-    entries = (listing
-               .where(~below_root.contains(","))
-               .select(F.element_at(F.split(plain, "/"), depth + 1).alias("entry"))
-               .distinct())
-    found = sorted(r["entry"] for r in entries.collect())
+    entries = listing.where(~below_root.contains(",")).select(F.element_at(F.split(plain, "/"), depth + 1).alias("entry"))
+    return sorted(r["entry"] for r in entries.where(F.col("entry").endswith(suffix)).distinct().collect())
+
+
+def relative_path(path: Column, folder: str) -> Column:
+    """Where a file lies below ``folder``; both may name the same place with or without scheme and host."""
+    return F.substring(F.regexp_replace(path, _SCHEME, ""), len(_plain(folder)) + 2, 1 << 30)
+
+
+def discover_tables(spark: SparkSession, folder: str, names: list[str] | None = None,
+                    suffix: str = ".parquet") -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Find every table in ``folder`` (see :func:`table_entries`) and open it.
+
+    Returns ``(tables, failures)``: tables that opened, and for each table that could not be read, the error text;
+    unreadable tables are logged and the rest carry on.  ``names`` limits the result to those tables.
+    """
     tables: dict[str, DataFrame] = {}
     failures: dict[str, str] = {}
-    for entry in found:
-        if not entry.endswith(suffix):
-            continue
+    for entry in table_entries(spark, folder, suffix):
         name = entry[: -len(suffix)]
         if names is not None and name not in names:
             continue
         try:
-            df = spark.read.parquet(posixpath.join(root, entry))
+            df = spark.read.parquet(posixpath.join(folder.rstrip("/"), entry))
             df.schema  # reading the footer surfaces a corrupt or non-Parquet file here
             tables[name] = df
         except Exception as exc:  # any reader failure is reported, not raised

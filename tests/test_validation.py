@@ -178,3 +178,44 @@ def test_single_pass_ingest_equals_per_feed_ingest(spark, data_dir, scratch):
         assert alone.exceptAll(together[feed.name]).count() == 0
         dead = spark.read.text(os.path.join(scratch, "dead_letters", feed.name)).count()
         assert dead == ingest.validate_feed(lines, feed).where("error IS NOT NULL").count()
+
+
+def test_age_messages_quote_fields_as_python_does(spark):
+    fields = ["it's", "back\\slash", "tab\there", "line sep", 'say ""x""', "it's \"\"x\"\"", "x" * 250, "\x7f\x00", "é😀", "\U000e0001"]
+    lines = _lines(spark, [("hosp/patients/a.csv", f'1,F,"{field}",2100,g,') for field in fields])
+    got = {r.line_no: r.error for r in ingest.validate_all(lines).collect()}
+    assert got == {i: "invalid literal for int() with base 10: " + repr(field.replace('""', '"'))[:200]
+                   for i, field in enumerate(fields, 2)}
+
+
+def test_redriven_lines_are_recovered_once(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "odd")
+    first = ingest.dead_letters_frame(spark.read.parquet(f"{folder}/csv_lines.parquet"))
+    for _ in range(2):
+        rows = ingest.redrive_dead_letters(spark, folder, scratch).collect()
+        assert len(rows) == first.count() and all(r.recovered == (r.retry_error is None) for r in rows)
+        for feed in (PATIENTS, DIAGNOSES, LOOKUP):
+            mine = [r for r in rows if r.source == feed.name]
+            stored = spark.read.parquet(f"{scratch}/accepted/{feed.name}")
+            assert stored.where("attempt = 2").count() == sum(r.recovered for r in mine)
+            assert stored.count() == stored.select("file", "line_no").distinct().count()
+            assert spark.read.text(f"{scratch}/dead_letters/{feed.name}", lineSep="\x00").count() <= len(mine)
+    lines = _lines(spark, [("hosp/diagnoses_icd/b.csv", "1,10,6,A01, 10"), ("hosp/diagnoses_icd/b.csv", "1,10,6,A01,09"),
+                           ("hosp/patients/a.csv", " 5　,M,40,2100,g,"), ("hosp/patients/a.csv", "5,M, x ,2100,g,"),
+                           ("hosp/d_icd_diagnoses.csv", "A, 10, "), ("hosp/d_icd_diagnoses.csv", "A,10,T")])
+    rejects = ingest.validate_all(lines).where("error IS NOT NULL")
+    again = {(r.source, r.line_no): r.error for r in ingest.redriven(rejects).collect()}
+    assert again == {("diagnoses", 2): None, ("diagnoses", 3): "Invalid icd_version: 09", ("patients", 2): None,
+                     ("patients", 3): "invalid literal for int() with base 10: 'x'", ("lookup", 2): "Missing long_title"}
+
+
+def test_shares_divide_first_and_empty_tables_keep_their_measures(spark):
+    from tallyward.plans import patients
+
+    rows = [(i, "F", 40, None, None, "2150-01-01" if i < 23 else None) for i in range(80)]
+    table = spark.createDataFrame(rows, "subject_id long, gender string, anchor_age int, anchor_year int, "
+                                        "anchor_year_group string, dod string")
+    assert patients.mortality_summary_frame(table).first()["mortality_pct"] == 28.7
+    features = table.limit(0).withColumn("total_diagnoses", F.lit(1))
+    assert sorted(tuple(r)[:3] for r in patients.describe_features_frame(features).collect()) == [
+        ("anchor_age", 0, None), ("total_diagnoses", 0, None)]
