@@ -15,6 +15,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,19 +27,65 @@ OUTPUT = ["warc_type", "record_id", "refers_to", "target_uri", "payload_digest",
 CARRIED = ["WARC-Target-URI", "WARC-Date", "WARC-Payload-Digest", "WARC-IP-Address", "WARC-Identified-Payload-Type"]
 """Headers of the response that its derivatives repeat."""
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|title)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
-BREAK = re.compile(r"<\s*/?\s*(?:p|div|br|h[1-6]|li|ul|ol|tr|table|section|article|header|footer|nav|pre|blockquote|"
-                   r"body|hr|dd|dt|form|main|aside|figure)\b[^>]*>", re.IGNORECASE)
-TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.DOTALL | re.IGNORECASE)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+OPENING = re.compile(r"<[/!?a-zA-Z]|<\s++[/a-zA-Z]")
+HIDDEN = ("script", "style", "noscript", "template", "title")
+"""Elements whose content is not shown as text."""
+BREAK = re.compile(r"<\s*+/?\s*+(?:p|div|br|h[1-6]|li|ul|ol|tr|table|section|article|header|footer|nav|pre|blockquote|"
+                   r"body|hr|dd|dt|form|main|aside|figure)\b", re.IGNORECASE)
+LINK = re.compile(r"""<a\b[^>]*?\bhref\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+COMMENT_END = re.compile("-->")
+HIDDEN_END = {name: re.compile(rf"</{name}\s*+>", re.IGNORECASE) for name in HIDDEN}
 CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.IGNORECASE)
 
 
-def plain_text(page: str) -> str:
-    """Visible text of an HTML page, one line per block, entities resolved, spaces collapsed."""
-    text = html.unescape(TAG.sub("", BREAK.sub("\n", HIDDEN.sub("", page).replace("\n", " "))))
-    return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
+class Page(NamedTuple):
+    """What one pass over an HTML page finds; ``text`` has one line per block."""
+
+    text: str
+    title: str | None
+    links: list[str]
+
+
+def read_page(page: str) -> Page:
+    """Visible text, title and links of an HTML page, entities resolved and spaces collapsed.
+
+    Every character is passed once, whatever is left open: an end that was looked for and not found is not looked
+    for again.
+    """
+    pieces, links, title, missing, at = [], [], None, set(), 0
+    while opening := OPENING.search(page, at):
+        start = opening.start()
+        pieces.append(page[at:start].replace("\n", " "))
+        name = next((n for n in HIDDEN if page[start + 1:start + 1 + len(n)].lower() == n
+                     and not page[start + 1 + len(n):start + 2 + len(n)].isalnum()), None)
+        closing = None
+        if page.startswith("<!--", start) and "-->" not in missing:
+            closing = COMMENT_END.search(page, start + 4)
+            missing |= set() if closing else {"-->"}
+        elif name and name not in missing:
+            closing = HIDDEN_END[name].search(page, start)
+            missing |= set() if closing else {name}
+        end = page.find(">", start)
+        if closing:
+            at = closing.end()
+            if name == "title" and title is None:
+                title = " ".join(html.unescape(page[end + 1:closing.start()]).split())
+            continue
+        if end < 0:
+            at = start
+            break
+        if BREAK.match(page, start):
+            pieces.append("\n")
+        elif page[start + 1].isspace():  # a lone sign, as in "a < b"
+            pieces.append("<")
+            at = start + 1
+            continue
+        elif link := LINK.match(page, start):
+            links.append(html.unescape("".join(filter(None, link.groups()))))
+        at = end + 1
+    pieces.append(page[at:].replace("\n", " "))
+    lines = (" ".join(line.split()) for line in html.unescape("".join(pieces)).split("\n"))
+    return Page("\n".join(filter(None, lines)), title, links)
 
 
 def read_headers(block: bytes) -> tuple[str, dict[str, str], bytes]:
@@ -75,13 +122,12 @@ def derive(record: bytes) -> list[tuple]:
         page = body.decode("utf-8", "replace")
     origin = source["WARC-Record-ID"]
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, kind + origin)}>" for kind in ("metadata", "conversion")}
-    title = TITLE.search(page)
+    found = read_page(page)
     about = {"source": source, "http": {"status": status, "headers": http}, "conversion": ids["conversion"],
-             "title": " ".join(html.unescape(title[1]).split()) if title else None,
-             "links": [html.unescape("".join(m)) for m in LINK.findall(page)]}
+             "title": found.title, "links": found.links}
     rows = []
     for kind, media, content in (("metadata", "application/json", json.dumps(about, ensure_ascii=False)),
-                                 ("conversion", "text/plain; charset=utf-8", plain_text(page))):
+                                 ("conversion", "text/plain; charset=utf-8", found.text)):
         data = content.encode("utf-8", "replace")
         headers = {"WARC-Type": kind, "WARC-Record-ID": ids[kind], "WARC-Refers-To": origin,
                    **{k: source[k] for k in CARRIED if k in source},
