@@ -20,14 +20,16 @@ import re
 import unicodedata
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.llm.frames import free_name
 from tallyward.llm.shingles import mix, word_hashes
 from tallyward.sources.tables import read_table
 
@@ -40,6 +42,8 @@ WALKS, SAMPLES, PLACES = 4, 12, 3
 ITEMS_AT_ONCE = 20_000
 """Benchmark items searched for in one pass; larger benchmarks take several passes over the documents."""
 BLOCK_WORDS = 1 << 20
+WINDOW_WORDS = 1 << 21
+"""Words in the windows that are embedded at a time, overlaps counted, which bounds a task's working memory."""
 OUTPUT = ["item_id", "first_word", "n_words", "edits"]
 
 
@@ -140,8 +144,9 @@ def possible_starts(hits: np.ndarray, length: int) -> np.ndarray:
         return hits[:0]
     first, last = hits[:len(hits) - needed + 1], hits[needed - 1:]
     low, high = np.maximum(last - (length + edits - RUN), 0), first
-    spans = [np.arange(a, b + 1) for a, b in zip(low[low <= high], high[low <= high], strict=True)]
-    return np.unique(np.concatenate(spans)) if spans else hits[:0]
+    low = np.maximum(low, np.append(0, high[:-1] + 1))  # each place once, however many stretches cover it
+    sizes = np.maximum(high - low + 1, 0)
+    return np.repeat(high + 1 - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
 
 
 def end_costs(item: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -211,13 +216,14 @@ def _search_block(groups: dict[int, ItemGroup], known: np.ndarray, docs: list[tu
         starts = possible_starts(hits, length)
         if not len(starts):
             continue
-        reach = np.minimum(starts[:, None] + np.arange(length), len(words) - 1)
-        keys = sample_keys(words[reach])
-        shared = _among(group.keys, keys)
         candidates = set()
-        for start, key in zip(starts[np.nonzero(shared)[0]], keys[shared], strict=True):
-            own = slice(np.searchsorted(group.keys, key), np.searchsorted(group.keys, key, side="right"))
-            candidates.update((int(owner), int(start)) for owner in group.owners[own])
+        for some in np.array_split(starts, -(-len(starts) * length // WINDOW_WORDS)):
+            reach = np.minimum(some[:, None] + np.arange(length), len(words) - 1)
+            keys = sample_keys(words[reach])
+            shared = _among(group.keys, keys)
+            for start, key in zip(some[np.nonzero(shared)[0]], keys[shared], strict=True):
+                own = slice(np.searchsorted(group.keys, key), np.searchsorted(group.keys, key, side="right"))
+                candidates.update((int(owner), int(start)) for owner in group.owners[own])
         found += _confirm(group, length, sorted(candidates), words, docs, ends)
     return found
 
@@ -277,31 +283,58 @@ def contaminated_passages(df: DataFrame, benchmark: DataFrame, key: str = "doc_i
     and items without a word are found nowhere.  In scripts without spaces, each character is a word.
     Overlapping copies of one item count as one passage.  Null and empty texts hold none; repeated rows
     are reported each.  The benchmark is the query set: it is split into parts of bounded size, and each part is
-    broadcast and searched for in all documents.
+    broadcast and searched for in all documents.  A key column named like an output comes back as ``key``.
     """
-    items = benchmark.where(F.col(item_text).isNotNull()).select(item_key, item_text)
-    parts = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))
     key_type, id_type = (d.schema[c].dataType.simpleString() for d, c in ((df, key), (benchmark, item_key)))
     schema = f"key {key_type}, item_id {id_type}, first_word long, n_words long, edits long"
+
+    def report(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+        rows, *columns = zip(*found, strict=True) if found else ((),) * 5
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, columns)]
+            if found else [batch.column(0).slice(0, 0), *(pa.array([], pa.int64()) for _ in OUTPUT)],
+            names=["key", *OUTPUT])
+
     result = None
+    for shared in _item_parts(benchmark, item_key, item_text):
+        found = df.select(key, text).mapInArrow(_searcher(shared, report), schema)
+        result = found if result is None else result.unionByName(found)
+    return result.withColumnRenamed("key", free_name(key, OUTPUT))
+
+
+def without_passages(df: DataFrame, benchmark: DataFrame, text: str = "text", item_key: str = "item_id",
+                     item_text: str = "text") -> DataFrame:
+    """The rows of ``df`` in whose text :func:`contaminated_passages` finds nothing.
+
+    Rows are dropped where they are searched, so none of them moves.
+    """
+    def keep(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+        clean = np.ones(batch.num_rows, dtype=bool)
+        clean[[row for row, *_ in found]] = False
+        return batch.filter(pa.array(clean))
+
+    whole = df.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    for shared in _item_parts(benchmark, item_key, item_text):
+        whole = whole.mapInArrow(_searcher(shared, keep), whole.schema)
+    return whole.select("row.*")
+
+
+def _item_parts(benchmark: DataFrame, item_key: str, item_text: str) -> Iterator[Broadcast]:
+    """The benchmark's items, indexed and broadcast in parts of bounded size."""
+    items = benchmark.where(F.col(item_text).isNotNull()).select(item_key, item_text)
+    parts = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64(item_text), F.lit(parts)) == part).collect()
         groups = {n: tuple(g) for n, g in index_items([tuple(r) for r in own]).items()}
-        found = df.select(key, text).mapInArrow(_searcher(df.sparkSession.sparkContext.broadcast(groups)), schema)
-        result = found if result is None else result.unionByName(found)
-    return result.withColumnRenamed("key", key)
+        yield benchmark.sparkSession.sparkContext.broadcast(groups)
 
 
-def _searcher(shared):
+def _searcher(shared: Broadcast, result: Callable[[pa.RecordBatch, list[tuple]], pa.RecordBatch]):
+    """A function for Arrow batches whose last column is the text; ``result`` turns what was found into rows."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = {n: ItemGroup(*g) for n, g in shared.value.items()}
         for batch in batches:
-            found = find_passages(groups, batch.column(1).to_pylist())
-            rows, *columns = zip(*found, strict=True) if found else ((),) * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, columns)]
-                if found else [batch.column(0).slice(0, 0), *(pa.array([], pa.int64()) for _ in OUTPUT)],
-                names=["key", *OUTPUT])
+            yield result(batch, find_passages(groups, batch.column(1).to_pylist()))
     return search
 
 

@@ -9,8 +9,6 @@ from tallyward.session import work_root
 
 HASH_STEPS = 1 << 20
 """Resolution of the hash that picks sample rows."""
-BROADCAST_ROWS = 1_000_000
-"""Most 8-byte keys sent to every executor at once."""
 
 
 def other_columns(df: DataFrame, taken: list[str]) -> list[str]:
@@ -19,6 +17,11 @@ def other_columns(df: DataFrame, taken: list[str]) -> list[str]:
     return [c for c in df.columns if c.lower() not in names]
 
 
+def free_name(key: str, taken: list[str]) -> str:
+    """The name ``key`` has in a result that also has the columns ``taken``: its own, or ``key`` if that clashes."""
+    return "key" if key.lower() in taken else key
+
+
 def durable(df: DataFrame) -> DataFrame:
     """``df`` computed once into the shared checkpoint folder.
 
@@ -31,16 +34,6 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def only_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is in the one-column ``keys``.
-
-    Up to :data:`BROADCAST_ROWS` keys are broadcast, so wide rows that are not wanted never move.  More
-    keys are joined through a shuffle.
-    """
-    few = keys.count() <= BROADCAST_ROWS
-    return df.join(F.broadcast(keys) if few else keys, key, "left_semi")
-
-
 def labelled_sample(df: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of every label value, picked by a hash of ``key``.
 

@@ -3,6 +3,8 @@
 import json
 import math
 import random
+import time
+import tracemalloc
 import re
 from collections import defaultdict
 
@@ -224,3 +226,24 @@ def test_derived_records_link_to_their_response():
     assert warc_derivatives.derive(response(b"", **{"WARC-Type": "request"})) == []
     with pytest.raises(KeyError):
         warc_derivatives.derive(response(b"", **{"WARC-Record-ID": None}))
+
+
+def test_open_ends_cost_one_pass():
+    """Made-up pages that leave millions of tags, comments or elements open."""
+    started = time.perf_counter()
+    for piece in ("<a ", "<script>", "<!-- ", "<a href='", "< ", "</title", "<title></script "):
+        page = warc_derivatives.read_page("<title>T</title>one" + piece * (2_000_000 // len(piece)))
+        assert page.title == "T" and page.text.startswith("one")
+    assert warc_derivatives.read_page("a < b<br>c > d") == ("a < b\nc > d", None, [])
+    assert time.perf_counter() - started < 30
+
+
+def test_copies_of_a_long_item_take_bounded_memory():
+    words = [f"w{i}" for i in range(800)]
+    groups = decontamination.index_items([(1, " ".join(words))])
+    tracemalloc.start()
+    found = decontamination.find_passages(groups, [" ".join(words * 60)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(first, size, edits) for _, _, first, size, edits in found] == [(800 * i, 800, 0) for i in range(60)]
+    assert peak < 200e6
