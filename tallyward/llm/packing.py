@@ -11,11 +11,11 @@ next round starts.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import zlib
 from array import array
-from base64 import b64decode
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,20 +25,28 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyward.llm.frames import durable
+from tallyward.llm.frames import durable, free_name
 from tallyward.sources.tables import read_table
 
 CAPACITY = 1024
 END_ID = 2
+OUTPUT = ["piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
 SPECIAL = "<|endoftext|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """The pattern by which the byte-level vocabulary splits text into words."""
 
 
 def read_vocabulary(folder: str | None = None) -> dict[bytes, int]:
-    """Token ids of the byte-level vocabulary in ``folder`` (by default the one TOKENIZER_DIR names)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
-        return {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    """Token ids of the byte-level vocabulary in ``folder`` (by default the one TOKENIZER_DIR names).
+
+    The file writes every byte as a character: printable ones as themselves, the others from U+0100 on, in order.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(256) if b not in printable)
+    byte = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    return {bytes(map(byte.get, token)): i for token, i in vocabulary.items() if token != SPECIAL}
 
 
 def encoder(vocabulary: dict[bytes, int]) -> tiktoken.Encoding:
@@ -83,7 +91,7 @@ def tokenised_pieces(df: DataFrame, key: str, text: str, capacity: int = CAPACIT
 
     kind = df.select(key).schema[0].dataType.simpleString()
     return df.select(key, text).mapInArrow(
-        tokenise, f"key {kind}, piece int, start long, length long, ids_crc32 long").withColumnRenamed("key", key)
+        tokenise, f"key {kind}, piece int, start long, length long, ids_crc32 long").withColumnRenamed("key", free_name(key, OUTPUT))
 
 
 def _depths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,8 +180,10 @@ def pack(df: DataFrame, key: str = "doc_id", text: str = "text", capacity: int =
     """Every piece of every row with its place: ``sequence_id`` and ``offset``, gapless from 0.
 
     Also returns ``key, piece, start, length, ids_crc32``.  Null and empty texts are one token, the end
-    id.  Repeated rows are packed each on their own; null keys are kept.
+    id.  Repeated rows are packed each on their own; null keys are kept.  A key column named like an output comes
+    back as ``key``.
     """
+    name = free_name(key, OUTPUT)
     pieces = durable(tokenised_pieces(df, key, text, capacity, vocabulary)
                      .withColumn("_id", F.monotonically_increasing_id()))
     places = best_fit(pieces.where(F.col("length") < capacity).select(F.col("_id").alias("id"),
@@ -184,7 +194,7 @@ def pack(df: DataFrame, key: str = "doc_id", text: str = "text", capacity: int =
     # Full pieces have a sequence to themselves, numbered below zero.
     full = pieces.where(F.col("length") == capacity).withColumn("sequence_id", -1 - F.col("_id")) \
         .withColumn("offset", F.lit(0).cast("long"))
-    columns = [key, "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    columns = [name, "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     return short.select(columns).unionByName(full.select(columns))
 
 
