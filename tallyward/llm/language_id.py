@@ -24,10 +24,15 @@ ORDERS = (1, 2, 3, 4)
 BUCKET_BITS = 16
 PER_LANGUAGE = 5_000
 """Labelled rows per language that training reads at most (about)."""
+PER_LANGUAGE_FIT = 500
+"""Labelled rows per language that show how well ordinary texts fit."""
+ODD_SHARE, MARGIN, SLACK = 0.01, 1.5, 20.0
+"""The limit lies by the margin below the fit that all but this share of labelled texts reach.  A text of n characters may
+stay below it by slack / sqrt(n), since short texts vary more."""
 UNKNOWN = "und"
 SEGMENT = 1 << 19
 """Characters scored at a time, which bounds a task's working memory."""
-OUTPUT = ["lang_pred", "score"]
+OUTPUT = ["lang_pred", "score", "plausible"]
 
 LETTER = regex.compile(r"\p{L}")
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93],
@@ -35,10 +40,14 @@ MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779
 
 
 class LanguageModel(NamedTuple):
-    """``log_prob`` has a row per bucket and a column per language; languages are equally likely."""
+    """``log_prob`` has a row per bucket and a column per language; languages are equally likely.
+
+    ``least_fit`` is the lowest mean log probability of an n-gram that texts in a learned language have.
+    """
 
     languages: list[str]
     log_prob: np.ndarray
+    least_fit: float = -np.inf
 
 
 def blocks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -93,7 +102,8 @@ def fit_language_model(df: DataFrame, key: str, text: str, label: str,
     """Learn from the rows of ``df`` that have a text and a label.
 
     At most about ``per_language`` rows a language are read, picked by a hash of ``key``.
-    Bucket counts are summed by Spark; the driver receives buckets x languages numbers at most.
+    Bucket counts are summed by Spark; the driver receives buckets x languages numbers at most.  A smaller sample then
+    shows how well ordinary texts fit.
     """
     rows = labelled_sample(df.where(F.col(text).isNotNull()), key, label, per_language)
 
@@ -118,17 +128,28 @@ def fit_language_model(df: DataFrame, key: str, text: str, label: str,
     column = {lang: i for i, lang in enumerate(languages)}
     table = np.ones((1 << BUCKET_BITS, len(languages)))
     table[counts["bucket"].to_numpy(), [column[x] for x in counts["lang"].to_pylist()]] += counts["n"].to_numpy()
-    return LanguageModel(languages, np.log(table / table.sum(axis=0)))
+    model = LanguageModel(languages, np.log(table / table.sum(axis=0)))
+    return model._replace(least_fit=_least_fit(df, key, text, label, model))
+
+
+def _least_fit(df: DataFrame, key: str, text: str, label: str, model: LanguageModel) -> float:
+    """The fit below which a text is in none of the languages."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"fit": text_fits(model, batch.column(0).to_pylist())[1]})
+
+    rows = labelled_sample(df.where(F.col(text).rlike(r"\p{L}")), key, label, PER_LANGUAGE_FIT)
+    fits = rows.select(F.col(text).alias("text")).mapInArrow(measure, "fit double")
+    lowest = fits.agg(F.percentile_approx("fit", ODD_SHARE)).first()[0]
+    return -np.inf if lowest is None else lowest - MARGIN
 
 
-def score_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], list[float]]:
-    """Best language of every text and how sure the model is, from 0 to 1.
+def text_fits(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Log likelihood of every text (rows) in every language, and the best one per n-gram with the slack of short texts.
 
-    The log likelihood is divided by the square root of the n-gram count before it becomes a
-    probability, since overlapping n-grams are far from independent.
+    The log likelihood is divided by the square root of the n-gram count, since overlapping n-grams are far from
+    independent.
     """
-    if not model.languages:
-        return [UNKNOWN] * len(texts), [0.0] * len(texts)
     total, grams = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
     columns = [np.append(column, 0.0) for column in model.log_prob.T]
     for points, starts, rows in blocks(texts):
@@ -136,18 +157,28 @@ def score_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str
             np.add.at(grams, rows, np.add.reduceat((found >> BUCKET_BITS) ^ 1, starts))
             for language, column in enumerate(columns):
                 np.add.at(total[:, language], rows, np.add.reduceat(column[found], starts))
-    total /= np.sqrt(np.maximum(grams, 1))[:, None]
-    odds = np.exp(total - total.max(axis=1, keepdims=True))
+    root = np.sqrt(np.maximum(grams, 1))
+    total /= root[:, None]
+    return total, total.max(axis=1) / root + SLACK * np.sqrt(len(ORDERS)) / root
+
+
+def score_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], list[float], list[bool]]:
+    """Best language of every text, how sure the model is, from 0 to 1, and whether the text reads like any of them."""
     known = [text is not None and LETTER.search(text) is not None for text in texts]
+    if not model.languages:
+        return [UNKNOWN] * len(texts), [0.0] * len(texts), known
+    total, fit = text_fits(model, texts)
+    odds = np.exp(total - total.max(axis=1, keepdims=True))
     return ([model.languages[best] if ok else UNKNOWN for ok, best in zip(known, odds.argmax(axis=1), strict=True)],
-            np.where(known, 1 / odds.sum(axis=1), 0.0).tolist())
+            np.where(known, 1 / odds.sum(axis=1), 0.0).tolist(), (known & (fit >= model.least_fit)).tolist())
 
 
 def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``df`` with ``lang_pred`` and ``score``, from the whole text alone.
+    """``df`` with ``lang_pred``, ``score`` and ``plausible``, from the whole text alone.
 
     Null texts and texts without a letter are ``und`` with score 0, as is everything when the
-    model saw no labelled row.  Ties go to the smaller language name.  Columns of ``df`` named
+    model saw no labelled row.  ``plausible`` is false for texts without a letter and for those that fit every learned
+    language far worse than labelled texts do; a model without languages finds all letters plausible.  Ties go to the smaller language name.  Columns of ``df`` named
     like an output are replaced; repeated rows get equal results.
     """
     kept = other_columns(df, OUTPUT)
@@ -155,12 +186,13 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFra
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, scores = score_texts(LanguageModel(*shared.value), batch.column(len(kept)).to_pylist())
+            langs, scores, plausible = score_texts(LanguageModel(*shared.value), batch.column(len(kept)).to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                names=[*kept, *OUTPUT])
+                [*batch.columns[:-1], pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
+                 pa.array(plausible, pa.bool_())], names=[*kept, *OUTPUT])
 
-    schema = df.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    schema = df.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                       F.lit(True).alias("plausible")).schema
     return df.select(*kept, F.col(text).alias("_scored_text")).mapInArrow(predict, schema)
 
 
