@@ -6,7 +6,10 @@ the signature are candidates.  Each link is confirmed on the full shingle sets.
 
 Only groups are wanted, not all pairs in them.  Documents with equal sets are first reduced to one.  Each
 bucket then compares its members with one hub, which joins most of a group by as many comparisons as it has
-members.  Whatever is still apart within a bucket is compared pair by pair, so no link between groups is lost.
+members.  Documents that share a long passage but little else also meet in buckets, where no hub joins them.  What is
+still apart therefore meets again by its rarest shingles: two sets that overlap enough must have one of these in common.
+Where many meet, tasks hold their sets and look up all partners of a document at once; only links leave a
+task, one for each group that a document touches.
 
 Before any full set moves, two numbers tell most unlike pairs apart where they meet: a few bits of every signature
 coordinate, and how many of a document's shingles any other document has.  The latter bounds every overlap, and
@@ -21,11 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyward.llm.components import components
-from tallyward.llm.frames import durable, only_keys
+from tallyward.llm.frames import durable, free_name
 from tallyward.llm.shingles import mix, shingle_hashes
 from tallyward.sources.tables import read_table
 
@@ -37,8 +40,9 @@ BLOCK = 1 << 16
 """Shingles whose signatures are computed at a time."""
 TASK_LOAD, SET_COST = 1 << 20, 1000
 """Shingles compared in one task; every set counts as 1000 more, which also bounds the number of pairs."""
-HUB_ROUNDS = 2
-"""Rounds of comparisons with hubs before what is still apart is compared pair by pair."""
+OUTPUT = ["n_shingles", "component_id", "kept"]
+MANY = 32
+"""Buckets with more members than this are not compared by pairs."""
 
 
 def banding(percent: float) -> tuple[int, int]:
@@ -48,7 +52,7 @@ def banding(percent: float) -> tuple[int, int]:
 
 
 def most_apart(percent: float) -> int:
-    """In how many of :data:`MARKED` marks pairs that overlap by ``percent`` may differ; 30 from 80 on."""
+    """In how many of :data:`MARKED` marks pairs that overlap by ``percent`` may differ; 30 of 64 from 80 on."""
     differs = (1 - min(percent, 80) / 100) * 15 / 16
     beyond, most = 0.0, MARKED
     while most:
@@ -91,8 +95,8 @@ def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def marks(signature: np.ndarray) -> np.ndarray:
-    """The low 4 bits of the first coordinates, 16 coordinates to a 64-bit number."""
-    low = (signature[:, :MARKED] & np.uint32(15)).astype(np.uint64).reshape(len(signature), -1, 16)
+    """The low 4 bits of every coordinate, 16 coordinates to a 64-bit number."""
+    low = (signature & np.uint32(15)).astype(np.uint64).reshape(len(signature), -1, 16)
     return np.bitwise_or.reduce(low << np.arange(0, 64, 4, dtype=np.uint64), axis=2).view(np.int64)
 
 
@@ -110,7 +114,7 @@ def sketches(df: DataFrame, key: str, text: str, words: int, percent: float) ->
                     starts = np.cumsum([0, *map(len, waiting[:-1])])
                     signature = signatures(circle(np.concatenate(waiting)), starts, max(MARKED, n_bands * rows))
                     bands.extend(band_keys(signature, n_bands, rows))
-                    low_bits.extend(marks(signature))
+                    low_bits.extend(marks(signature[:, :MARKED]))
                     waiting.clear()
 
             for value in batch.column(1):
@@ -133,32 +137,37 @@ def sketches(df: DataFrame, key: str, text: str, words: int, percent: float) ->
         sketch, "id long, n_shingles long, set_key binary, bands array<long>, marks array<long>")
 
 
-def shared_shingles(texts: DataFrame, words: int) -> DataFrame:
-    """``id, common``: how many shingles of each text occur in another text too; texts without any are left out.
-
-    Shingles are compared by 32 bits of their hash, so ``common`` may be too high but never too low.
-    """
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for own, text in zip(*batch.columns, strict=True):
-                grams = shingle_hashes(text.as_py(), words).astype(np.uint32).view(np.int32)
-                yield pa.RecordBatch.from_pydict({"id": np.full(len(grams), own.as_py()), "gram": grams})
-
-    grams = texts.select("id", "text").mapInArrow(spread, "id long, gram int")
-    common = grams.groupBy("gram").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
-        .where(F.col("first") != F.col("last")).select("gram")
-    return grams.join(common, "gram", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("common"))
-
-
-def shingle_sets(df: DataFrame, key: str, text: str, words: int) -> DataFrame:
+def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     """``id, grams``: the full shingle set of each row as packed sorted hashes."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = [shingle_hashes(t.as_py(), words).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())], names=["id", "grams"])
 
-    return df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
-        pack, "id long, grams binary")
+    return texts.select("id", "text").mapInArrow(pack, "id long, grams binary")
+
+
+def rare_shingles(sets: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """``id, common, gram`` for the rarest shingles of each set, among those that other sets have too.
+
+    Two sets that overlap by ``percent`` of their union share ``percent`` of either one.  In an order of all shingles from
+    rare to frequent, the first one they share therefore comes early in both, and only these early ones are
+    returned.  ``common`` is how many shingles of the set occur elsewhere; a set with too few has no rows.  ``sizes`` has
+    ``id, n_shingles``.  Shingles are compared by 32 bits of their hash, which may add rows but takes none away.
+    """
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, packed in zip(*batch.columns, strict=True):
+                grams = np.frombuffer(packed.as_buffer(), dtype=np.uint64).astype(np.uint32).view(np.int32)
+                yield pa.RecordBatch.from_pydict({"id": np.full(len(grams), own.as_py()), "gram": grams})
+
+    grams = sets.mapInArrow(spread, "id long, gram int")
+    repeated = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    own = Window.partitionBy("id")
+    placed = grams.join(repeated, "gram").select(
+        "id", "gram", F.rank().over(own.orderBy("n", "gram")).alias("place"), F.count(F.lit(1)).over(own).alias("common"))
+    last = F.col("common") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    return placed.join(sizes, "id").where(F.col("place") <= last).select("id", "common", "gram")
 
 
 def apart(one: str, two: str) -> Column:
@@ -172,10 +181,10 @@ def apart(one: str, two: str) -> Column:
     return total
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``a, b`` of ``pairs`` whose full shingle sets overlap by ``percent`` of their union or more.
 
-    ``pairs`` has ``bucket, a, b, n``, with ``n`` about the size of both sets; ``texts`` has ``id, text``.  Pairs
+    ``pairs`` has ``bucket, a, b, n``, with ``n`` about the size of both sets; ``sets`` has ``id, grams``.  Pairs
     of one bucket are compared together, so each set moves once for many pairs.  A bucket with
     more sets than fit in a task is cut into parts, and every two parts meet in a task of their own.
     """
@@ -191,10 +200,11 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
             keep.append(100 * common >= percent * (len(few) + len(many) - common))
         return wanted.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = durable(pairs)
     both = F.explode(F.array("a", "b")).alias("id")
     loads = pairs.select("bucket", both, "n").groupBy("bucket", "id").agg(F.max("n").alias("n")) \
         .groupBy("bucket").agg(F.sum(F.col("n") + SET_COST).alias("load"))
-    tasks = loads.agg(F.sum("load")).first()[0] // TASK_LOAD + 1
+    tasks = (loads.agg(F.sum("load")).first()[0] or 0) // TASK_LOAD + 1
     parts = loads.select("bucket", F.pmod(F.xxhash64("bucket"), F.lit(tasks)).alias("task"),
                          F.ceil(F.col("load") / TASK_LOAD).alias("parts"))
     part_a, part_b = (F.pmod(F.xxhash64(side), F.col("parts")) for side in ("a", "b"))
@@ -202,48 +212,102 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
         "a", "b", "task", F.least(part_a, part_b).alias("low"), F.greatest(part_a, part_b).alias("high"))
     place = ["task", "low", "high"]
     needed = durable(placed.select(*place, both).distinct())
-    sets = shingle_sets(only_keys(texts, needed.select("id").distinct(), "id"), "id", "text", words)
     return placed.groupBy(*place).cogroup(needed.join(sets, "id").groupBy(*place)).applyInArrow(
         compare, "a long, b long")
 
 
-def linked_groups(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame | None:
-    """``node, component`` of all documents with a link; ``members`` holds ``bucket, id, n_shingles, common, marks``."""
-    links, groups = None, None
-    for turn in range(HUB_ROUNDS + 1):
-        if groups is None:
-            labelled = members.withColumn("label", F.col("id"))
-        else:
-            labelled = members.join(groups.withColumnRenamed("node", "id"), "id", "left") \
-                .withColumn("label", F.coalesce("component", "id")).drop("component")
-        parts = labelled.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-        # The largest group of a bucket stays on one side, so pairs within it are never formed.
-        split = parts.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("labels"), F.max(F.struct("n", "label")).alias("main")) \
-            .where(F.col("labels") > 1).select("bucket", F.col("main.label").alias("main"))
-        still_apart = labelled.join(split, "bucket")
-        if turn == HUB_ROUNDS:
-            one = still_apart.where(F.col("label") != F.col("main")).drop("main")
-        else:
-            order = F.struct((-F.col("common") / F.col("n_shingles")).alias("own"),
-                             F.xxhash64("id", F.lit(turn)).alias("h"), "id", "n_shingles", "common", "label", "marks")
-            one = still_apart.groupBy("bucket").agg(F.min(order).alias("hub")) \
-                .select("bucket", "hub.*").drop("own", "h")
-        other = still_apart.select("bucket", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"),
-                                   F.col("common").alias("common_b"), F.col("label").alias("label_b"),
-                                   F.col("marks").alias("marks_b"))
-        overlap = F.least("common", "common_b")
-        alike = (overlap * 100 >= (F.col("n_shingles") + F.col("n_b") - overlap) * percent) \
-            & (apart("marks", "marks_b") <= most_apart(percent))
-        pairs = durable(other.join(one, "bucket").where((F.col("label") != F.col("label_b")) & alike)
-                        .groupBy(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
-                        .agg(F.min("bucket").alias("bucket"), F.max("n_b").alias("n")))
-        if pairs.isEmpty():
-            continue
-        found = confirmed(pairs, texts, words, percent)
-        links = durable(found if links is None else links.unionByName(found))
-        groups = components(links)
-    return groups
+def _still_apart(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The rows of ``members`` whose bucket holds several groups, with their ``label``.
+
+    ``main`` is the bucket's largest group, ``largest`` its size, and ``total`` the number of members.
+    """
+    if groups is None:
+        labelled = members.withColumn("label", F.col("id"))
+    else:
+        labelled = members.join(groups.withColumnRenamed("node", "id"), "id", "left") \
+            .withColumn("label", F.coalesce("component", "id")).drop("component")
+    parts = labelled.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+    split = parts.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("labels"), F.sum("n").alias("total"), F.max(F.struct("n", "label")).alias("main")) \
+        .where("labels > 1").select("bucket", "total", F.col("main.n").alias("largest"), F.col("main.label").alias("main"))
+    return labelled.join(split, "bucket")
+
+
+def _alike_pairs(members: DataFrame, one: DataFrame, percent: int) -> DataFrame:
+    """``a, b, bucket, n`` for members that may overlap enough with a row of ``one`` in their bucket, of another group."""
+    other = members.select("bucket", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"),
+                           F.col("common").alias("common_b"), F.col("label").alias("label_b"),
+                           F.col("marks").alias("marks_b"))
+    overlap = F.least("common", "common_b")
+    alike = (overlap * 100 >= (F.col("n_shingles") + F.col("n_b") - overlap) * percent) \
+        & (apart("marks", "marks_b") <= most_apart(percent))
+    return other.join(one, "bucket").where((F.col("label") != F.col("label_b")) & alike) \
+        .groupBy(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")) \
+        .agg(F.min("bucket").alias("bucket"), F.max("n_b").alias("n"))
+
+
+def links_among_many(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b`` links between the groups of large buckets: at least one for every two groups that have any.
+
+    ``members`` are rows of :func:`_still_apart`.  Those outside their bucket's largest group ask for partners among all
+    members.  Buckets with the same large group count as one, since they hold mostly the same members.  A bucket that does
+    not fit in a task is cut into parts of those who ask and parts of those who answer, which all meet.
+    """
+    def look_up(table: pa.Table) -> pa.Table:
+        ids, labels, asks = (table.column(c).to_numpy() for c in ("id", "label", "asks"))
+        grams = [np.frombuffer(g.as_buffer(), dtype=np.uint64) for g in table.column("grams").combine_chunks()]
+        sizes = np.array([len(g) for g in grams])
+        values, places = np.unique(np.concatenate(grams), return_inverse=True)
+        holders = np.repeat(np.arange(len(ids)), sizes)[np.argsort(places, kind="stable")]
+        counts = np.bincount(places, minlength=len(values))
+        first, own_end, links = np.cumsum(counts) - counts, np.cumsum(sizes), []
+        for row in np.flatnonzero(asks):
+            own = places[own_end[row] - sizes[row]:own_end[row]]
+            n = counts[own]
+            met = holders[np.repeat(first[own] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+            common = np.bincount(met, minlength=len(ids))
+            found = np.flatnonzero((100 * common >= percent * (sizes + sizes[row] - common)) & (labels != labels[row]))
+            links += [(ids[row], ids[found[i]]) for i in np.unique(labels[found], return_index=True)[1]]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    group = F.when(F.col("largest") > MANY, F.xxhash64("main")).otherwise(F.col("bucket"))
+    rows = durable(members.select(group.alias("bucket"), "id", "label", "n_shingles", (F.col("label") != F.col("main"))
+                                  .alias("asks")).dropDuplicates(["bucket", "id"]))
+    cost = F.col("n_shingles") + SET_COST
+    loads = rows.groupBy("bucket").agg(F.sum(cost).alias("load"), F.sum(F.when(F.col("asks"), cost)).alias("asking"))
+    tasks = (loads.agg(F.sum("load")).first()[0] or 0) // TASK_LOAD + 1
+    parts = loads.select("bucket", F.pmod(F.xxhash64("bucket"), F.lit(tasks)).alias("task"),
+                         F.ceil(F.col("load") / TASK_LOAD).alias("answers"), F.ceil(F.col("asking") / TASK_LOAD).alias("askers"))
+    own = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)))
+    every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    place = ["task", "asker", "answer"]
+    both = rows.join(parts, "bucket")
+    asking = both.where("asks").select("id", "label", "asks", "task", F.explode(own("askers")).alias("asker"), "answers") \
+        .select("id", "label", "asks", "task", "asker", F.explode(every("answers")).alias("answer"))
+    answering = both.select("id", "label", F.lit(False).alias("asks"), "task", F.explode(own("answers")).alias("answer"), "askers") \
+        .select("id", "label", "asks", "task", F.explode(every("askers")).alias("asker"), "answer")
+    placed = asking.unionByName(answering).groupBy(*place, "id", "label").agg(F.max("asks").alias("asks"))
+    return placed.join(sets, "id").groupBy(*place).applyInArrow(look_up, "a long, b long")
+
+
+def linked_groups(bands: DataFrame, rare: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+    """``node, component`` of all documents with a link.
+
+    ``bands`` and ``rare`` hold ``bucket, id, n_shingles, common, marks``: documents that share a band, and the same
+    documents by their rarest shingles.
+    """
+    left = durable(_still_apart(bands, None))
+    best = F.struct((-F.col("common") / F.col("n_shingles")).alias("own"), F.xxhash64("id").alias("h"),
+                    "id", "n_shingles", "common", "label", "marks")
+    hubs = left.groupBy("bucket").agg(F.min(best).alias("hub")).select("bucket", "hub.*").drop("own", "h")
+    links = durable(confirmed(_alike_pairs(left, hubs, percent), sets, percent))
+    groups = None if links.isEmpty() else components(links)
+    left = durable(_still_apart(rare.join(left.select("id").distinct(), "id", "left_semi"), groups))
+    few, many = left.where(F.col("total") <= MANY), left.where(F.col("total") > MANY)
+    pairs = _alike_pairs(few, few.where("label <> main").select("bucket", "id", "n_shingles", "common", "label", "marks"), percent)
+    more = durable(confirmed(pairs, sets, percent).unionByName(links_among_many(many, sets, percent)))
+    return groups if more.isEmpty() else components(links.unionByName(more))
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
@@ -255,20 +319,24 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     ``component_id`` is the smallest id reachable over links, and the document that
     bears it is kept.  Documents without a word are linked with nothing; shorter ones than a shingle
     are one shingle.  Ids must be unique: rows that repeat an id are one document, and rows without an id are
-    never kept.
+    never kept.  A key column named like an output comes back as ``key``.
     """
     if not 0 < percent <= 100:
         raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
     sketch = durable(sketches(df, key, text, words, percent))
     classes = durable(sketch.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min("id").alias("first_id")))
     distinct = sketch.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi")
-    spread = distinct.select("id", "n_shingles", "marks", F.explode("bands").alias("bucket"))
-    shared = durable(spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("bucket"))
-    members = durable(only_keys(spread, shared, "bucket"))
+    spread = distinct.select("id", F.explode("bands").alias("bucket"))
+    shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("bucket")
+    met = durable(spread.join(shared, "bucket", "left_semi"))
+    ids = met.select("id").distinct()
     texts = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    common = shared_shingles(only_keys(texts, members.select("id").distinct(), "id"), words)
-    members = durable(members.join(common, "id").where(F.col("common") * 100 >= F.col("n_shingles") * percent))
-    groups = linked_groups(members, texts, words, percent)
+    sets = durable(shingle_sets(texts.join(ids.hint("shuffle_hash"), "id", "left_semi"), words))
+    sizes = distinct.select("id", "n_shingles", "marks")
+    rare = durable(rare_shingles(sets, sizes.select("id", "n_shingles"), percent))
+    known = durable(rare.groupBy("id").agg(F.any_value("common").alias("common")).join(sizes, "id"))
+    groups = linked_groups(met.join(known, "id"), rare.select("id", F.col("gram").cast("long").alias("bucket"))
+                           .join(known, "id"), sets, percent)
     result = sketch.select("id", "n_shingles", "set_key")
     if groups is None:
         named = classes.withColumn("component", F.col("first_id"))
@@ -277,7 +345,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
             .withColumn("component", F.coalesce("component", "first_id"))
     component = F.coalesce("component", "id")
     return result.join(named.select("set_key", "component"), "set_key", "left").select(
-        F.col("id").alias(key), "n_shingles", component.alias("component_id"),
+        F.col("id").alias(free_name(key, OUTPUT)), "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"))
 
 

@@ -1,5 +1,6 @@
 """The training-data operators on small tables with nulls, ties, repeats and clashing columns."""
 
+import bisect
 import math
 import os
 import random
@@ -84,11 +85,36 @@ def test_toxicity_of_held_out_documents(spark, data_dir):
 def test_toxicity_with_one_class_or_none(spark):
     df = spark.createDataFrame([(1, "a", 0), (2, None, 0), (3, "c", None)], "id long, text string, toxic int")
     for rows in (df, df.where("toxic IS NULL")):
-        model = toxicity.fit_toxicity(rows, "id", "text", "toxic")
+        model = toxicity.fit_toxicity(df, rows, "id")
         scored = toxicity.score_toxicity(df.withColumn("Score", F.lit("x")), model)
         assert {(r["score"], r["predicted"]) for r in scored.collect()} == {(0.0, 0)}
 
 
+def test_toxicity_of_tiny_samples(spark):
+    """A few rows teach something whichever of them the calibration takes; repeated ids count once."""
+    for first in range(0, 40, 2):
+        df = spark.createDataFrame([(first, "you fool", 1), (first + 1, "fine words", 0), (first + 1, "fine", 0)],
+                                   "doc_id long, text string, toxic int")
+        scores = toxicity.score_toxicity(df, toxicity.fit_toxicity(df, df)).collect()
+        assert len(scores) == 3 and all(0 <= r.score <= 1 for r in scores)
+        if first >= 6:
+            break
+
+
+def test_texts_in_no_learned_language_are_not_plausible(spark, data_dir):
+    folder = folder_of(data_dir, "sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    model = language_id.fit_language_model(docs, "doc_id", "text", "lang")
+    rng = random.Random(6)
+    # Made-up gibberish: random letters in words of random length.
+    noise = [" ".join("".join(rng.choices("bcdfghjklmnpqrstvwxzqy", k=rng.randrange(2, 10))) for _ in range(30))
+             for _ in range(50)]
+    odd = language_id.identify(spark.createDataFrame([(t,) for t in [*noise, "42 ?!", None]], "text string"), model)
+    assert odd.where("plausible").count() == 0
+    clean = language_id.identify(docs.where("lang IS NOT NULL"), model).agg(F.avg(F.col("plausible").cast("int")))
+    assert clean.first()[0] > 0.995
+
+
 def test_derivatives_report_malformed_records(spark):
     record = warc_derivatives.write_record(
         {"WARC-Type": "response", "WARC-Record-ID": "<urn:1>", "Content-Length": "21"}, b"HTTP/1.1 200 OK\r\n\r\nhi")
@@ -182,6 +208,25 @@ def test_near_duplicates_equal_brute_force(spark):
     assert minhash_dedup.near_duplicates(df.where("text = 'one'")).count() == 1
 
 
+def test_pairs_formed_stay_in_proportion_to_a_group(spark, monkeypatch):
+    """A large group of drifting near copies, and texts that share a long passage but are no copies."""
+    rng = random.Random(7)
+    vocabulary = [f"v{i}" for i in range(2000)]
+    base, passage = rng.choices(vocabulary, k=150), rng.choices(vocabulary, k=60)
+    texts = []
+    for i in range(700):
+        words = list(base)
+        for _ in range(rng.randrange(1, 4)):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(10 ** 6)}"
+        texts += [" ".join(words), " ".join(passage + rng.choices(vocabulary, k=50))]
+    rows, formed = list(enumerate(texts)), []
+    confirmed = minhash_dedup.confirmed
+    monkeypatch.setattr(minhash_dedup, "confirmed", lambda pairs, *rest: formed.append(pairs.count()) or confirmed(pairs, *rest))
+    found = minhash_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(rows, 4)
+    assert sum(formed) < 5 * len(rows)
+
+
 @pytest.mark.parametrize("percent", [50, 25])
 def test_less_similar_pairs_are_linked_at_a_lower_percent(spark, percent):
     rows = []
@@ -211,6 +256,24 @@ def test_best_fit_wastes_little(spark, sizes, most):
     assert math.ceil(sum(sizes) / 1024) <= len(used) <= most
 
 
+def plain_best_fit(sizes, capacity=1024):
+    """Sequences that best fit needs, taking the largest first and one at a time."""
+    gaps = []
+    for size in sorted(sizes, reverse=True):
+        at = bisect.bisect_left(gaps, size)
+        gap = gaps.pop(at) if at < len(gaps) else capacity
+        bisect.insort(gaps, gap - size)
+    return len(gaps)
+
+
+@pytest.mark.parametrize("spread", [(1, 1024), (1, 200), (300, 700)])
+def test_best_fit_needs_no_more_than_one_at_a_time(spark, spread):
+    rng = random.Random(spread[1])
+    sizes = [rng.randint(*spread) for _ in range(3000)]
+    places = packing.best_fit(spark.createDataFrame(list(enumerate(sizes)), "id long, size long"))
+    assert places.select("sequence_id").distinct().count() <= 1.01 * plain_best_fit(sizes) + 1
+
+
 def test_packed_pieces_are_gapless(spark):
     df = spark.createDataFrame([(1, "word " * 3000), (2, None), (2, None), (None, ""), (3, "a b c")],
                                "doc_id long, text string")

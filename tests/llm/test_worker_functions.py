@@ -247,3 +247,33 @@ def test_copies_of_a_long_item_take_bounded_memory():
     tracemalloc.stop()
     assert [(first, size, edits) for _, _, first, size, edits in found] == [(800 * i, 800, 0) for i in range(60)]
     assert peak < 200e6
+
+
+def plain_distance(item, words):
+    """Fewest edits between an item and any stretch of a text, cell by cell."""
+    row = [0] * (len(words) + 1)
+    for i, own in enumerate(item, 1):
+        new = [i]
+        for j, word in enumerate(words, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (own != word)))
+        row = new
+    return min(row)
+
+
+def test_passages_equal_a_full_comparison():
+    """Replaced, added and removed words; all items against all texts."""
+    rng = random.Random(21)
+    vocabulary = [f"w{i}" for i in range(60)]  # few words, so that texts resemble items by chance too
+    items = [(i, rng.choices(vocabulary, k=rng.randrange(6, 30))) for i in range(40)]
+    texts = []
+    for _, item in items * 4:
+        words = list(item)
+        for _ in range(rng.randrange(decontamination.allowed_edits(len(item)) + 2)):
+            at, change = rng.randrange(len(words)), rng.randrange(3)
+            words[at:at + (change != 1)] = [rng.choice(vocabulary)] if change < 2 else []
+        texts.append(rng.choices(vocabulary, k=rng.randrange(15)) + words + rng.choices(vocabulary, k=rng.randrange(15)))
+    groups = decontamination.index_items([(i, " ".join(item)) for i, item in items])
+    found = {(row, item_id) for row, item_id, *_ in decontamination.find_passages(groups, [" ".join(t) for t in texts])}
+    expected = {(row, i) for row, text in enumerate(texts) for i, item in items
+                if plain_distance(item, text) <= decontamination.allowed_edits(len(item))}
+    assert found <= expected and len(found) >= 0.95 * len(expected)
