@@ -12,7 +12,7 @@ import argparse
 import sys
 
 from tallyward.plans import (admissions, catalog, diagnoses, ingest, jobs, key_discovery, labs, outcomes, patients,
-                             quality, report, timelines)
+                             quality, readmission_risk, report, stay_features, surveillance, timelines)
 from tallyward.streaming import ingest_stream, lab_counts
 
 QUERIES = {
@@ -51,7 +51,9 @@ QUERIES = {
     "key_discovery": key_discovery.key_discovery, "timeline_conflicts": timelines.timeline_conflicts,
     "lab_delta_check": timelines.lab_delta_check, "diagnosis_associations": outcomes.diagnosis_associations,
     "readmissions_by_diagnosis": outcomes.readmissions_by_diagnosis, "survival_curve": outcomes.survival_curve,
-    "redrive_dead_letters": ingest.redrive_dead_letters,
+    "excess_mortality": surveillance.excess_mortality, "publishable_mortality": surveillance.publishable_mortality,
+    "lab_drift": surveillance.lab_drift, "first_day_features": stay_features.first_day_features,
+    "readmission_risk": readmission_risk.readmission_risk, "redrive_dead_letters": ingest.redrive_dead_letters,
     "lab_turnaround": labs.lab_turnaround, "lab_label_stats": labs.lab_label_stats,
     "feed_reconciliation": quality.feed_reconciliation,
     "streaming_ingest": ingest_stream.streaming_ingest,

@@ -1,16 +1,13 @@
-"""Hourly lab-result counts per test, maintained by a stateful stream.
-
-Results are de-duplicated by ``labevent_id`` in the stream's state (a re-delivered result
-counts once) and counted per (test, hour of draw time).  A result is abnormal if any of its deliveries
-says so, so the counts do not depend on the order of arrival.  No watermark is set, on purpose:
-a result is counted whenever it arrives, however late, and its hour's count is updated.
-The state therefore holds every result id and every (test, hour) seen; for large volumes
-run it with the RocksDB state store provider, which keeps state on local disk and
-checkpoints it incrementally.
-
-Each micro-batch emits only the windows it changed (update mode).  They are written into
-``updates/batch_id=<n>`` with overwrite, so a replayed batch replaces its own output, and
-the current table is the latest version of every window.
+"""Hourly lab-result counts per test, maintained by a stream.
+
+Every micro-batch stores its results, reduced to their ids, by month of draw.  It then counts the (test, hour)
+windows that it touched again, from the stored results of the months concerned.  A re-delivered result counts once,
+and a late one updates its hour whenever it arrives, also after a restart.  A result is abnormal if any of its deliveries
+says so, so the counts do not depend on the order of arrival.  The stream itself keeps no state: months that receive
+nothing cost nothing, however long it runs.
+
+Results and counts of a batch go to ``batch_id=<n>`` folders with overwrite, so a replayed batch replaces its own
+output.  The current table is the latest version of every window.
 """
 
 from __future__ import annotations
@@ -23,33 +20,46 @@ from pyspark.sql import functions as F
 from tallyward.session import work_dir
 from tallyward.sources.tables import read_if_written, read_table, stream_table
 
+SEEN_SCHEMA = "labevent_id bigint, itemid bigint, window_start timestamp_ntz, abnormal boolean"
 RESULT_SCHEMA = "itemid bigint, window_start timestamp_ntz, results bigint, abnormal bigint"
 
 
-def hourly_counts(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: distinct results and abnormal results per (itemid, hour)."""
-    facts = F.when(F.col("flag") == "abnormal", F.array(F.lit("result"), F.lit("abnormal"))).otherwise(
-        F.array(F.lit("result")))
-    window = F.date_trunc("hour", F.col("charttime")).alias("window_start")
-    unique = stream.select("labevent_id", "itemid", window, F.explode(facts).alias("fact")).dropDuplicates(
-        ["labevent_id", "itemid", "window_start", "fact"])
-    known = F.col("labevent_id").isNotNull()
-    return unique.groupBy("itemid", "window_start").agg(
-        F.count_if(known & (F.col("fact") == "result")).alias("results"),
-        F.count_if(known & (F.col("fact") == "abnormal")).alias("abnormal"))
+def results_seen(labs: DataFrame) -> DataFrame:
+    """``labevent_id, itemid, window_start, abnormal, month`` for every result, once per test and hour."""
+    return labs.where("labevent_id IS NOT NULL").groupBy(
+        "labevent_id", "itemid", F.date_trunc("hour", "charttime").cast("timestamp_ntz").alias("window_start")).agg(
+            F.max(F.coalesce(F.col("flag") == "abnormal", F.lit(False))).alias("abnormal")) \
+        .withColumn("month", F.date_format("window_start", "yyyyMM").cast("int"))
+
+
+def hourly_counts(seen: DataFrame) -> DataFrame:
+    """Distinct results and abnormal results per (itemid, hour) of :func:`results_seen` rows, copies allowed."""
+    return seen.groupBy("itemid", "window_start").agg(
+        F.count_distinct("labevent_id").alias("results"),
+        F.count_distinct(F.when(F.col("abnormal"), F.col("labevent_id"))).alias("abnormal"))
 
 
 def _batch_writer(out_dir: str):
+    stored = posixpath.join(out_dir, "results")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(posixpath.join(out_dir, "updates", f"batch_id={batch_id}"))
+        seen = results_seen(batch)
+        seen.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(
+            posixpath.join(stored, f"batch_id={batch_id}"))
+        every = batch.sparkSession.read.schema(f"{SEEN_SCHEMA}, batch_id bigint, month int").parquet(stored)
+        own = every.where(F.col("batch_id") == batch_id)
+        months = [r.month for r in own.select("month").distinct().collect()]
+        touched = own.select("itemid", "window_start").distinct()
+        again = every.where(F.col("month").isin(months)).join(touched, ["itemid", "window_start"], "left_semi")
+        hourly_counts(again).write.mode("overwrite").parquet(posixpath.join(out_dir, "updates", f"batch_id={batch_id}"))
     return write
 
 
 def run_hourly_stream(spark: SparkSession, folder: str, out_dir: str,
                       max_files_per_trigger: int | None = 1000, available_now: bool = True):
     schema = read_table(spark, folder, "labevents").schema
-    counts = hourly_counts(stream_table(spark, folder, "labevents", schema, max_files_per_trigger))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir))
+    results = stream_table(spark, folder, "labevents", schema, max_files_per_trigger)
+    writer = (results.writeStream.foreachBatch(_batch_writer(out_dir))
               .option("checkpointLocation", posixpath.join(out_dir, "_checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()

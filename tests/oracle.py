@@ -36,6 +36,8 @@ def _norm(v, digits: int = 9):
         return float(f"{v:.{digits}g}")
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "item"):

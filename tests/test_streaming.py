@@ -79,6 +79,7 @@ def test_hourly_counts_equal_batch_sql_on_sample(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "odd")
     out = lab_hourly_counts_stream(spark, folder, os.path.join(scratch, "lh"))
     assert_same_rows(out, duck(folder), LAB_HOURLY_COUNTS_SQL)
+    assert not os.path.exists(os.path.join(scratch, "lh", "_checkpoint", "state"))
 
 
 def test_snapshot_then_more_batches_gives_same_counts(spark, scratch):

@@ -75,3 +75,22 @@ def test_rare_diagnoses_form_no_pairs(spark):
     found = {(r.code_a, r.code_b): (r.stays, r.stays_a, r.stays_b, r.lift) for r in
              outcomes.diagnosis_associations_frame(dx).collect()}
     assert found == {("a", "b"): (2000, 3000, 2000, 1.0), ("a", "c"): (3, 3000, 3, 1.0), ("b", "c"): (3, 2000, 3, 1.5)}
+
+
+def test_risk_ranks_readmitted_stays_higher(spark, data_dir, scratch):
+    from pyspark.ml import PipelineModel
+
+    from tallyward.plans import readmission_risk as risk
+
+    tables = [spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("patients", "admissions", "diagnoses_icd")]
+    rows = risk.readmission_risk_job(*tables, scratch).toPandas()
+    assert len(rows) == tables[1].where("hospital_expire_flag = 0").count() and rows.risk.between(0, 1).all()
+    ranks = rows.risk.rank()
+    back = rows.readmitted
+    n = back.sum()
+    higher = (ranks[back].sum() - n * (n + 1) / 2) / (n * (len(rows) - n))
+    assert higher >= 0.57 and abs(rows.risk.mean() / back.mean() - 1) < 0.1
+    later = risk.discharges(*tables).limit(5)
+    assert risk.score_risk(later, PipelineModel.load(f"{scratch}/model"), 0.0).where("risk > 0").count() == 5
+    empty = risk.readmission_risk_job(tables[0], tables[1].limit(0), tables[2], f"{scratch}/none")
+    assert empty.count() == 0
