@@ -162,10 +162,13 @@ def rare_shingles(sets: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"id": np.full(len(grams), own.as_py()), "gram": grams})
 
     grams = sets.mapInArrow(spread, "id long, gram int")
-    repeated = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # How often a shingle occurs and which one it is, in one number that orders them from rare to frequent.
+    rank = (F.shiftleft("n", 32) + F.col("gram") + F.lit(1 << 31)).alias("rank")
+    repeated = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram", rank)
     own = Window.partitionBy("id")
-    placed = grams.join(repeated, "gram").select(
-        "id", "gram", F.rank().over(own.orderBy("n", "gram")).alias("place"), F.count(F.lit(1)).over(own).alias("common"))
+    placed = grams.join(repeated, "gram").select("id", "rank").select(
+        "id", F.col("rank").alias("gram"), F.rank().over(own.orderBy("rank")).alias("place"),
+        F.count(F.lit(1)).over(own).alias("common"))
     last = F.col("common") - F.ceil(F.col("n_shingles") * percent / 100) + 1
     return placed.join(sizes, "id").where(F.col("place") <= last).select("id", "common", "gram")
 
