@@ -27,14 +27,14 @@ OUTPUT = ["warc_type", "record_id", "refers_to", "target_uri", "payload_digest",
 CARRIED = ["WARC-Target-URI", "WARC-Date", "WARC-Payload-Digest", "WARC-IP-Address", "WARC-Identified-Payload-Type"]
 """Headers of the response that its derivatives repeat."""
 
-OPENING = re.compile(r"<[/!?a-zA-Z]|<\s++[/a-zA-Z]")
 HIDDEN = ("script", "style", "noscript", "template", "title")
 """Elements whose content is not shown as text."""
-BREAK = re.compile(r"<\s*+/?\s*+(?:p|div|br|h[1-6]|li|ul|ol|tr|table|section|article|header|footer|nav|pre|blockquote|"
-                   r"body|hr|dd|dt|form|main|aside|figure)\b", re.IGNORECASE)
+OPENING = re.compile(rf"<(?:(?P<comment>!--)|(?P<hidden>{'|'.join(HIDDEN)})\b|(?P<link>a)\b|"
+                     r"(?P<line>\s*+/?\s*+(?:p|div|br|h[1-6]|li|ul|ol|tr|table|section|article|header|footer|nav|pre|"
+                     r"blockquote|body|hr|dd|dt|form|main|aside|figure)\b)|[/!?a-z])", re.IGNORECASE)
+"""What begins a tag, by its kind."""
 LINK = re.compile(r"""<a\b[^>]*?\bhref\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-COMMENT_END = re.compile("-->")
-HIDDEN_END = {name: re.compile(rf"</{name}\s*+>", re.IGNORECASE) for name in HIDDEN}
+ENDS = {"-->": re.compile("-->")} | {name: re.compile(rf"</{name}\s*+>", re.IGNORECASE) for name in HIDDEN}
 CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.IGNORECASE)
 
 
@@ -54,33 +54,24 @@ def read_page(page: str) -> Page:
     """
     pieces, links, title, missing, at = [], [], None, set(), 0
     while opening := OPENING.search(page, at):
-        start = opening.start()
+        start, kind = opening.start(), opening.lastgroup
         pieces.append(page[at:start].replace("\n", " "))
-        name = next((n for n in HIDDEN if page[start + 1:start + 1 + len(n)].lower() == n
-                     and not page[start + 1 + len(n):start + 2 + len(n)].isalnum()), None)
-        closing = None
-        if page.startswith("<!--", start) and "-->" not in missing:
-            closing = COMMENT_END.search(page, start + 4)
-            missing |= set() if closing else {"-->"}
-        elif name and name not in missing:
-            closing = HIDDEN_END[name].search(page, start)
-            missing |= set() if closing else {name}
+        if kind == "comment" or kind == "hidden":
+            name = opening["hidden"].lower() if kind == "hidden" else "-->"
+            closing = None if name in missing else ENDS[name].search(page, opening.end())
+            if closing:
+                at = closing.end()
+                if name == "title" and title is None:
+                    title = " ".join(html.unescape(page[page.find(">", start) + 1:closing.start()]).split())
+                continue
+            missing.add(name)
         end = page.find(">", start)
-        if closing:
-            at = closing.end()
-            if name == "title" and title is None:
-                title = " ".join(html.unescape(page[end + 1:closing.start()]).split())
-            continue
         if end < 0:
             at = start
             break
-        if BREAK.match(page, start):
+        if kind == "line":
             pieces.append("\n")
-        elif page[start + 1].isspace():  # a lone sign, as in "a < b"
-            pieces.append("<")
-            at = start + 1
-            continue
-        elif link := LINK.match(page, start):
+        elif kind == "link" and (link := LINK.match(page, start)):
             links.append(html.unescape("".join(filter(None, link.groups()))))
         at = end + 1
     pieces.append(page[at:].replace("\n", " "))
