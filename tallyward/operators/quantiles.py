@@ -6,7 +6,8 @@ with ordinary shuffles instead:
 
 1. count rows per (group, value) - a map-side combined aggregate;
 2. cut every group's distinct values into ``splits`` value ranges using approximate
-   quantile sketches (bounded memory per group);
+   quantile sketches (bounded memory per group), and store the cut points: a sketch depends
+   on the order in which its parts arrive, so one computed again may cut elsewhere;
 3. total each (group, range) and turn the totals into rank offsets with a window over
    at most ``splits`` rows per group;
 4. a window per (group, range) ordered by value gives each distinct value its rank span,
@@ -52,8 +53,8 @@ def quantiles_from_counts(vc: DataFrame, keys: list[str], probs: list[float],
                           splits: int = 32) -> DataFrame:
     """``keys, n, quantiles``: exact interpolated quantiles, one array element per prob.
 
-    ``vc`` holds ``keys, _qv, _qc`` (value counts, see :func:`value_counts`).  The steps
-    are one SQL statement, so the plan is built and analysed once.
+    ``vc`` holds ``keys, _qv, _qc`` (value counts, see :func:`value_counts`).  The steps after
+    the cut points are one SQL statement, so the plan is built and analysed once.
     """
     if not keys:
         raise ValueError("exact quantiles need at least one grouping column")
@@ -65,15 +66,14 @@ def quantiles_from_counts(vc: DataFrame, keys: list[str], probs: list[float],
     probs_sql = "array(" + ", ".join(repr(float(p)) for p in probs) + ")"
     cuts_sql = "array(" + ", ".join(repr(i / splits) for i in range(1, splits)) + ")"
     pos = "(p * CAST(g._qn - 1 AS DOUBLE))"
+    # Per group: its size and the value cut points that spread it over tasks.
+    groups = vc.groupBy(*map(_q, keys)).agg(
+        F.sum(_C).alias("_qn"), F.expr(f"percentile_approx({_V}, {cuts_sql}, 1000)").alias("_qcuts")).checkpoint(eager=True)
     sql = f"""
-    WITH g AS (
-      -- per group: size, value cut points that spread it over tasks, needed 0-based ranks
-      SELECT {k}, sum(_qc) AS _qn, percentile_approx(_qv, {cuts_sql}, 1000) AS _qcuts
-      FROM {{vc}} GROUP BY {k}),
-    b AS (
+    WITH b AS (
       SELECT v.*, g._qn, size(filter(g._qcuts, c -> c < v._qv)) AS _qb,
              array_distinct(flatten(transform({probs_sql}, p -> array(floor({pos}), ceil({pos}))))) AS _qt
-      FROM {{vc}} v JOIN g ON {on('v', 'g')}),
+      FROM {{vc}} v JOIN {{groups}} g ON {on('v', 'g')}),
     t AS (SELECT {k}, _qb, sum(_qc) AS _qbc FROM b GROUP BY {k}, _qb),
     o AS (SELECT {k}, _qb, sum(_qbc) OVER (PARTITION BY {k} ORDER BY _qb) - _qbc AS _qoff FROM t),
     r AS (
@@ -93,7 +93,7 @@ def quantiles_from_counts(vc: DataFrame, keys: list[str], probs: list[float],
              * (p * CAST(_qn - 1 AS DOUBLE) - floor(p * CAST(_qn - 1 AS DOUBLE)))) AS quantiles
     FROM h
     """
-    return vc.sparkSession.sql(sql, vc=vc)
+    return vc.sparkSession.sql(sql, vc=vc, groups=groups)
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, probs: list[float],

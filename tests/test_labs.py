@@ -1,9 +1,11 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tallyward.plans.diagnoses import approx_distinct_codes_frame, valid_diagnoses
+from tallyward.plans import labs as lab_plans
 from tallyward.plans.labs import approx_lab_quantiles_frame, potassium_outliers_frame
 
 
@@ -47,3 +49,10 @@ def test_potassium_match_ignores_case_and_pools_items(spark):
     assert r["outliers"] == sum(1 for v in vals if v < m - 3 * s or v > m + 3 * s)
     none = potassium_outliers_frame(labs.where("itemid = 3"), items)
     assert none.count() == 0
+
+
+@pytest.mark.parametrize("query", ["lab_item_stats"])
+def test_quantiles_use_stored_cut_points(spark, data_dir, query):
+    """A sketch read twice could cut a group at two different places, so that ranks repeat or are missing."""
+    found = getattr(lab_plans, query)(spark, os.path.join(data_dir, "sf0.001"))
+    assert "percentile_approx" not in found._jdf.queryExecution().optimizedPlan().toString()
