@@ -51,7 +51,7 @@ def test_potassium_match_ignores_case_and_pools_items(spark):
     assert none.count() == 0
 
 
-@pytest.mark.parametrize("query", ["lab_item_stats", "lab_label_stats"])
+@pytest.mark.parametrize("query", ["lab_item_stats", "lab_label_stats", "lab_turnaround"])
 def test_quantiles_use_stored_cut_points(spark, data_dir, query):
     """A sketch read twice could cut a group at two different places, so that ranks repeat or are missing."""
     found = getattr(lab_plans, query)(spark, os.path.join(data_dir, "sf0.001"))
