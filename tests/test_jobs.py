@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from tallyward.plans import jobs, patients
 from tallyward.plans.ingest import validate_all
 from tallyward.plans.report import profile_csv_files, profiling_report_job
@@ -54,3 +56,17 @@ def test_data_audit_includes_catalog_links_and_labs(spark, data_dir, scratch):
     assert manifest["top_missing_columns"] <= 20
     assert manifest["potassium_outliers"] in (0, 1)
     assert manifest["top_lab_labels"] <= 5
+
+
+@pytest.mark.parametrize("job", ["lab_profile", "data_audit"])
+def test_jobs_store_quantiles_with_fixed_cut_points(spark, data_dir, scratch, monkeypatch, job):
+    """No stored section may depend on a sketch that is computed again while it is written."""
+    plans, store = [], jobs._store
+
+    def spy(spark, df, path):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(spark, df, path)
+
+    monkeypatch.setattr(jobs, "_store", spy)
+    getattr(jobs, job)(spark, os.path.join(data_dir, "sf0.001"), scratch)
+    assert plans and not any("percentile_approx" in plan for plan in plans)
