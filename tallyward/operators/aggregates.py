@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tallyward.functions.text import rounded_ratio
 from tallyward.operators.quantiles import quantiles_from_counts
 
+FILTER_WORDS = 1 << 20
+"""64-bit words of the filter that tells which rows may repeat; it bounds what is broadcast."""
 MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 """Three-letter English month labels, January first."""
@@ -41,11 +43,17 @@ def duplicate_count(df: DataFrame, fingerprint: Column | None = None) -> DataFra
     """``rows, distinct_rows, duplicates`` comparing whole rows, NULL equal to NULL.
 
     Rows are counted by a 64-bit ``fingerprint`` of all columns first, so most of them never move as a whole.  Only where one
-    repeats are the rows themselves compared, which keeps the result exact if different rows share a fingerprint.
+    repeats are the rows themselves compared, which keeps the result exact if different rows share a fingerprint.  A
+    broadcast bitmap of fixed size holds a bit for every repeated fingerprint and keeps nearly all other rows where they are.
     """
     marked = df.withColumn("_print", F.xxhash64(*(df[f"`{c}`"] for c in df.columns)) if fingerprint is None else fingerprint)
     prints = marked.groupBy("_print").agg(F.count(F.lit(1)).alias("_copies"))
-    again = marked.join(prints.where("_copies > 1").select("_print"), "_print", "left_semi").drop("_print")
+    repeated = prints.where("_copies > 1").select("_print")
+    word = F.shiftright("_print", 6).bitwiseAND(F.lit(FILTER_WORDS - 1)).alias("_word")
+    bit = F.expr("shiftleft(1L, CAST(_print & 63 AS INT))")
+    bitmap = repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    maybe = marked.withColumn("_word", word).join(F.broadcast(bitmap), "_word").where(F.col("_bits").bitwiseAND(bit) != 0)
+    again = maybe.join(repeated, "_print", "left_semi").select(*(f"`{c}`" for c in df.columns))
     different = again.groupBy(*(again[f"`{c}`"] for c in df.columns)).agg(F.lit(1).alias("_one"))
     rows = prints.select(F.col("_copies").alias("rows"), (F.col("_copies") == 1).cast("long").alias("distinct_rows")) \
         .unionByName(different.select(F.lit(0).cast("long").alias("rows"), F.lit(1).cast("long").alias("distinct_rows")))

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tallyward.operators.aggregates import describe, month_counts
+from tallyward.operators.aggregates import describe, duplicate_count, month_counts
 from tallyward.operators.distributions import (
     box_stats, correlation_groups, density, histogram, letter_values, pooled_sigma_outliers,
 )
@@ -148,3 +148,18 @@ def test_constant_columns_and_empty_tables(spark):
     assert (row.n, row.pearson) == (3, None)
     empty = describe(df.limit(0), ["age", "visits"]).collect()
     assert sorted((r.measure, r.n, r["mean"]) for r in empty) == [("age", 0, None), ("visits", 0, None)]
+
+
+def test_only_rows_that_may_repeat_are_moved(spark):
+    """The filter is broadcast whatever its input's size, and rows that share a fingerprint are still told apart."""
+    rows = [(i, None if i % 3 else "x") for i in range(40)] + [(1, None), (1, None), (3, "x")]
+    df = spark.createDataFrame(rows, "a int, b string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for fingerprint in (None, F.col("a").cast("long") % 7 - 3):
+            counted = duplicate_count(df, fingerprint)
+            assert "BroadcastHashJoin" in counted._jdf.queryExecution().executedPlan().toString()
+            assert tuple(counted.first()) == (43, 40, 3)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
