@@ -21,22 +21,33 @@ from tallyward.session import work_dir
 from tallyward.sources.tables import read_if_written, read_table, stream_table
 
 SEEN_SCHEMA = "labevent_id bigint, itemid bigint, window_start timestamp_ntz, abnormal boolean"
+ROWS_PER_TASK = 1 << 18
+"""Results that one task groups at a time, however many arrive together."""
+WINDOW = ["itemid", "window_start"]
 RESULT_SCHEMA = "itemid bigint, window_start timestamp_ntz, results bigint, abnormal bigint"
 
 
+def by_window(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` with every (itemid, hour) in one task, in as many tasks as its number of ``rows`` needs."""
+    return df.repartition(rows // ROWS_PER_TASK + 1, *WINDOW)
+
+
+def _once(seen: DataFrame) -> DataFrame:
+    return seen.groupBy("labevent_id", *WINDOW).agg(F.max("abnormal").alias("abnormal"))
+
+
 def results_seen(labs: DataFrame) -> DataFrame:
     """``labevent_id, itemid, window_start, abnormal, month`` for every result, once per test and hour."""
-    return labs.where("labevent_id IS NOT NULL").groupBy(
-        "labevent_id", "itemid", F.date_trunc("hour", "charttime").cast("timestamp_ntz").alias("window_start")).agg(
-            F.max(F.coalesce(F.col("flag") == "abnormal", F.lit(False))).alias("abnormal")) \
-        .withColumn("month", F.date_format("window_start", "yyyyMM").cast("int"))
+    seen = labs.where("labevent_id IS NOT NULL").select(
+        "labevent_id", "itemid", F.date_trunc("hour", "charttime").cast("timestamp_ntz").alias("window_start"),
+        F.coalesce(F.col("flag") == "abnormal", F.lit(False)).alias("abnormal"))
+    return _once(by_window(seen, labs.count())).withColumn("month", F.date_format("window_start", "yyyyMM").cast("int"))
 
 
 def hourly_counts(seen: DataFrame) -> DataFrame:
     """Distinct results and abnormal results per (itemid, hour) of :func:`results_seen` rows, copies allowed."""
-    return seen.groupBy("itemid", "window_start").agg(
-        F.count_distinct("labevent_id").alias("results"),
-        F.count_distinct(F.when(F.col("abnormal"), F.col("labevent_id"))).alias("abnormal"))
+    return _once(seen).groupBy(*WINDOW).agg(
+        F.count("labevent_id").alias("results"), F.count_if("abnormal").alias("abnormal"))
 
 
 def _batch_writer(out_dir: str):
@@ -49,8 +60,9 @@ def _batch_writer(out_dir: str):
         every = batch.sparkSession.read.schema(f"{SEEN_SCHEMA}, batch_id bigint, month int").parquet(stored)
         own = every.where(F.col("batch_id") == batch_id)
         months = [r.month for r in own.select("month").distinct().collect()]
-        touched = own.select("itemid", "window_start").distinct()
-        again = every.where(F.col("month").isin(months)).join(touched, ["itemid", "window_start"], "left_semi")
+        stored_there = every.where(F.col("month").isin(months))
+        rows = stored_there.count()
+        again = by_window(stored_there, rows).join(by_window(own.select(*WINDOW), rows), WINDOW, "left_semi")
         hourly_counts(again).write.mode("overwrite").parquet(posixpath.join(out_dir, "updates", f"batch_id={batch_id}"))
     return write
 
@@ -69,7 +81,7 @@ def run_hourly_stream(spark: SparkSession, folder: str, out_dir: str,
 
 
 def _latest(updates: DataFrame) -> DataFrame:
-    latest = updates.groupBy("itemid", "window_start").agg(
+    latest = by_window(updates, updates.count()).groupBy(*WINDOW).agg(
         F.max_by(F.struct("results", "abnormal"), "batch_id").alias("_v"))
     return latest.select("itemid", F.col("window_start").cast("timestamp_ntz").alias("window_start"),
                          F.col("_v.results").alias("results"), F.col("_v.abnormal").alias("abnormal"))

@@ -12,6 +12,7 @@ from tallyward.sources.feeds import LOOKUP, PATIENTS
 from tallyward.streaming.ingest_stream import (
     accepted_records, dead_letter_records, outcomes, run_ingest_stream,
 )
+from tallyward.streaming import lab_counts
 from tallyward.streaming.lab_counts import current_counts, run_hourly_stream
 
 LINE_SCHEMA = "file string, line_no bigint, line string"
@@ -132,3 +133,12 @@ def test_redelivery_with_another_flag_counts_alike_in_any_order(spark, scratch,
               "labevent_id bigint, itemid bigint, charttime timestamp_ntz, flag string")
         run_hourly_stream(spark, land, out)
     assert [(r["results"], r["abnormal"]) for r in current_counts(spark, out).collect()] == [(1, 1)]
+
+
+def test_tasks_grow_in_number_with_the_results(spark, monkeypatch):
+    monkeypatch.setattr(lab_counts, "ROWS_PER_TASK", 10)
+    labs = spark.range(100).selectExpr("id AS labevent_id", "id % 9 AS itemid", "'abnormal' AS flag",
+                                       "TIMESTAMP_NTZ'2150-01-01 10:30:00' + make_dt_interval(0, id % 5) AS charttime")
+    seen = lab_counts.results_seen(labs)
+    assert seen.rdd.getNumPartitions() == 11
+    assert lab_counts.hourly_counts(seen.unionByName(seen)).agg(F.sum("results"), F.sum("abnormal")).first() == (100, 100)
