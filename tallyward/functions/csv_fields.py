@@ -40,7 +40,9 @@ def split_csv(line: Column) -> Column:
         )
         return F.when(x.startswith(',"'), quoted).otherwise(F.substring(x, 2, 1 << 30))
 
-    return F.when(line == "", F.array().cast("array<string>")).otherwise(F.transform(raw, decode))
+    # Without a quote every comma separates, which needs no decoding.
+    return F.when(line == "", F.array().cast("array<string>")) \
+        .when(~line.contains('"'), F.split(line, ",", -1)).otherwise(F.transform(raw, decode))
 
 
 def split_csv_sql(line: str) -> str:

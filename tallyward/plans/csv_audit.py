@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import percentage
@@ -54,15 +54,21 @@ def column_facts(records: DataFrame) -> DataFrame:
     """
     cell = F.col("value")
     present = (F.col("record") > 1) & ~cell.isin(MISSING_TOKENS)
-    cells = records.select("table_name", "record", F.posexplode("fields").alias("place", "value")) \
-        .groupBy("table_name", "place").agg(
-            F.max(F.when(F.col("record") == 1, cell)).alias("column_name"), F.count_if(present).alias("present"),
+    # The header is a key here: a greatest string would have to be found by sorting all fields.
+    facts = records.select("table_name", "record", F.posexplode("fields").alias("place", "value")) \
+        .groupBy("table_name", "place", F.when(F.col("record") == 1, cell).alias("header")).agg(
+            F.count_if(F.col("record") > 1).alias("records"), F.count_if(present).alias("present"),
             F.min(F.when(present, cell.rlike(INTEGER))).alias("whole"),
-            F.min(F.when(present, cell.rlike(NUMBER))).alias("numeric")).where("column_name IS NOT NULL")
-    rows = records.groupBy("table_name").agg(F.count_if(F.col("record") > 1).alias("rows"))
+            F.min(F.when(present, cell.rlike(INTEGER) | cell.rlike(NUMBER))).alias("numeric"))
+    # Every record has a first field, so the fields in first place count the records.
+    cells = facts.groupBy("table_name", "place").agg(
+        F.max("header").alias("column_name"), F.sum("records").alias("records"), F.sum("present").alias("present"),
+        F.min("whole").alias("whole"), F.min("numeric").alias("numeric")) \
+        .withColumn("rows", F.max(F.when(F.col("place") == 0, F.col("records"))).over(Window.partitionBy("table_name"))) \
+        .where("column_name IS NOT NULL")
     kind = F.when(F.col("whole"), "integer").when(F.col("numeric"), "number").otherwise("text")
     missing = F.col("rows") - F.col("present")
-    return cells.join(rows, "table_name").select(
+    return cells.select(
         "table_name", (F.col("place") + 1).alias("position"), "column_name", kind.alias("data_type"), "rows",
         missing.alias("missing"), percentage(missing, F.col("rows")).alias("missing_pct"))
 

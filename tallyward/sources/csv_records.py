@@ -104,17 +104,22 @@ def csv_records(lines: DataFrame) -> tuple[DataFrame, list[str]]:
     gives none.
     """
     earlier = _earlier(lines).checkpoint(eager=True)
-    torn_files = [r.path for r in earlier.where("NOT is_closed").select("path").distinct().collect()]
-    value, before = F.col("value"), (F.col("odd") + F.col("inside")) % 2
+    value = F.col("value")
     quotes = F.length(value) - F.length(F.replace(value, F.lit('"'), F.lit("")))
-    placed = _counted(lines, totals=False).join(earlier.where("is_closed"), PART).select(
+    spanning = not lines.where(quotes % 2 == 1).isEmpty()
+    torn_files = [r.path for r in earlier.where("NOT is_closed").select("path").distinct().collect()]
+    before = (F.col("odd") + F.col("inside")) % 2
+    # One row per part of a file, so the lines stay where they are.
+    placed = _counted(lines, totals=False).join(F.broadcast(earlier.where("is_closed")), PART).select(
         "path", "block", "n", "value", (before == 0).alias("starts"), ((before + quotes) % 2 == 0).alias("ends"),
         (F.col("records_before") + F.when(F.col("inside") == 0, F.col("even_starts")).otherwise(F.col("odd_starts")))
         .alias("record")).where(~(F.col("starts") & value.isin(BLANK)))
     # Only records that span lines are put together; all others stay where they were read.
     whole = placed.where("starts AND ends").select("path", "record", "value")
+    text = F.regexp_replace("value", r"\r\z", "")
+    if not spanning:
+        return whole.select("path", "record", split_csv(text).alias("fields")), torn_files
     pieces = F.array_sort(F.collect_list(F.struct("block", "n", "value")))
     joined = placed.where("NOT (starts AND ends)").groupBy("path", "record").agg(
         F.array_join(F.transform(pieces, lambda piece: piece["value"]), "\n").alias("value"))
-    text = F.regexp_replace("value", r"\r\z", "")
     return whole.unionByName(joined).select("path", "record", split_csv(text).alias("fields")), torn_files

@@ -96,3 +96,17 @@ def test_feeds_found_in_a_folder(spark, scratch, small_parts):
         assert any("Total patients" in line and line.endswith(": 2") for line in report)
         assert spark.read.text(f"{scratch}/out/dead_letters/patients").count() == 2
         assert spark.read.text(f"{scratch}/out/dead_letters/diagnoses").count() == 0
+
+
+def test_lines_stay_where_they_are_read(spark, scratch):
+    """Numbering records needs a row per part of a file, never a shuffle of the lines."""
+    write_csv(os.path.join(scratch, "t.csv"), [["a", "b"], ["1", "x,y"], ["2", ""]])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records, torn = csv_records(file_lines(spark, os.path.join(scratch, "t.csv")))
+        plan = records._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan and torn == []
+        assert sorted((r.record, r.fields) for r in records.collect()) == [(1, ["a", "b"]), (2, ["1", "x,y"]), (3, ["2", ""])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
