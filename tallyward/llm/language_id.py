@@ -1,7 +1,7 @@
 """Language identification: multinomial naive Bayes over hashed character n-grams.
 
 Every n-gram of one to four characters is hashed into a fixed number of buckets.  Training sums
-bucket counts per language over a bounded sample of labelled rows.  The resulting matrix of log
+bucket counts per language over all labelled rows.  The resulting matrix of log
 probabilities (buckets x languages, a few MB) is broadcast, and tasks score whole Arrow batches at
 once: they look up the matrix rows of the n-grams that occur and add them up per text.
 """
@@ -22,10 +22,8 @@ from tallyward.sources.tables import read_table
 
 ORDERS = (1, 2, 3, 4)
 BUCKET_BITS = 16
-PER_LANGUAGE = 5_000
-"""Labelled rows per language that training reads at most (about)."""
-PER_LANGUAGE_FIT = 500
-"""Labelled rows per language that show how well ordinary texts fit."""
+FIT_DIGITS = 3
+"""Fits are counted by their value to so many decimals, so a few ten thousand counts stand for any number of texts."""
 ODD_SHARE, MARGIN, SLACK = 0.01, 1.5, 20.0
 """The limit lies by the margin below the fit that all but this share of labelled texts reach.  A text of n characters may
 stay below it by slack / sqrt(n), since short texts vary more."""
@@ -98,14 +96,16 @@ def gram_buckets(points: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]
 
 
 def fit_language_model(df: DataFrame, key: str, text: str, label: str,
-                       per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Learn from the rows of ``df`` that have a text and a label.
+                       per_language: int | None = None) -> LanguageModel:
+    """Learn from all rows of ``df`` that have a text and a label.
 
-    At most about ``per_language`` rows a language are read, picked by a hash of ``key``.
-    Bucket counts are summed by Spark; the driver receives buckets x languages numbers at most.  A smaller sample then
-    shows how well ordinary texts fit.
+    With ``per_language``, about so many rows a language are enough, picked by a hash of ``key``.
+    Bucket counts are summed by Spark; the driver receives buckets x languages numbers at most.  A second pass over the
+    same rows then shows how well ordinary texts fit.
     """
-    rows = labelled_sample(df.where(F.col(text).isNotNull()), key, label, per_language)
+    rows = df.where(F.col(text).isNotNull() & F.col(label).isNotNull())
+    if per_language is not None:
+        rows = labelled_sample(rows, key, label, per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -129,18 +129,20 @@ def fit_language_model(df: DataFrame, key: str, text: str, label: str,
     table = np.ones((1 << BUCKET_BITS, len(languages)))
     table[counts["bucket"].to_numpy(), [column[x] for x in counts["lang"].to_pylist()]] += counts["n"].to_numpy()
     model = LanguageModel(languages, np.log(table / table.sum(axis=0)))
-    return model._replace(least_fit=_least_fit(df, key, text, label, model))
+    return model._replace(least_fit=_least_fit(rows, text, model))
 
 
-def _least_fit(df: DataFrame, key: str, text: str, label: str, model: LanguageModel) -> float:
-    """The fit below which a text is in none of the languages."""
+def _least_fit(rows: DataFrame, text: str, model: LanguageModel) -> float:
+    """The fit below which a text is in none of the languages, from all labelled ``rows``."""
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(model))
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({"fit": text_fits(model, batch.column(0).to_pylist())[1]})
+            yield pa.RecordBatch.from_pydict({"fit": text_fits(LanguageModel(*shared.value), batch.column(0).to_pylist())[1]})
 
-    rows = labelled_sample(df.where(F.col(text).rlike(r"\p{L}")), key, label, PER_LANGUAGE_FIT)
-    fits = rows.select(F.col(text).alias("text")).mapInArrow(measure, "fit double")
-    lowest = fits.agg(F.percentile_approx("fit", ODD_SHARE)).first()[0]
+    fits = rows.where(F.col(text).rlike(r"\p{L}")).select(F.col(text).alias("text")).mapInArrow(measure, "fit double")
+    counts = fits.groupBy(F.round("fit", FIT_DIGITS).alias("fit")).agg(F.count(F.lit(1)).alias("n"))
+    lowest = counts.agg(F.percentile("fit", ODD_SHARE, F.col("n"))).first()[0]
     return -np.inf if lowest is None else lowest - MARGIN
 
 
@@ -162,7 +164,12 @@ def text_fits(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndarray
     return total, total.max(axis=1) / root + SLACK * np.sqrt(len(ORDERS)) / root
 
 
-def score_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], list[float], list[bool]]:
+def score_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], list[float]]:
+    """Best language of every text, and how sure the model is, from 0 to 1."""
+    return judge_texts(model, texts)[:2]
+
+
+def judge_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], list[float], list[bool]]:
     """Best language of every text, how sure the model is, from 0 to 1, and whether the text reads like any of them."""
     known = [text is not None and LETTER.search(text) is not None for text in texts]
     if not model.languages:
@@ -186,7 +193,7 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFra
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, scores, plausible = score_texts(LanguageModel(*shared.value), batch.column(len(kept)).to_pylist())
+            langs, scores, plausible = judge_texts(LanguageModel(*shared.value), batch.column(len(kept)).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
                  pa.array(plausible, pa.bool_())], names=[*kept, *OUTPUT])

@@ -6,6 +6,7 @@ import os
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from oracle import assert_same_rows, duck
 from pyspark.sql import functions as F
@@ -101,6 +102,18 @@ def test_toxicity_of_tiny_samples(spark):
             break
 
 
+def test_language_model_learns_from_every_labelled_row(spark):
+    """One text in ten reads unlike the others (made up for the test), so the lowest hundredth of all fits is among these."""
+    df = spark.range(12_000).selectExpr(
+        "id", "'x' AS lang", "IF(id % 10 = 0, concat('zq', id), 'plain words') AS text")
+    whole = language_id.fit_language_model(df, "id", "text", "lang")
+    counts = np.exp(whole.log_prob[:, 0] - whole.log_prob[:, 0].min())
+    grams = sum(len("plain words") - k for k in range(4)) * 10_800
+    assert counts.sum() - len(counts) > grams
+    fits = language_id.text_fits(whole, [r.text for r in df.collect()])[1]
+    assert whole.least_fit == pytest.approx(np.quantile(fits, language_id.ODD_SHARE) - language_id.MARGIN, abs=2e-3)
+
+
 def test_texts_in_no_learned_language_are_not_plausible(spark, data_dir):
     folder = folder_of(data_dir, "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
