@@ -7,8 +7,10 @@ stages return the columns of ``documents``; the last one returns the place of ev
 
 from __future__ import annotations
 
+import functools
 import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,23 @@ from tallyward.llm.toxicity import fit_toxicity, score_toxicity
 from tallyward.session import work_root
 from tallyward.sources.tables import read_table
 
+BATCH_BYTES = "4m"
+"""Rows that go to Python at a time.  Spark's own limits allow 10,000 texts, tens of MB, of which an executor holds several
+copies for every core."""
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with :data:`BATCH_BYTES` set for the session, and left set, since the result is computed later."""
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, folder)
+    return run_stage
+
+
+@in_small_batches
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that read like no language: those without a letter, and those far odder than labelled ones.
 
@@ -31,6 +49,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return identify(_with_text(docs), model).where("plausible").select("document.*")
 
 
+@in_small_batches
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that are toxic with a probability of 0.7 or more."""
     model = fit_toxicity(docs, read_table(spark, folder, "labels"))
@@ -42,17 +61,20 @@ def _with_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("document"), "text")
 
 
+@in_small_batches
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near duplicates."""
     kept = near_duplicates(docs).where("kept").select("doc_id")
     return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
 
 
+@in_small_batches
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
     return without_passages(docs, read_table(spark, folder, "benchmark"))
 
 
+@in_small_batches
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs the remaining documents into sequences of 1024 tokens."""
     return pack(docs)

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+import pyarrow as pa
 import pytest
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, predicted string, Lang_Pred string"
@@ -76,3 +77,15 @@ def test_whole_pipeline(spark, folder):
     assert [name for name, _ in corpus_pipeline.STAGES] == ["language", "toxicity", "near_duplicates", "decontamination",
                                                             "packing"]
     assert ids and ids <= set(range(60))
+
+
+def test_long_texts_reach_python_in_small_batches(spark, folder, monkeypatch):
+    def batch_sizes(docs):
+        return docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long")
+
+    docs = documents(spark, ["word " * 20_000] * 200).coalesce(1)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert max(r.size for r in batch_sizes(docs).collect()) > 16e6
+    monkeypatch.setattr(corpus_pipeline, "pack", batch_sizes)
+    sizes = [r.size for r in corpus_pipeline.packed(spark, docs, folder).collect()]
+    assert sum(sizes) > 16e6 and max(sizes) < 6e6
